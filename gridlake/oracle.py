@@ -1,0 +1,5 @@
+"""DuckDB SQL that states what each query returns, for cross-checking the Spark plans."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
