@@ -11,7 +11,6 @@ from gridlake.functions.durations import (
     duration_hundredths,
     duration_minutes,
     in_month_range,
-    mean_of_hundredths_r2,
     month_bucket,
     ntz_literal,
 )
@@ -28,7 +27,6 @@ __all__ = [
     "in_month_range",
     "is_listed",
     "label_vs_average",
-    "mean_of_hundredths_r2",
     "month_bucket",
     "nan_as_null",
     "normalise_cause",

@@ -3,8 +3,9 @@
 A duration is the elapsed time from start to end in minutes, rounded to 2
 places half to even. It is carried two ways: ``duration_minutes`` (double,
 as stored in silver) and the exact integer number of hundredths of a minute.
-Sums and means of durations use the integer form, so they do not depend on
-summation order or on how the data is partitioned.
+Sums and means of durations use the integer form, so they are exact and do
+not depend on summation order or on how the data is partitioned; a mean
+that lies exactly half-way rounds to even.
 """
 
 from __future__ import annotations
@@ -57,12 +58,18 @@ def mean_of_hundredths_r2(hundredths_sum: Column | str, count: Column | str) ->
     """Mean duration rounded to 2 places from an exact sum of hundredths.
 
     ``sum / count`` is the mean in hundredths; a true half-way mean is exactly
-    representable, so ``rint`` applies half-to-even to the exact value.
+    representable, so ``rint`` applies half-to-even to the exact value and the
+    result does not depend on summation order or partitioning.
     """
     mean = F.try_divide(_col(hundredths_sum).cast("double"), _col(count).cast("double"))
     return F.rint(mean) / F.lit(100.0) + F.lit(0.0)
 
 
+def mean_duration_r2(minutes: Column | str = "duration_minutes") -> Column:
+    """Aggregate: exact mean of 2-place durations, rounded to 2 places half to even."""
+    return mean_of_hundredths_r2(F.sum(minutes_to_hundredths(minutes)), F.count(_col(minutes)))
+
+
 def month_bucket(ts: Column | str) -> Column:
     """UTC calendar month of a timestamp as ``yyyy-MM``."""
     return F.date_format(_col(ts), "yyyy-MM")

@@ -47,21 +47,25 @@ def _value_at(position: Column, value: str, count: str = "n") -> Column:
     return F.max(F.when(covers, F.col(value)))
 
 
-def quantile_from_cumulative(q: float, value: str, count: str = "n") -> Column:
-    """Aggregate over rows from ``with_cumulative_counts``: the interpolated q-quantile."""
+def quantile_from_cumulative(q: float, value: str, count: str = "n", scale: float = 1.0) -> Column:
+    """Aggregate over rows from ``with_cumulative_counts``: the linearly interpolated q-quantile.
+
+    Values are divided by ``scale`` first (hundredths -> minutes). The
+    interpolation is ``a + (b-a)t`` below the midpoint and ``b - (b-a)(1-t)``
+    from it, the form NumPy uses, so results agree to the last bit.
+    """
     position = (F.col("_total") - 1) * F.lit(q)
     lo = F.floor(position)
     hi = F.ceil(position)
-    frac = position - lo
-    v_lo = _value_at(lo, value, count)
-    v_hi = _value_at(hi, value, count)
-    # frac is the same on every row of a group.
-    f = F.max(frac)
-    return v_lo + (v_hi - v_lo) * f
+    a = _value_at(lo, value, count) / F.lit(scale)
+    b = _value_at(hi, value, count) / F.lit(scale)
+    # t is the same on every row of a group.
+    t = F.max(position - lo)
+    return F.when(t < 0.5, a + (b - a) * t).otherwise(b - (b - a) * (F.lit(1.0) - t))
 
 
-def median_from_cumulative(value: str, count: str = "n") -> Column:
-    """Aggregate: mean of the two middle values (or the middle one)."""
+def median_from_cumulative(value: str, count: str = "n", scale: float = 100.0) -> Column:
+    """Aggregate: mean of the two middle values (or the middle one), after dividing by ``scale``."""
     lo = F.floor((F.col("_total") - 1) / 2)
     hi = F.floor(F.col("_total") / 2)
-    return (_value_at(lo, value, count) + _value_at(hi, value, count)) / F.lit(2.0)
+    return (_value_at(lo, value, count) / F.lit(scale) + _value_at(hi, value, count) / F.lit(scale)) / F.lit(2.0)

@@ -40,6 +40,7 @@ from gridlake.functions.durations import (
 from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
 from gridlake.operators.quantiles import median_from_cumulative, with_cumulative_counts
 from gridlake.operators.ranking import rank_desc
+from gridlake.plans.sql_common import MEAN_DURATION_SQL, MONTH_SQL, PROCESSED_AT_SQL, REPORT_MONTHS_SQL, SILVER_CTES, r_sql
 
 REPORT_FIRST_MONTH = "2024-04"
 REPORT_LAST_MONTH = "2025-03"
@@ -71,6 +72,7 @@ def company_histogram(silver: DataFrame, keys: Sequence[str] = ("edb",)) -> Data
         F.count_if(F.col("is_unplanned")).alias("unplanned"),
         F.sum("saidi_value").alias("saidi"),
         F.sum("saifi_value").alias("saifi"),
+        F.sum(minutes_to_hundredths("duration_minutes")).alias("ksum"),
     )
 
 
@@ -87,8 +89,8 @@ def finish_company_performance(
         r2(sum_or_zero("saifi")).alias("total_saifi"),
         F.sum("ids").cast("long").alias("total_events"),
         F.sum("unplanned").cast("long").alias("unplanned_events"),
-        mean_of_hundredths_r2(F.sum(F.col("_k") * F.col("n")), F.sum("n")).alias("avg_duration_minutes"),
-        (F.rint(median_from_cumulative("_k", "n")) / F.lit(100.0) + F.lit(0.0)).alias("median_duration_minutes"),
+        mean_of_hundredths_r2(F.sum("ksum"), F.sum("n")).alias("avg_duration_minutes"),
+        r2(median_from_cumulative("_k", "n")).alias("median_duration_minutes"),
     )
     peers = Window.partitionBy(*peer_keys) if peer_keys else Window.partitionBy()
     saidi_hundredths = F.rint(F.col("total_saidi") * F.lit(100.0))
@@ -127,7 +129,7 @@ def cause_aggregates(unplanned: DataFrame, keys: Sequence[str]) -> DataFrame:
     return unplanned.groupBy(*keys).agg(
         _ids().alias("event_count"),
         F.sum("saidi_value").alias("_saidi"),
-        F.sum(minutes_to_hundredths("duration_minutes")).alias("_k_sum"),
+        F.sum(minutes_to_hundredths("duration_minutes")).alias("_ksum"),
         F.count("duration_minutes").alias("_n"),
     )
 
@@ -139,7 +141,7 @@ def finish_cause_breakdown(agg: DataFrame, processed_at: datetime | str | None)
         "cause_normalised",
         F.col("event_count").cast("long").alias("event_count"),
         r2(F.coalesce(F.col("_saidi"), F.lit(0.0))).alias("total_saidi"),
-        mean_of_hundredths_r2("_k_sum", "_n").alias("avg_duration_minutes"),
+        mean_of_hundredths_r2("_ksum", "_n").alias("avg_duration_minutes"),
         F.rank().over(company.orderBy(F.col("event_count").desc())).cast("long").alias("cause_rank"),
         F.sum("event_count").over(company).cast("long").alias("total_unplanned"),
     ).withColumn("cause_share", r3(ratio("event_count", "total_unplanned")))
@@ -167,7 +169,7 @@ def monthly_company_aggregates(rows: DataFrame) -> DataFrame:
     return rows.groupBy(month_bucket("start_datetime").alias("month"), "edb").agg(
         _ids().alias("ids"),
         F.sum("saidi_value").alias("saidi"),
-        F.sum(minutes_to_hundredths("duration_minutes")).alias("k_sum"),
+        F.sum(minutes_to_hundredths("duration_minutes")).alias("ksum"),
         F.count("duration_minutes").alias("n"),
     )
 
@@ -176,7 +178,7 @@ def finish_monthly_trend(per_company: DataFrame, processed_at: datetime | str |
     out = per_company.groupBy("month").agg(
         F.sum("ids").cast("long").alias("total_events"),
         r2(sum_or_zero("saidi")).alias("total_saidi"),
-        mean_of_hundredths_r2(F.sum("k_sum"), F.sum("n")).alias("avg_duration_minutes"),
+        mean_of_hundredths_r2(F.sum("ksum"), F.sum("n")).alias("avg_duration_minutes"),
         F.count("edb").cast("long").alias("companies_affected"),
     )
     if processed_at is not None:
@@ -197,3 +199,84 @@ def monthly_trend(
     """
     rows = unplanned_in_months(silver, first_month, last_month)
     return finish_monthly_trend(monthly_company_aggregates(rows), processed_at)
+
+
+# --- the same tables stated in SQL (DuckDB), used to cross-check the plans ------------------
+
+COMPANY_PERFORMANCE_SQL = f"""
+WITH {SILVER_CTES},
+per AS (
+  SELECT edb,
+    {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+    {r_sql("coalesce(sum(saifi_value), 0)", 2)} AS total_saifi,
+    count(interruption_identifier) AS total_events,
+    count_if(is_unplanned) AS unplanned_events,
+    {MEAN_DURATION_SQL} AS avg_duration_minutes,
+    {r_sql("median(duration_minutes)", 2)} AS median_duration_minutes
+  FROM silver WHERE edb IS NOT NULL GROUP BY edb
+),
+scored AS (
+  SELECT *, {r_sql("unplanned_events / nullif(total_events, 0)", 3)} AS unplanned_rate,
+    {r_sql("avg(total_saidi) OVER ()", 2)} AS industry_avg_saidi
+  FROM per
+)
+SELECT edb, total_saidi, total_saifi, total_events, unplanned_events, avg_duration_minutes,
+  median_duration_minutes, unplanned_rate, industry_avg_saidi,
+  {r_sql("total_saidi - industry_avg_saidi", 2)} AS saidi_vs_avg,
+  rank() OVER (ORDER BY total_saidi DESC) AS saidi_rank,
+  {PROCESSED_AT_SQL} AS gold_processed_at
+FROM scored
+"""
+
+CAUSE_BREAKDOWN_SQL = f"""
+WITH {SILVER_CTES},
+per AS (
+  SELECT edb, cause_normalised,
+    count(interruption_identifier) AS event_count,
+    {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+    {MEAN_DURATION_SQL} AS avg_duration_minutes
+  FROM silver WHERE is_unplanned AND edb IS NOT NULL GROUP BY edb, cause_normalised
+)
+SELECT edb, cause_normalised, event_count, total_saidi, avg_duration_minutes,
+  rank() OVER (PARTITION BY edb ORDER BY event_count DESC) AS cause_rank,
+  sum(event_count) OVER (PARTITION BY edb) AS total_unplanned,
+  {r_sql("event_count / nullif(sum(event_count) OVER (PARTITION BY edb), 0)", 3)} AS cause_share,
+  {PROCESSED_AT_SQL} AS gold_processed_at
+FROM per
+"""
+
+MONTHLY_TREND_SQL = f"""
+WITH {SILVER_CTES}
+SELECT {MONTH_SQL} AS month,
+  count(interruption_identifier) AS total_events,
+  {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+  {MEAN_DURATION_SQL} AS avg_duration_minutes,
+  count(DISTINCT edb) AS companies_affected,
+  {PROCESSED_AT_SQL} AS gold_processed_at
+FROM silver WHERE is_unplanned AND {REPORT_MONTHS_SQL}
+GROUP BY 1
+"""
+
+DISCLOSURE_YEAR_PERFORMANCE_SQL = f"""
+WITH {SILVER_CTES},
+per AS (
+  SELECT disc_yr, edb,
+    {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+    {r_sql("coalesce(sum(saifi_value), 0)", 2)} AS total_saifi,
+    count(interruption_identifier) AS total_events,
+    count_if(is_unplanned) AS unplanned_events,
+    {MEAN_DURATION_SQL} AS avg_duration_minutes,
+    {r_sql("median(duration_minutes)", 2)} AS median_duration_minutes
+  FROM silver WHERE edb IS NOT NULL AND disc_yr IS NOT NULL GROUP BY disc_yr, edb
+),
+scored AS (
+  SELECT *, {r_sql("unplanned_events / nullif(total_events, 0)", 3)} AS unplanned_rate,
+    {r_sql("avg(total_saidi) OVER (PARTITION BY disc_yr)", 2)} AS industry_avg_saidi
+  FROM per
+)
+SELECT disc_yr, edb, total_saidi, total_saifi, total_events, unplanned_events, avg_duration_minutes,
+  median_duration_minutes, unplanned_rate, industry_avg_saidi,
+  {r_sql("total_saidi - industry_avg_saidi", 2)} AS saidi_vs_avg,
+  rank() OVER (PARTITION BY disc_yr ORDER BY total_saidi DESC) AS saidi_rank
+FROM scored
+"""

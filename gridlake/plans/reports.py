@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gridlake.functions.causes import UNKNOWN
 from gridlake.functions.durations import (
+    mean_duration_r2,
     mean_of_hundredths_r2,
     minutes_to_hundredths,
     month_bucket,
@@ -28,7 +29,7 @@ from gridlake.functions.durations import (
 )
 from gridlake.functions.flags import label_vs_average
 from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
-from gridlake.operators.quantiles import quantile_from_cumulative, value_histogram, with_cumulative_counts
+from gridlake.operators.quantiles import quantile_from_cumulative, with_cumulative_counts
 from gridlake.operators.ranking import top_n_per_group
 from gridlake.plans import gold
 from gridlake.session import checkpoint_root
@@ -38,7 +39,7 @@ UNKNOWN_ALERT_SHARE = 0.10
 
 
 def _mean_duration_r2():
-    return mean_of_hundredths_r2(F.sum(minutes_to_hundredths("duration_minutes")), F.count("duration_minutes"))
+    return mean_duration_r2("duration_minutes")
 
 
 # --- shared company x cause aggregate -------------------------------------------------
@@ -53,6 +54,7 @@ def reliability_cube(silver: DataFrame) -> DataFrame:
             F.count("interruption_identifier").alias("ids"),
             F.sum("saidi_value").alias("saidi"),
             F.sum("saifi_value").alias("saifi"),
+            F.sum(minutes_to_hundredths("duration_minutes")).alias("ksum"),
         )
     )
 
@@ -64,6 +66,7 @@ def performance_from_cube(cube: DataFrame, processed_at: datetime | str | None)
         F.sum(F.when(F.col("is_unplanned"), F.col("n")).otherwise(F.lit(0))).alias("unplanned"),
         F.sum("saidi").alias("saidi"),
         F.sum("saifi").alias("saifi"),
+        F.sum("ksum").alias("ksum"),
     )
     return gold.finish_company_performance(hist, ("edb",), (), processed_at)
 
@@ -72,7 +75,7 @@ def breakdown_from_cube(cube: DataFrame, processed_at: datetime | str | None) ->
     agg = cube.where(F.col("is_unplanned")).groupBy("edb", "cause_normalised").agg(
         F.sum("ids").alias("event_count"),
         F.sum("saidi").alias("_saidi"),
-        F.sum(F.col("_k") * F.col("n")).alias("_k_sum"),
+        F.sum("ksum").alias("_ksum"),
         F.sum("n").alias("_n"),
     )
     return gold.finish_cause_breakdown(agg, processed_at)
@@ -361,26 +364,24 @@ def duration_describe(silver: DataFrame) -> DataFrame:
     Everything is read from the histogram of distinct durations, whose size
     is bounded by the number of distinct 2-place values, not by the rows.
     """
-    hist = value_histogram(silver.select(minutes_to_hundredths("duration_minutes").alias("_k")), [], "_k")
+    hist = silver.where(F.col("duration_minutes").isNotNull()).groupBy(
+        minutes_to_hundredths("duration_minutes").alias("_k")
+    ).agg(F.count(F.lit(1)).alias("n"))
     everyone = Window.partitionBy()
     cum = with_cumulative_counts(hist, [], "_k").withColumn(
-        "_mean_k", F.sum(F.col("_k") * F.col("n")).over(everyone) / F.col("_total")
+        "_mean", F.sum(F.col("_k") * F.col("n")).over(everyone) / F.col("_total") / F.lit(100.0)
     )
-
-    def k_to_r2(col):
-        return F.rint(col) / F.lit(100.0) + F.lit(0.0)
-
-    sq_dev = F.col("n") * F.pow((F.col("_k") - F.col("_mean_k")) / F.lit(100.0), 2)
+    sq_dev = F.col("n") * F.pow(F.col("_k") / F.lit(100.0) - F.col("_mean"), 2)
     std = F.sqrt(F.try_divide(F.sum(sq_dev), (F.sum("n") - 1).cast("double")))
     return cum.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"),
         mean_of_hundredths_r2(F.sum(F.col("_k") * F.col("n")), F.sum("n")).alias("mean"),
         r2(F.when(F.sum("n") > 1, std)).alias("std"),
-        k_to_r2(F.min("_k")).alias("min"),
-        k_to_r2(quantile_from_cumulative(0.25, "_k")).alias("p25"),
-        k_to_r2(quantile_from_cumulative(0.5, "_k")).alias("p50"),
-        k_to_r2(quantile_from_cumulative(0.75, "_k")).alias("p75"),
-        k_to_r2(F.max("_k")).alias("max"),
+        r2(F.min("_k") / F.lit(100.0)).alias("min"),
+        r2(quantile_from_cumulative(0.25, "_k", scale=100.0)).alias("p25"),
+        r2(quantile_from_cumulative(0.5, "_k", scale=100.0)).alias("p50"),
+        r2(quantile_from_cumulative(0.75, "_k", scale=100.0)).alias("p75"),
+        r2(F.max("_k") / F.lit(100.0)).alias("max"),
     )
 
 

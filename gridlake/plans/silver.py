@@ -28,6 +28,7 @@ from gridlake.functions.durations import (
 )
 from gridlake.functions.flags import flag_unplanned
 from gridlake.operators.dedupe import count_copies, dedupe_rows
+from gridlake.plans.sql_common import CAUSE_CATEGORY_SQL, CLEANED_KEY_SQL, SILVER_CTES
 
 SILVER_COLUMNS = ("duration_minutes", "cause_normalised", "is_unplanned", "silver_processed_at")
 
@@ -111,3 +112,36 @@ def cause_mapping_audit(raw: DataFrame) -> DataFrame:
         is_listed(key).alias("listed"),
         F.col("rows").cast("long").alias("rows"),
     )
+
+
+# --- the same results stated in SQL (DuckDB), used to cross-check the plans ---------------
+
+SILVER_INTERRUPTIONS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver"
+
+CLEANING_AUDIT_SQL = f"""
+WITH {SILVER_CTES}
+SELECT
+  (SELECT count(*) FROM interruptions) AS rows_read,
+  (SELECT count(*) FROM interruptions) - (SELECT count(*) FROM distinct_rows) AS duplicates_removed,
+  (SELECT count(*) FROM timed WHERE duration_minutes IS NULL OR duration_minutes <= 0) AS invalid_duration_removed,
+  (SELECT count(*) FROM silver) AS rows_kept
+"""
+
+INVALID_DURATION_ROWS_SQL = f"""
+WITH {SILVER_CTES}
+SELECT * EXCLUDE (us), CASE
+    WHEN start_datetime IS NULL OR end_datetime IS NULL THEN 'missing'
+    WHEN us < 0 THEN 'negative'
+    WHEN us = 0 THEN 'zero'
+    ELSE 'rounds_to_zero' END AS reason
+FROM (SELECT *, epoch_us(end_datetime) - epoch_us(start_datetime) AS us FROM timed)
+WHERE duration_minutes IS NULL OR duration_minutes <= 0
+"""
+
+CAUSE_MAPPING_AUDIT_SQL = f"""
+SELECT cause, {CLEANED_KEY_SQL} AS cleaned_key,
+  coalesce({CAUSE_CATEGORY_SQL}, 'Unknown') AS cause_normalised,
+  coalesce(({CAUSE_CATEGORY_SQL}) IS NOT NULL, false) AS listed,
+  count(*) AS rows
+FROM interruptions GROUP BY cause
+"""
