@@ -30,6 +30,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from gridlake.functions.durations import ntz_literal
 from gridlake.operators.dedupe import count_copies
 from gridlake.plans import gold, silver
+from gridlake.plans.sql_common import MONTH_SQL, REPORT_MONTHS_SQL, silver_ctes
 from gridlake.sources.lake import (
     SNAPSHOT_COLUMN,
     Lake,
@@ -215,3 +216,63 @@ def snapshot_inventory(bronze: DataFrame) -> DataFrame:
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+
+
+# --- what the jobs store, stated in SQL (DuckDB), used to cross-check them -------------------
+
+_DAY_SQL = "DATE '2026-06-09'"
+_BRONZE_DAY = f"(SELECT * EXCLUDE (snapshot_date) FROM bronze_interruptions WHERE snapshot_date = {_DAY_SQL})"
+
+SNAPSHOT_INVENTORY_SQL = """
+WITH nan_free AS (
+  SELECT * REPLACE (
+    CASE WHEN isnan(saidi_value) THEN NULL ELSE saidi_value END AS saidi_value,
+    CASE WHEN isnan(saifi_value) THEN NULL ELSE saifi_value END AS saifi_value)
+  FROM bronze_interruptions
+),
+d AS (SELECT snapshot_date, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM nan_free) GROUP BY 1)
+SELECT b.snapshot_date, count(*) AS rows, any_value(d.distinct_rows) AS distinct_rows,
+  count(DISTINCT edb) AS companies, min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at
+FROM bronze_interruptions b JOIN d ON b.snapshot_date = d.snapshot_date
+GROUP BY b.snapshot_date
+"""
+
+REFRESH_SILVER_SQL = f"WITH {silver_ctes(_BRONZE_DAY)} SELECT * FROM silver"
+
+BACKFILL_SILVER_SQL = (
+    f"WITH {silver_ctes('bronze_interruptions')} SELECT * EXCLUDE (snapshot_date), snapshot_date FROM silver"
+)
+
+INGEST_BRONZE_SQL = """
+SELECT 'interruptions_2025' AS dataset, 'ok' AS status, count(*) AS row_count,
+  count(DISTINCT edb) AS companies, CAST(NULL AS VARCHAR) AS error FROM interruptions
+UNION ALL
+SELECT 'full_2026', 'ok', count(*), count(DISTINCT edb), CAST(NULL AS VARCHAR) FROM disclosures
+"""
+
+
+def _gold_counts_sql(source: str) -> str:
+    return f"""
+SELECT 'company_performance' AS table_name, count(DISTINCT edb) AS row_count FROM silver
+UNION ALL
+SELECT 'cause_breakdown', count(*) FROM (
+  SELECT DISTINCT edb, cause_normalised FROM silver WHERE is_unplanned AND edb IS NOT NULL)
+UNION ALL
+SELECT 'monthly_trend', count(DISTINCT {MONTH_SQL}) FROM silver WHERE is_unplanned AND {REPORT_MONTHS_SQL}
+"""
+
+
+REFRESH_GOLD_SQL = f"WITH {silver_ctes(_BRONZE_DAY)} {_gold_counts_sql(_BRONZE_DAY)}"
+
+_LANDED = (
+    "(SELECT *, TIMESTAMP '2026-06-09 00:00:00' AS ingested_at, 'COMCOM' AS source FROM interruptions)"
+)
+
+LAKE_REFRESH_SQL = f"""
+WITH {silver_ctes(_LANDED)},
+gold AS ({_gold_counts_sql(_LANDED)})
+SELECT 'bronze' AS layer, 'interruptions_2025' AS table_name, (SELECT count(*) FROM interruptions) AS row_count
+UNION ALL SELECT 'bronze', 'full_2026', (SELECT count(*) FROM disclosures)
+UNION ALL SELECT 'silver', 'interruptions_2025', (SELECT count(*) FROM silver)
+UNION ALL SELECT 'gold', table_name, row_count FROM gold
+"""

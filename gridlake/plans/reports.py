@@ -32,6 +32,7 @@ from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
 from gridlake.operators.quantiles import quantile_from_cumulative, with_cumulative_counts
 from gridlake.operators.ranking import top_n_per_group
 from gridlake.plans import gold
+from gridlake.plans.sql_common import MEAN_DURATION_SQL, MONTH_SQL, REPORT_MONTHS_SQL, SILVER_CTES, r_sql
 from gridlake.session import checkpoint_root
 
 OUTLIER_MINUTES = 10_000.0
@@ -451,3 +452,231 @@ def gold_validation(audit: DataFrame, performance: DataFrame, breakdown: DataFra
     for c in checks[1:]:
         out = out.unionByName(c)
     return out.withColumn("passed", F.col("failing_rows") == 0)
+
+
+# --- the same reports stated in SQL (DuckDB), used to cross-check the plans -----------------
+
+_PERFORMANCE_CTES = f"""
+perf_base AS (
+  SELECT edb,
+    {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+    count(interruption_identifier) AS total_events,
+    count_if(is_unplanned) AS unplanned_events
+  FROM silver WHERE edb IS NOT NULL GROUP BY edb
+),
+perf AS (
+  SELECT edb, total_saidi, unplanned_events,
+    {r_sql("avg(total_saidi) OVER ()", 2)} AS industry_avg_saidi
+  FROM perf_base
+),
+perf_gap AS (
+  SELECT *, {r_sql("total_saidi - industry_avg_saidi", 2)} AS saidi_vs_avg,
+    row_number() OVER (ORDER BY total_saidi DESC, edb ASC) AS pos,
+    count(*) OVER () AS companies
+  FROM perf
+),
+breakdown AS (
+  SELECT edb, cause_normalised, event_count, total_saidi, cause_rank, total_unplanned,
+    {r_sql("event_count / nullif(total_unplanned, 0)", 3)} AS cause_share
+  FROM (
+    SELECT edb, cause_normalised, count(interruption_identifier) AS event_count,
+      {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+      rank() OVER (PARTITION BY edb ORDER BY count(interruption_identifier) DESC) AS cause_rank,
+      sum(count(interruption_identifier)) OVER (PARTITION BY edb) AS total_unplanned
+    FROM silver WHERE is_unplanned AND edb IS NOT NULL GROUP BY edb, cause_normalised
+  )
+),
+worst_causes AS (
+  SELECT b.* FROM breakdown b JOIN perf_gap p ON b.edb = p.edb AND p.pos = 1
+)"""
+
+INDUSTRY_KPIS_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES}
+SELECT w.companies, w.industry_avg_saidi, w.edb AS worst_edb, w.total_saidi AS worst_saidi,
+  w.saidi_vs_avg AS worst_gap, b.edb AS best_edb, b.total_saidi AS best_saidi,
+  abs(b.saidi_vs_avg) AS best_gap_abs
+FROM perf_gap w JOIN perf_gap b ON w.pos = 1 AND b.pos = b.companies
+"""
+
+PERFORMANCE_RANKING_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES}
+SELECT edb, total_saidi, industry_avg_saidi, saidi_vs_avg,
+  CASE WHEN saidi_vs_avg > 0 THEN 'Worse than average' ELSE 'Better than average' END AS performance
+FROM perf_gap
+"""
+
+WORST_COMPANY_CAUSES_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES}
+SELECT edb, cause_normalised, event_count, total_saidi, cause_share, cause_rank FROM worst_causes
+"""
+
+DOMINANT_CAUSE_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES}
+SELECT edb, cause_normalised, cause_share, total_saidi FROM worst_causes
+ORDER BY cause_share DESC NULLS LAST, cause_normalised ASC LIMIT 1
+"""
+
+UNKNOWN_CAUSE_ALERT_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES}
+SELECT edb, cause_share FROM worst_causes WHERE cause_normalised = 'Unknown' AND cause_share > 0.10
+"""
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES},
+dom AS (SELECT * FROM worst_causes ORDER BY cause_share DESC NULLS LAST, cause_normalised ASC LIMIT 1),
+alert AS (SELECT count(*) > 0 AS unknown_alert FROM worst_causes
+          WHERE cause_normalised = 'Unknown' AND cause_share > 0.10)
+SELECT w.companies, w.industry_avg_saidi, w.edb AS worst_edb, w.total_saidi AS worst_saidi,
+  w.saidi_vs_avg AS worst_gap, b.edb AS best_edb, b.total_saidi AS best_saidi,
+  abs(b.saidi_vs_avg) AS best_gap_abs, dom.cause_normalised AS dominant_cause,
+  dom.cause_share AS dominant_share, dom.total_saidi AS dominant_saidi, alert.unknown_alert
+FROM perf_gap w JOIN perf_gap b ON w.pos = 1 AND b.pos = b.companies
+LEFT JOIN dom ON true, alert
+"""
+
+UNKNOWN_SHARE_BY_COMPANY_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES},
+per AS (
+  SELECT edb, max(total_unplanned) AS total_unplanned,
+    coalesce(max(CASE WHEN cause_normalised = 'Unknown' THEN event_count END), 0) AS unknown_events,
+    max(CASE WHEN cause_normalised = 'Unknown' THEN cause_share END) AS u_share,
+    bool_or(cause_normalised = 'Unknown') AS has_unknown
+  FROM breakdown GROUP BY edb
+)
+SELECT edb, total_unplanned, unknown_events,
+  CASE WHEN has_unknown THEN u_share WHEN total_unplanned > 0 THEN 0.0 END AS unknown_share,
+  coalesce(CASE WHEN has_unknown THEN u_share WHEN total_unplanned > 0 THEN 0.0 END > 0.10, false) AS alert
+FROM per
+"""
+
+COMPANY_CAUSE_PROFILE_SQL = f"""
+WITH {SILVER_CTES}, {_PERFORMANCE_CTES}
+SELECT cause_normalised, event_count, cause_share, total_saidi FROM breakdown WHERE edb = 'Harbourline Power'
+"""
+
+SAIDI_BY_COMPANY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS saidi_value
+FROM silver WHERE edb IS NOT NULL GROUP BY edb
+"""
+
+TOP_UNPLANNED_CAUSES_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, cause_normalised, count FROM (
+  SELECT edb, cause_normalised, count(*) AS count,
+    row_number() OVER (PARTITION BY edb ORDER BY count(*) DESC, cause_normalised ASC) AS rn
+  FROM silver WHERE is_unplanned AND edb IS NOT NULL GROUP BY edb, cause_normalised
+) WHERE rn <= 3
+"""
+
+MONTHLY_UNPLANNED_ALL_SQL = f"""
+WITH {SILVER_CTES}
+SELECT {MONTH_SQL} AS month, count(edb) AS events,
+  {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi, {MEAN_DURATION_SQL} AS avg_duration
+FROM silver WHERE is_unplanned GROUP BY 1
+"""
+
+DURATION_OUTLIERS_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, start_datetime, end_datetime, duration_minutes, cause_normalised
+FROM silver WHERE duration_minutes > 10000
+"""
+
+COMPANY_EVENTS_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, interruption_identifier, start_datetime, end_datetime, duration_minutes, cause_normalised,
+  is_unplanned, saidi_value, saifi_value
+FROM silver
+WHERE edb = 'Harbourline Power' AND {REPORT_MONTHS_SQL}
+"""
+
+COMPANY_MONTHLY_SAIDI_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, {MONTH_SQL} AS month, count(interruption_identifier) AS total_events,
+  {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi, {MEAN_DURATION_SQL} AS avg_duration_minutes
+FROM silver WHERE is_unplanned AND edb IS NOT NULL AND {REPORT_MONTHS_SQL}
+GROUP BY 1, 2
+"""
+
+SUBNETWORK_RELIABILITY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, subnetwork, count(interruption_identifier) AS total_events, count_if(is_unplanned) AS unplanned_events,
+  {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
+  {r_sql("coalesce(sum(saifi_value), 0)", 2)} AS total_saifi,
+  {MEAN_DURATION_SQL} AS avg_duration_minutes
+FROM silver WHERE edb IS NOT NULL GROUP BY edb, subnetwork
+"""
+
+PLANNED_UNPLANNED_SPLIT_SQL = f"""
+WITH {SILVER_CTES},
+per AS (
+  SELECT edb, count_if(NOT is_unplanned) AS planned_events, count_if(is_unplanned) AS unplanned_events,
+    {r_sql("coalesce(sum(saidi_value) FILTER (WHERE NOT is_unplanned), 0)", 2)} AS planned_saidi,
+    {r_sql("coalesce(sum(saidi_value) FILTER (WHERE is_unplanned), 0)", 2)} AS unplanned_saidi
+  FROM silver WHERE edb IS NOT NULL GROUP BY edb
+)
+SELECT *, {r_sql("unplanned_saidi / nullif(planned_saidi + unplanned_saidi, 0)", 3)} AS unplanned_saidi_share
+FROM per
+"""
+
+CAUSE_CATEGORY_TOTALS_SQL = f"""
+WITH {SILVER_CTES},
+per AS (
+  SELECT cause_normalised, count(interruption_identifier) AS event_count,
+    {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi, {MEAN_DURATION_SQL} AS avg_duration_minutes,
+    count(DISTINCT edb) AS companies
+  FROM silver WHERE is_unplanned GROUP BY cause_normalised
+)
+SELECT *, {r_sql("event_count / nullif(sum(event_count) OVER (), 0)", 3)} AS event_share FROM per
+"""
+
+OUTLIER_COUNTS_BY_COMPANY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT edb, count(*) AS events, count_if(duration_minutes > 10000) AS outlier_events,
+  {r_sql("count_if(duration_minutes > 10000) / count(*)", 3)} AS outlier_share,
+  max(duration_minutes) AS max_duration_minutes
+FROM silver WHERE edb IS NOT NULL GROUP BY edb
+"""
+
+MONTHLY_CAUSE_TREND_SQL = f"""
+WITH {SILVER_CTES}
+SELECT {MONTH_SQL} AS month, cause_normalised, count(interruption_identifier) AS total_events,
+  {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi
+FROM silver WHERE is_unplanned AND {REPORT_MONTHS_SQL} GROUP BY 1, 2
+"""
+
+SILVER_CAUSE_COUNTS_SQL = f"""
+WITH {SILVER_CTES}
+SELECT cause_normalised, count(*) AS count FROM silver GROUP BY cause_normalised
+"""
+
+SILVER_SUMMARY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT count(*) AS records, count(DISTINCT edb) AS companies,
+  CAST(min(start_datetime) AT TIME ZONE 'UTC' AS DATE) AS first_start_date,
+  CAST(max(start_datetime) AT TIME ZONE 'UTC' AS DATE) AS last_start_date,
+  {MEAN_DURATION_SQL} AS avg_duration_minutes,
+  count_if(is_unplanned) AS unplanned_events,
+  {r_sql("count_if(is_unplanned) / nullif(count(*), 0)", 3)} AS unplanned_share
+FROM silver
+"""
+
+DURATION_DESCRIBE_SQL = f"""
+WITH {SILVER_CTES}
+SELECT count(duration_minutes) AS count, {MEAN_DURATION_SQL} AS mean,
+  {r_sql("stddev_samp(duration_minutes)", 2)} AS std,
+  {r_sql("min(duration_minutes)", 2)} AS min,
+  {r_sql("quantile_cont(duration_minutes, 0.25)", 2)} AS p25,
+  {r_sql("quantile_cont(duration_minutes, 0.5)", 2)} AS p50,
+  {r_sql("quantile_cont(duration_minutes, 0.75)", 2)} AS p75,
+  {r_sql("max(duration_minutes)", 2)} AS max
+FROM silver
+"""
+
+IDENTIFIER_REUSE_SQL = f"""
+WITH {SILVER_CTES}
+SELECT interruption_identifier, count(*) AS rows, count(DISTINCT edb) AS companies,
+  min(start_datetime) AS first_start, max(start_datetime) AS last_start
+FROM silver WHERE interruption_identifier IS NOT NULL
+GROUP BY interruption_identifier HAVING count(*) >= 2
+"""
