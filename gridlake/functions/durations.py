@@ -70,9 +70,20 @@ def mean_duration_r2(minutes: Column | str = "duration_minutes") -> Column:
     return mean_of_hundredths_r2(F.sum(minutes_to_hundredths(minutes)), F.count(_col(minutes)))
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """UTC calendar date of an instant, whatever the session time zone.
+
+    Computed from whole days since the epoch, so no zone rule applies.
+    """
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts).cast("timestamp")) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
 def month_bucket(ts: Column | str) -> Column:
-    """UTC calendar month of a timestamp as ``yyyy-MM``."""
-    return F.date_format(_col(ts), "yyyy-MM")
+    """UTC calendar month of a timestamp as ``yyyy-MM``; an event belongs to its start month."""
+    return F.date_format(utc_date(ts), "yyyy-MM")
 
 
 def utc_instant(value: datetime | date | str) -> Column:

@@ -25,6 +25,7 @@ from gridlake.functions.durations import (
     mean_of_hundredths_r2,
     minutes_to_hundredths,
     month_bucket,
+    utc_date,
     utc_instant,
 )
 from gridlake.functions.flags import label_vs_average
@@ -352,8 +353,8 @@ def silver_summary(silver: DataFrame) -> DataFrame:
     return silver.agg(
         F.count(F.lit(1)).cast("long").alias("records"),
         F.count_distinct("edb").cast("long").alias("companies"),
-        F.to_date(F.min("start_datetime")).alias("first_start_date"),
-        F.to_date(F.max("start_datetime")).alias("last_start_date"),
+        utc_date(F.min("start_datetime")).alias("first_start_date"),
+        utc_date(F.max("start_datetime")).alias("last_start_date"),
         _mean_duration_r2().alias("avg_duration_minutes"),
         F.count_if(F.col("is_unplanned")).cast("long").alias("unplanned_events"),
     ).withColumn("unplanned_share", r3(ratio("unplanned_events", "records")))
