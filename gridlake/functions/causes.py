@@ -124,10 +124,8 @@ def clean_cause_key(cause: Column | str) -> Column:
 
 
 def _vocabulary_map(vocabulary: dict[str, str]) -> Column:
-    pairs = []
-    for key, category in vocabulary.items():
-        pairs.extend((F.lit(key), F.lit(category)))
-    return F.create_map(*pairs)
+    """The vocabulary as one map literal, built from two array literals."""
+    return F.map_from_arrays(F.lit(list(vocabulary.keys())), F.lit(list(vocabulary.values())))
 
 
 def cause_category(key: Column | str, vocabulary: dict[str, str] | None = None) -> Column:

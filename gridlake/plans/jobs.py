@@ -3,7 +3,7 @@
 * ``ingest_bronze``: land each raw dataset as a dated bronze snapshot with
   landing time and source; a dataset that fails is reported and skipped.
 * ``refresh_silver``: clean one bronze snapshot into the silver snapshot of
-  the same day.
+  the same day, and store the rows it drops in a quarantine snapshot.
 * ``refresh_gold``: rebuild the three gold tables from one silver snapshot.
 * ``lake_refresh``: the three stages for one run date. Every stage
   overwrites exactly the folders it owns with output that depends only on
@@ -14,7 +14,9 @@
 
 Writes go through Spark's commit protocol, so a lost executor only reruns
 its tasks; the full-row de-duplication is paid once, in the silver step, and
-gold reads the stored silver with only the columns it needs.
+gold reads the stored silver with only the columns it needs. The quarantine
+write re-scans the day but shuffles only the dropped rows: the duration test
+is pushed below its de-duplication.
 """
 
 from __future__ import annotations
@@ -117,9 +119,22 @@ def refresh_silver(
     day = select_snapshot(bronze, snapshot_date)
     cleaned = silver.clean_interruptions(day, processed_at)
     write_snapshot(cleaned, lake.silver(dataset), snapshot_date)
+    write_snapshot(silver.invalid_duration_rows(day), lake.quarantine(dataset), snapshot_date)
     return read_snapshot(spark, lake.silver(dataset), snapshot_date)
 
 
+def quarantine_invalid(
+    spark: SparkSession,
+    raw: DataFrame,
+    lake: Lake,
+    snapshot_date: date,
+    dataset: str = INTERRUPTIONS_DATASET,
+) -> DataFrame:
+    """Write the distinct rows cleaning drops, with the reason, apart from silver; returns them as stored."""
+    write_snapshot(silver.invalid_duration_rows(raw), lake.quarantine(dataset), snapshot_date)
+    return read_snapshot(spark, lake.quarantine(dataset), snapshot_date)
+
+
 def build_gold_tables(silver_df: DataFrame, processed_at: datetime | str) -> dict[str, DataFrame]:
     return {
         "company_performance": gold.company_performance(silver_df, processed_at),

@@ -57,9 +57,15 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return silver.cleaning_audit(read_interruptions(spark, folder))
 
 
-def invalid_duration_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct raw rows cleaning drops for a missing or non-positive duration, with the reason."""
-    return silver.invalid_duration_rows(read_interruptions(spark, folder))
+def invalid_duration_rows(
+    spark: SparkSession, folder: str, snapshot_date: date = DEFAULT_SNAPSHOT_DATE, lake: Lake | None = None,
+) -> DataFrame:
+    """Distinct raw rows cleaning drops for a missing or non-positive duration, with the reason.
+
+    The rows are written to the quarantine layer, apart from silver, and returned as stored.
+    """
+    return jobs.quarantine_invalid(spark, read_interruptions(spark, folder),
+                                   lake or _fresh_lake(spark, "quarantine"), snapshot_date)
 
 
 def cause_mapping_audit(spark: SparkSession, folder: str) -> DataFrame:

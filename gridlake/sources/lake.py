@@ -4,6 +4,7 @@
 
     <root>/bronze/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/silver/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
+    <root>/quarantine/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/gold/<table>/part-*.parquet
 
 A snapshot is one full copy of a dataset as landed on one day. Writing a
@@ -38,6 +39,10 @@ class Lake:
     def silver(self, dataset: str) -> str:
         return f"{self.root.rstrip('/')}/silver/{dataset}"
 
+    def quarantine(self, dataset: str) -> str:
+        """Rows cleaning drops, kept apart from silver with the reason."""
+        return f"{self.root.rstrip('/')}/quarantine/{dataset}"
+
     def gold(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/gold/{table}"
 
