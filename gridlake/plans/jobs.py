@@ -25,7 +25,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -291,3 +291,60 @@ UNION ALL SELECT 'bronze', 'full_2026', (SELECT count(*) FROM disclosures)
 UNION ALL SELECT 'silver', 'interruptions_2025', (SELECT count(*) FROM silver)
 UNION ALL SELECT 'gold', table_name, row_count FROM gold
 """
+
+
+def snapshot_changes(bronze: DataFrame) -> DataFrame:
+    """Per landed day after the first: rows added and removed since the previous landed day.
+
+    Rows are compared in every column except the landing stamp and day
+    (NaN read as null; repeats count as many times as they occur). Each
+    day's row counts are also entered, negated, under the next landed day;
+    one aggregation then nets them, so no join on all columns is needed. The
+    day-to-next-day map has one row per landed day and is broadcast.
+    """
+    key_columns = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
+    counted = count_copies(bronze.select(*key_columns, SNAPSHOT_COLUMN), "_copies")
+    days = bronze.select(SNAPSHOT_COLUMN).distinct()
+    next_day = days.select(
+        F.col(SNAPSHOT_COLUMN).alias("_day"),
+        F.lead(SNAPSHOT_COLUMN).over(Window.orderBy(SNAPSHOT_COLUMN)).alias("_next"),
+    ).where(F.col("_next").isNotNull())
+    current = counted.select(*key_columns, F.col(SNAPSHOT_COLUMN).alias("_day"),
+                             F.col("_copies").alias("_now"), F.lit(0).cast("long").alias("_before"))
+    carried = counted.join(F.broadcast(next_day), counted[SNAPSHOT_COLUMN] == next_day["_day"]).select(
+        *[counted[c] for c in key_columns], F.col("_next").alias("_day"),
+        F.lit(0).cast("long").alias("_now"), F.col("_copies").alias("_before"))
+    netted = current.unionByName(carried).groupBy(*key_columns, "_day").agg(
+        F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
+    per_day = netted.groupBy("_day").agg(
+        F.sum(F.greatest(F.col("_now") - F.col("_before"), F.lit(0))).cast("long").alias("rows_added"),
+        F.sum(F.greatest(F.col("_before") - F.col("_now"), F.lit(0))).cast("long").alias("rows_removed"),
+        F.sum("_now").cast("long").alias("rows"),
+    )
+    # Days that follow another landed day: every day but the first.
+    later_days = next_day.select(F.col("_next").alias("_day"))
+    return per_day.join(F.broadcast(later_days), "_day", "left_semi").select(
+        F.col("_day").alias(SNAPSHOT_COLUMN), "rows", "rows_added", "rows_removed")
+
+
+SNAPSHOT_CHANGES_SQL = """
+WITH nan_free AS (
+  SELECT * EXCLUDE (ingested_at) REPLACE (
+    CASE WHEN isnan(saidi_value) THEN NULL ELSE saidi_value END AS saidi_value,
+    CASE WHEN isnan(saifi_value) THEN NULL ELSE saifi_value END AS saifi_value)
+  FROM bronze_interruptions
+),
+days AS (SELECT snapshot_date AS d, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS nxt
+         FROM (SELECT DISTINCT snapshot_date FROM bronze_interruptions)),
+counted AS (SELECT *, count(*) AS c FROM nan_free GROUP BY ALL),
+both_days AS (
+  SELECT * EXCLUDE (snapshot_date, c), snapshot_date AS day, c AS now, 0 AS before FROM counted
+  UNION ALL
+  SELECT counted.* EXCLUDE (snapshot_date, c), days.nxt AS day, 0 AS now, c AS before
+  FROM counted JOIN days ON counted.snapshot_date = days.d WHERE days.nxt IS NOT NULL
+),
+netted AS (SELECT * EXCLUDE (now, before), sum(now) AS now, sum(before) AS before FROM both_days GROUP BY ALL)
+SELECT day AS snapshot_date, sum(now) AS rows, sum(greatest(now - before, 0)) AS rows_added,
+  sum(greatest(before - now, 0)) AS rows_removed
+FROM netted WHERE day > (SELECT min(snapshot_date) FROM bronze_interruptions) GROUP BY day
+"""

@@ -681,3 +681,76 @@ SELECT interruption_identifier, count(*) AS rows, count(DISTINCT edb) AS compani
 FROM silver WHERE interruption_identifier IS NOT NULL
 GROUP BY interruption_identifier HAVING count(*) >= 2
 """
+
+
+# --- further reliability and data-quality reports ---------------------------------------
+
+def regulatory_year(ts: str = "start_datetime"):
+    """Regulatory year (ending 31 March, UTC) that an instant falls in."""
+    day = utc_date(ts)
+    return (F.year(day) + F.when(F.month(day) >= 4, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+
+def late_filed_events(silver: DataFrame) -> DataFrame:
+    """Per company: cleaned events filed under a disclosure year other than their own.
+
+    An event belongs to the regulatory year (April to March, UTC) of its start.
+    ``late_events`` were filed under a later disclosure year, ``early_events``
+    under an earlier one; events without a disclosure year count in neither.
+    """
+    year = regulatory_year("start_datetime")
+    late = F.col("disc_yr") > year
+    early = F.col("disc_yr") < year
+    per = silver.where(F.col("edb").isNotNull()).groupBy("edb").agg(
+        F.count(F.lit(1)).cast("long").alias("events"),
+        F.count_if(late).cast("long").alias("late_events"),
+        F.count_if(early).cast("long").alias("early_events"),
+        F.min(F.when(late, F.col("start_datetime"))).alias("first_late_start"),
+    )
+    return per.withColumn("late_share", r3(ratio("late_events", "events"))).select(
+        "edb", "events", "late_events", "late_share", "early_events", "first_late_start"
+    )
+
+
+def disclosure_year_change(year_performance: DataFrame) -> DataFrame:
+    """Per company and disclosure year: SAIDI and rank, and their change from the company's previous year.
+
+    The previous year is the company's latest earlier disclosure year present;
+    the first year of each company has null changes.
+    """
+    history = Window.partitionBy("edb").orderBy("disc_yr")
+    return year_performance.select(
+        "edb", "disc_yr", "total_saidi", "saidi_rank",
+        F.lag("disc_yr").over(history).alias("previous_disc_yr"),
+        F.lag("total_saidi").over(history).alias("previous_saidi"),
+        F.lag("saidi_rank").over(history).alias("previous_rank"),
+    ).withColumns({
+        "saidi_change": r2(F.col("total_saidi") - F.col("previous_saidi")),
+        "rank_change": (F.col("previous_rank") - F.col("saidi_rank")).cast("long"),
+    }).select("edb", "disc_yr", "total_saidi", "saidi_rank", "previous_disc_yr", "previous_saidi",
+              "saidi_change", "rank_change")
+
+
+LATE_FILED_EVENTS_SQL = f"""
+WITH {SILVER_CTES},
+y AS (
+  SELECT *, year(start_datetime AT TIME ZONE 'UTC')
+    + CASE WHEN month(start_datetime AT TIME ZONE 'UTC') >= 4 THEN 1 ELSE 0 END AS reg_year
+  FROM silver WHERE edb IS NOT NULL
+)
+SELECT edb, count(*) AS events, count_if(disc_yr > reg_year) AS late_events,
+  {r_sql("count_if(disc_yr > reg_year) / count(*)", 3)} AS late_share,
+  count_if(disc_yr < reg_year) AS early_events,
+  min(start_datetime) FILTER (WHERE disc_yr > reg_year) AS first_late_start
+FROM y GROUP BY edb
+"""
+
+DISCLOSURE_YEAR_CHANGE_SQL = f"""
+SELECT edb, disc_yr, total_saidi, saidi_rank,
+  lag(disc_yr) OVER w AS previous_disc_yr,
+  lag(total_saidi) OVER w AS previous_saidi,
+  {r_sql("total_saidi - lag(total_saidi) OVER w", 2)} AS saidi_change,
+  lag(saidi_rank) OVER w - saidi_rank AS rank_change
+FROM ({gold.DISCLOSURE_YEAR_PERFORMANCE_SQL})
+WINDOW w AS (PARTITION BY edb ORDER BY disc_yr)
+"""

@@ -220,6 +220,16 @@ def identifier_reuse(spark: SparkSession, folder: str) -> DataFrame:
     return reports.identifier_reuse(silver_frame(spark, folder))
 
 
+def late_filed_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, cleaned events filed under a disclosure year other than their regulatory year."""
+    return reports.late_filed_events(silver_frame(spark, folder))
+
+
+def disclosure_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company and disclosure year, SAIDI and rank with their change from the previous year."""
+    return reports.disclosure_year_change(disclosure_year_performance(spark, folder))
+
+
 # --- raw profiling ----------------------------------------------------------------------
 
 def raw_company_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,6 +359,11 @@ def backfill_silver(
                                 lake or _fresh_lake(spark, "backfill"), processed_at)
 
 
+def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed day after the first, rows added and removed since the previous day."""
+    return jobs.snapshot_changes(read_bronze_interruptions(spark, folder))
+
+
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed day: rows, distinct rows, companies and landing time."""
     return jobs.snapshot_inventory(read_bronze_interruptions(spark, folder))
