@@ -273,7 +273,7 @@ def raw_head_sample(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return raw.table_profile({
+    return raw.raw_table_profile({
         INTERRUPTIONS: read_interruptions(spark, folder),
         DISCLOSURES: read_disclosures(spark, folder),
         BRONZE_INTERRUPTIONS: read_bronze_interruptions(spark, folder),
