@@ -217,7 +217,7 @@ per AS (
 ),
 scored AS (
   SELECT *, {r_sql("unplanned_events / nullif(total_events, 0)", 3)} AS unplanned_rate,
-    {r_sql("avg(total_saidi) OVER ()", 2)} AS industry_avg_saidi
+    (round_even(avg(round_even(total_saidi * 100, 0)) OVER (), 0) / 100 + 0.0) AS industry_avg_saidi
   FROM per
 )
 SELECT edb, total_saidi, total_saifi, total_events, unplanned_events, avg_duration_minutes,
@@ -271,7 +271,7 @@ per AS (
 ),
 scored AS (
   SELECT *, {r_sql("unplanned_events / nullif(total_events, 0)", 3)} AS unplanned_rate,
-    {r_sql("avg(total_saidi) OVER (PARTITION BY disc_yr)", 2)} AS industry_avg_saidi
+    (round_even(avg(round_even(total_saidi * 100, 0)) OVER (PARTITION BY disc_yr), 0) / 100 + 0.0) AS industry_avg_saidi
   FROM per
 )
 SELECT disc_yr, edb, total_saidi, total_saifi, total_events, unplanned_events, avg_duration_minutes,

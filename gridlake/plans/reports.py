@@ -467,7 +467,7 @@ perf_base AS (
 ),
 perf AS (
   SELECT edb, total_saidi, unplanned_events,
-    {r_sql("avg(total_saidi) OVER ()", 2)} AS industry_avg_saidi
+    (round_even(avg(round_even(total_saidi * 100, 0)) OVER (), 0) / 100 + 0.0) AS industry_avg_saidi
   FROM perf_base
 ),
 perf_gap AS (
