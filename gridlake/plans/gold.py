@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.durations import (
+    utc_date,
     in_month_range,
     mean_of_hundredths_r2,
     minutes_to_hundredths,
@@ -124,6 +125,19 @@ def disclosure_year_performance(silver: DataFrame) -> DataFrame:
     return finish_company_performance(hist, ("disc_yr", "edb"), ("disc_yr",), None)
 
 
+def regulatory_year(ts: str = "start_datetime"):
+    """Regulatory year (ending 31 March, UTC) that an instant falls in."""
+    day = utc_date(ts)
+    return (F.year(day) + F.when(F.month(day) >= 4, F.lit(1)).otherwise(F.lit(0))).cast("long")
+
+
+def regulatory_year_performance(silver: DataFrame) -> DataFrame:
+    """Company performance per regulatory year of each event's start, mean and rank within the year."""
+    dated = silver.withColumn("reg_year", regulatory_year("start_datetime"))
+    hist = company_histogram(dated, ("reg_year", "edb"))
+    return finish_company_performance(hist, ("reg_year", "edb"), ("reg_year",), None)
+
+
 def cause_aggregates(unplanned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key: identifiers, SAIDI sum, exact duration sum and rows (partial-aggregated)."""
     return unplanned.groupBy(*keys).agg(
@@ -257,26 +271,38 @@ FROM silver WHERE is_unplanned AND {REPORT_MONTHS_SQL}
 GROUP BY 1
 """
 
-DISCLOSURE_YEAR_PERFORMANCE_SQL = f"""
+
+def year_performance_sql(year_expr: str, year_name: str) -> str:
+    """Company performance per year, mean and rank within the year, over silver rows with a year."""
+    return f"""
 WITH {SILVER_CTES},
+dated AS (SELECT *, {year_expr} AS yr FROM silver),
 per AS (
-  SELECT disc_yr, edb,
+  SELECT yr, edb,
     {r_sql("coalesce(sum(saidi_value), 0)", 2)} AS total_saidi,
     {r_sql("coalesce(sum(saifi_value), 0)", 2)} AS total_saifi,
     count(interruption_identifier) AS total_events,
     count_if(is_unplanned) AS unplanned_events,
     {MEAN_DURATION_SQL} AS avg_duration_minutes,
     {r_sql("median(duration_minutes)", 2)} AS median_duration_minutes
-  FROM silver WHERE edb IS NOT NULL AND disc_yr IS NOT NULL GROUP BY disc_yr, edb
+  FROM dated WHERE edb IS NOT NULL AND yr IS NOT NULL GROUP BY yr, edb
 ),
 scored AS (
   SELECT *, {r_sql("unplanned_events / nullif(total_events, 0)", 3)} AS unplanned_rate,
-    (round_even(avg(round_even(total_saidi * 100, 0)) OVER (PARTITION BY disc_yr), 0) / 100 + 0.0) AS industry_avg_saidi
+    (round_even(avg(round_even(total_saidi * 100, 0)) OVER (PARTITION BY yr), 0) / 100 + 0.0) AS industry_avg_saidi
   FROM per
 )
-SELECT disc_yr, edb, total_saidi, total_saifi, total_events, unplanned_events, avg_duration_minutes,
+SELECT yr AS {year_name}, edb, total_saidi, total_saifi, total_events, unplanned_events, avg_duration_minutes,
   median_duration_minutes, unplanned_rate, industry_avg_saidi,
   {r_sql("total_saidi - industry_avg_saidi", 2)} AS saidi_vs_avg,
-  rank() OVER (PARTITION BY disc_yr ORDER BY total_saidi DESC) AS saidi_rank
+  rank() OVER (PARTITION BY yr ORDER BY total_saidi DESC) AS saidi_rank
 FROM scored
 """
+
+
+DISCLOSURE_YEAR_PERFORMANCE_SQL = year_performance_sql("disc_yr", "disc_yr")
+
+REGULATORY_YEAR_PERFORMANCE_SQL = year_performance_sql(
+    "year(start_datetime AT TIME ZONE 'UTC') + CASE WHEN month(start_datetime AT TIME ZONE 'UTC') >= 4 THEN 1 ELSE 0 END",
+    "reg_year",
+)

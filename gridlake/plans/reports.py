@@ -685,12 +685,6 @@ GROUP BY interruption_identifier HAVING count(*) >= 2
 
 # --- further reliability and data-quality reports ---------------------------------------
 
-def regulatory_year(ts: str = "start_datetime"):
-    """Regulatory year (ending 31 March, UTC) that an instant falls in."""
-    day = utc_date(ts)
-    return (F.year(day) + F.when(F.month(day) >= 4, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-
 def late_filed_events(silver: DataFrame) -> DataFrame:
     """Per company: cleaned events filed under a disclosure year other than their own.
 
@@ -698,7 +692,7 @@ def late_filed_events(silver: DataFrame) -> DataFrame:
     ``late_events`` were filed under a later disclosure year, ``early_events``
     under an earlier one; events without a disclosure year count in neither.
     """
-    year = regulatory_year("start_datetime")
+    year = gold.regulatory_year("start_datetime")
     late = F.col("disc_yr") > year
     early = F.col("disc_yr") < year
     per = silver.where(F.col("edb").isNotNull()).groupBy("edb").agg(

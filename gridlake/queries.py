@@ -96,6 +96,11 @@ def disclosure_year_performance(spark: SparkSession, folder: str) -> DataFrame:
     return gold.disclosure_year_performance(silver_df)
 
 
+def regulatory_year_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Company performance per regulatory year (April-March) of each event's start."""
+    return gold.regulatory_year_performance(silver_frame(spark, folder))
+
+
 # --- dashboard and reports on gold ----------------------------------------------------
 
 def industry_kpis(spark: SparkSession, folder: str) -> DataFrame:
