@@ -53,3 +53,29 @@ def surplus_copies(df: DataFrame) -> DataFrame:
     return counted.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("duplicate_rows")
     )
+
+
+def drop_repeats_within_partitions(df: DataFrame) -> DataFrame:
+    """Collapse exact repeats inside each partition, without a shuffle.
+
+    A stream's ``dropDuplicates`` sends every row to the state-store task of
+    its key, so a row repeated millions of times would land on one task. Run
+    first, this stateless step leaves at most one copy per input partition,
+    which is what a batch aggregate's map-side combine does. It never merges
+    rows that differ, so the stateful de-duplication after it stays exact.
+    Rows cross to Python as Arrow batches; values and types are unchanged.
+    """
+
+    # Defined here so it is shipped to the Python workers by value and needs
+    # only pyarrow there, not this package.
+    def distinct_batches(batches):
+        import pyarrow as pa
+
+        tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
+        if not tables:
+            return
+        table = pa.concat_tables(tables)
+        names = table.column_names
+        yield from table.group_by(names, use_threads=False).aggregate([]).select(names).to_batches()
+
+    return df.mapInArrow(distinct_batches, df.schema)

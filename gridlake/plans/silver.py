@@ -55,8 +55,12 @@ def clean_interruptions(raw: DataFrame, processed_at: datetime | str | Column) -
 
     ``processed_at`` is a fixed stamp, or a column such as a stream's batch time.
     """
-    deduped = dedupe_rows(raw)
-    timed = with_duration(deduped).where(valid_duration())
+    return clean_distinct(dedupe_rows(raw), processed_at)
+
+
+def clean_distinct(distinct: DataFrame, processed_at: datetime | str | Column) -> DataFrame:
+    """The cleaning steps after de-duplication: duration, validity, category, flag, stamp."""
+    timed = with_duration(distinct).where(valid_duration())
     stamp = processed_at if isinstance(processed_at, Column) else ntz_literal(processed_at)
     return with_cause_and_flag(timed).withColumn("silver_processed_at", stamp)
 

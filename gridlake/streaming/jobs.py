@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.durations import in_month_range
-from gridlake.operators.dedupe import dedupe_rows
+from gridlake.operators.dedupe import drop_repeats_within_partitions, nan_to_null
 from gridlake.plans import gold, silver
 from gridlake.plans.jobs import SOURCE_TAG
 from gridlake.session import new_run_folder, use_utc
@@ -61,9 +61,18 @@ def batch_time() -> Column:
     return F.current_timestamp().cast("timestamp_ntz")
 
 
+def stream_distinct_rows(raw: DataFrame) -> DataFrame:
+    """Rows of a stream with repeats removed across the whole stream (NaN read as null).
+
+    Repeats are first collapsed inside each input partition, so a hot group of
+    copies reaches the state store once per partition rather than once per copy.
+    """
+    return drop_repeats_within_partitions(nan_to_null(raw)).dropDuplicates()
+
+
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Silver rows of a stream: repeats removed across the whole stream."""
-    return silver.clean_interruptions(raw, batch_time())
+    return silver.clean_distinct(stream_distinct_rows(raw), batch_time())
 
 
 def _run(query) -> None:
@@ -154,7 +163,7 @@ def cleaning_audit_stream(raw_for_reads: DataFrame, raw_for_rows: DataFrame, sin
     """
     reads = raw_for_reads.agg(F.count(F.lit(1)).alias("rows_read"))
     _keep_table(reads, lambda b, t: b, f"{sink}/reads", f"{checkpoint}/reads")
-    distinct = silver.with_duration(dedupe_rows(raw_for_rows)).agg(
+    distinct = silver.with_duration(stream_distinct_rows(raw_for_rows)).agg(
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_if(~F.coalesce(silver.valid_duration(), F.lit(False))).alias("invalid_duration_removed"),
         F.count_if(silver.valid_duration()).alias("rows_kept"),

@@ -86,3 +86,29 @@ def test_cleaning_audit_stream_matches_batch(spark, lots):
     out, every_row = _run_in_two_parts(spark, lots, streaming.stream_cleaning_audit)
     assert _rows(out) == _rows(silver.cleaning_audit(every_row))
     assert out.first().duplicates_removed >= 25
+
+
+def test_partition_pre_dedupe_keeps_every_distinct_row(spark, data_dir):
+    from gridlake.operators.dedupe import drop_repeats_within_partitions, nan_to_null
+
+    odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd") if not os.path.isdir(
+        os.path.join(data_dir, "odd")) else os.path.join(data_dir, "odd")
+    folder = odd if os.path.isdir(odd) else os.path.join(data_dir, "sf0.001")
+    raw = nan_to_null(spark.read.parquet(table_path(folder, "interruptions")))
+    hot = raw.limit(1).crossJoin(spark.range(5000)).drop("id")
+    source = raw.unionByName(hot).repartition(4)
+    pre = drop_repeats_within_partitions(source)
+    assert pre.schema == source.schema
+    assert pre.count() <= source.dropDuplicates().count() + 4 * 5001
+    assert _rows(pre.dropDuplicates()) == _rows(source.dropDuplicates())
+
+
+def test_hot_copies_in_a_stream(spark, lots):
+    raw, first, second, third = lots
+    folder = tempfile.mkdtemp(prefix="gridlake-stream-hot-")
+    target = f"{folder}/interruptions.parquet"
+    first.unionByName(first.limit(1).crossJoin(spark.range(3000)).drop("id")).write.mode("append").parquet(target)
+    second.write.mode("append").parquet(target)
+    out = streaming.stream_cleaning_audit(spark, folder, run_folder=tempfile.mkdtemp(prefix="gridlake-hot-run-"))
+    every_row = spark.read.parquet(target)
+    assert _rows(out) == _rows(silver.cleaning_audit(every_row))
