@@ -80,12 +80,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        current = sc._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            configured = current.get()
+    current = sc._jsc.sc().getCheckpointDir()
     if configured:
+        if not current.isDefined():
+            # Let Dataset.checkpoint() use the shared folder as well.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if current.isDefined():
+        return current.get().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder on a cluster"
