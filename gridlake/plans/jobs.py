@@ -21,7 +21,8 @@ is pushed below its de-duplication.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -59,6 +60,20 @@ INGEST_SCHEMA = StructType([
 ])
 
 
+def run_together(actions: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions as concurrent jobs; results in submission order.
+
+    Each action is its own Spark job submitted from its own driver thread, so
+    the scheduler overlaps their stages instead of leaving the cluster idle
+    while one job's last tasks finish.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
+
+
 def stamp_lineage(df: DataFrame, ingested_at: datetime | str, source: str = SOURCE_TAG) -> DataFrame:
     """Add the landing time and publisher tag to every row."""
     return df.withColumns({"ingested_at": ntz_literal(ingested_at), "source": F.lit(source)})
@@ -99,7 +114,10 @@ def ingest_bronze(
     ingested_at: datetime | str,
 ) -> DataFrame:
     """Land every named dataset; one status row per dataset."""
-    results = [land_dataset(spark, name, path, lake, run_date, ingested_at) for name, path in datasets.items()]
+    results = run_together([
+        (lambda n=name, p=path: land_dataset(spark, n, p, lake, run_date, ingested_at))
+        for name, path in datasets.items()
+    ])
     rows = [(r.dataset, r.status, r.row_count, r.companies, r.error) for r in results]
     return spark.createDataFrame(rows, INGEST_SCHEMA)
 
@@ -118,8 +136,11 @@ def refresh_silver(
     """
     day = select_snapshot(bronze, snapshot_date)
     cleaned = silver.clean_interruptions(day, processed_at)
-    write_snapshot(cleaned, lake.silver(dataset), snapshot_date)
-    write_snapshot(silver.invalid_duration_rows(day), lake.quarantine(dataset), snapshot_date)
+    quarantined = silver.invalid_duration_rows(day)
+    run_together([
+        lambda: write_snapshot(cleaned, lake.silver(dataset), snapshot_date),
+        lambda: write_snapshot(quarantined, lake.quarantine(dataset), snapshot_date),
+    ])
     return read_snapshot(spark, lake.silver(dataset), snapshot_date)
 
 
@@ -152,10 +173,11 @@ def refresh_gold(
 ) -> DataFrame:
     """Overwrite the three gold tables from one stored silver snapshot; rows written per table."""
     silver_df = read_snapshot(spark, lake.silver(dataset), snapshot_date)
-    counts = []
-    for name, table in build_gold_tables(silver_df, processed_at).items():
-        counts.append((name, write_parquet_overwrite(table, lake.gold(name))))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    tables = build_gold_tables(silver_df, processed_at)
+    written = run_together([
+        (lambda t=table, n=name: write_parquet_overwrite(t, lake.gold(n))) for name, table in tables.items()
+    ])
+    return spark.createDataFrame(list(zip(tables, written)), "table_name string, row_count bigint")
 
 
 def stored_row_counts(spark: SparkSession, lake: Lake, run_date: date) -> DataFrame:
