@@ -8,6 +8,10 @@
 * ``monthly_trend``: unplanned events per UTC start month of the reporting
   year.
 
+The company table is also built per disclosure year and per regulatory year
+(April to March) of the event start, with the mean and rank taken within the
+year.
+
 Rounding happens where the definitions put it: company totals are rounded
 before the industry mean, gap and rank are derived from them, and shares are
 rounded before any alert compares them.
@@ -31,17 +35,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.functions.durations import (
-    utc_date,
     in_month_range,
     mean_of_hundredths_r2,
     minutes_to_hundredths,
     month_bucket,
     ntz_literal,
+    utc_date,
 )
 from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
 from gridlake.operators.quantiles import median_from_cumulative, with_cumulative_counts
 from gridlake.operators.ranking import rank_desc
-from gridlake.plans.sql_common import MEAN_DURATION_SQL, MONTH_SQL, PROCESSED_AT_SQL, REPORT_MONTHS_SQL, SILVER_CTES, r_sql
+from gridlake.plans.sql_common import (
+    MEAN_DURATION_SQL,
+    MONTH_SQL,
+    PROCESSED_AT_SQL,
+    REPORT_MONTHS_SQL,
+    SILVER_CTES,
+    r_sql,
+)
 
 REPORT_FIRST_MONTH = "2024-04"
 REPORT_LAST_MONTH = "2025-03"
