@@ -71,10 +71,13 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     One shuffle: distinct rows are counted with their copies, and the four
     figures come from a single aggregate over that result.
     """
-    copies = count_copies(raw, "_copies")
-    copies = with_duration(copies)
-    summary = copies.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+    return audit_from_copies(with_duration(count_copies(raw, "_copies")), "_copies")
+
+
+def audit_from_copies(distinct: DataFrame, copies: str) -> DataFrame:
+    """The cleaning audit from distinct rows carrying their copy count and duration."""
+    summary = distinct.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("rows_read"),
         F.count(F.lit(1)).cast("long").alias("_distinct"),
         F.count_if(~F.coalesce(valid_duration(), F.lit(False))).cast("long").alias("invalid_duration_removed"),
         F.count_if(valid_duration()).cast("long").alias("rows_kept"),
@@ -87,6 +90,22 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+GOLD_INPUT_COLUMNS = (
+    "edb", "interruption_identifier", "start_datetime", "saidi_value", "saifi_value",
+    "duration_minutes", "cause_normalised", "is_unplanned",
+)
+
+
+def distinct_for_gold(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row once, narrowed to what the gold tables read, with its copy count.
+
+    Rows with invalid durations are kept (``duration_minutes`` tells them
+    apart), so one result serves both the cleaning audit and the gold tables.
+    """
+    counted = with_cause_and_flag(with_duration(count_copies(raw, "_copies")))
+    return counted.select(*GOLD_INPUT_COLUMNS, "_copies")
+
+
 def invalid_duration_rows(raw: DataFrame) -> DataFrame:
     """Distinct raw rows that cleaning drops, each with the reason.
 

@@ -150,13 +150,20 @@ def company_cause_profile(spark: SparkSession, folder: str, company: str = DEFAU
 
 
 def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Consistency checks across the cleaning audit and the three gold tables."""
-    cube = _cube(spark, folder)
+    """Consistency checks across the cleaning audit and the three gold tables.
+
+    The distinct raw rows, narrowed to the columns the gold tables read, are
+    stored once; the audit and all three tables are derived from that copy,
+    so the full-row de-duplication runs once.
+    """
+    distinct = reports.materialise(silver.distinct_for_gold(read_interruptions(spark, folder)))
+    kept = distinct.where(silver.valid_duration())
+    cube = reports.reliability_cube(kept)
     return reports.gold_validation(
-        cleaning_audit(spark, folder),
+        silver.audit_from_copies(distinct, "_copies"),
         reports.performance_from_cube(cube, None),
         reports.breakdown_from_cube(cube, None),
-        monthly_trend(spark, folder),
+        gold.monthly_trend(kept, None),
     )
 
 

@@ -293,3 +293,20 @@ def test_no_python_udfs_and_pushdown(spark, data_dir):
     day = q.read_bronze_interruptions(spark, f"{data_dir}/sf0.001").where(
         F.col("snapshot_date") == F.lit("2026-06-09").cast("date"))
     assert "EqualTo(snapshot_date" in day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_gold_validation_passes_and_catches_breaks(spark, data_dir, raw_df, silver_df):
+    from gridlake import queries as q
+
+    for name in ("sf0.01", "sf0.001"):
+        checks = {r.check_name: r for r in q.gold_validation(spark, f"{data_dir}/{name}").collect()}
+        assert set(checks) == {"audit_balance", "cause_counts_sum", "cause_share_range", "rank_gaps",
+                               "industry_mean_shared", "months_in_range", "unplanned_cover"}
+        assert all(r.passed and r.failing_rows == 0 for r in checks.values()), name
+    perf = gold.company_performance(silver_df, PROCESSED_AT)
+    breakdown = gold.cause_breakdown(silver_df, PROCESSED_AT)
+    broken = breakdown.withColumn("total_unplanned", F.col("total_unplanned") + 1)
+    checks = {r.check_name: r for r in reports.gold_validation(
+        silver.cleaning_audit(raw_df), perf, broken, gold.monthly_trend(silver_df, PROCESSED_AT)).collect()}
+    assert not checks["cause_counts_sum"].passed and checks["cause_counts_sum"].failing_rows == 5
+    assert checks["rank_gaps"].passed and checks["audit_balance"].passed
