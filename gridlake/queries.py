@@ -37,6 +37,7 @@ Stamp = datetime | str
 
 
 def silver_frame(spark: SparkSession, folder: str, processed_at: Stamp = DEFAULT_PROCESSED_AT) -> DataFrame:
+    """Silver rows of the folder's raw interruptions (built lazily, not stored)."""
     return silver.clean_interruptions(read_interruptions(spark, folder), processed_at)
 
 
@@ -170,18 +171,22 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports on silver ------------------------------------------------------------------
 
 def saidi_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned SAIDI total per company, highest first."""
     return reports.saidi_by_company(silver_frame(spark, folder))
 
 
 def top_unplanned_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's three most frequent unplanned cause categories, by rows."""
     return reports.top_unplanned_causes(silver_frame(spark, folder))
 
 
 def monthly_unplanned_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Unplanned events, SAIDI and mean duration per UTC start month, all months."""
     return reports.monthly_unplanned_all(silver_frame(spark, folder))
 
 
 def duration_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned events lasting more than 10,000 minutes, longest first."""
     return reports.duration_outliers(silver_frame(spark, folder))
 
 
@@ -189,46 +194,57 @@ def company_events(
     spark: SparkSession, folder: str, company: str = DEFAULT_COMPANY,
     from_ts: datetime | str = DEFAULT_FROM, to_ts: datetime | str = DEFAULT_TO,
 ) -> DataFrame:
+    """One company's cleaned events starting in [from_ts, to_ts), UTC."""
     return reports.company_events(silver_frame(spark, folder), company, from_ts, to_ts)
 
 
 def company_monthly_saidi(spark: SparkSession, folder: str) -> DataFrame:
+    """Unplanned events, SAIDI and mean duration per company and month of the reporting year."""
     return reports.company_monthly_saidi(silver_frame(spark, folder))
 
 
 def subnetwork_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """SAIDI, SAIFI, events and mean duration per company and sub-network."""
     return reports.subnetwork_reliability(silver_frame(spark, folder))
 
 
 def planned_unplanned_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, planned and unplanned events and SAIDI, with the unplanned SAIDI share."""
     return reports.planned_unplanned_split(silver_frame(spark, folder))
 
 
 def cause_category_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Industry-wide unplanned events per cause category, with companies and share of events."""
     return reports.cause_category_totals(silver_frame(spark, folder))
 
 
 def outlier_counts_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, events over 10,000 minutes, their share and the longest duration."""
     return reports.outlier_counts_by_company(silver_frame(spark, folder))
 
 
 def monthly_cause_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Unplanned events and SAIDI per month of the reporting year and cause category."""
     return reports.monthly_cause_trend(silver_frame(spark, folder))
 
 
 def silver_cause_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows per cause category, most frequent first."""
     return reports.silver_cause_counts(silver_frame(spark, folder))
 
 
 def silver_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the cleaned table."""
     return reports.silver_summary(silver_frame(spark, folder))
 
 
 def duration_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of cleaned durations."""
     return reports.duration_describe(silver_frame(spark, folder))
 
 
 def identifier_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers carried by two or more cleaned rows."""
     return reports.identifier_reuse(silver_frame(spark, folder))
 
 
@@ -245,46 +261,57 @@ def disclosure_year_change(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw profiling ----------------------------------------------------------------------
 
 def raw_company_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company on uncleaned rows: SAIDI total, exact-text unplanned rate, rows."""
     return raw.raw_company_summary(read_interruptions(spark, folder))
 
 
 def raw_industry_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row industry overview from the raw company summary."""
     return raw.raw_industry_summary(raw.raw_company_summary(read_interruptions(spark, folder)))
 
 
 def raw_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Shapes, companies and disclosure years of both raw datasets, and surplus copies."""
     return raw.raw_overview(read_interruptions(spark, folder), read_disclosures(spark, folder))
 
 
 def raw_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct raw disclosure years, cause spellings and planned/unplanned labels."""
     return raw.raw_distinct_values(read_interruptions(spark, folder))
 
 
 def raw_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per raw planned/unplanned label."""
     return raw.raw_flag_counts(read_interruptions(spark, folder))
 
 
 def raw_top_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent raw cause spellings."""
     return raw.raw_top_causes(read_interruptions(spark, folder))
 
 
 def raw_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values per raw interruption column."""
     return raw.raw_null_profile(read_interruptions(spark, folder))
 
 
 def raw_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Surplus copies of exactly repeated raw rows."""
     return raw.raw_duplicate_count(read_interruptions(spark, folder))
 
 
 def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw row present more than once, with its number of copies."""
     return raw.duplicate_rows(read_interruptions(spark, folder))
 
 
 def raw_head_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Three raw start/end pairs, to see their type and form."""
     return raw.raw_head_sample(read_interruptions(spark, folder))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns, types, row and column counts of the three raw tables."""
     return raw.raw_table_profile({
         INTERRUPTIONS: read_interruptions(spark, folder),
         DISCLOSURES: read_disclosures(spark, folder),
@@ -293,20 +320,24 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def disclosure_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per schedule of the disclosure dataset: rows, companies, years, value kinds."""
     return raw.disclosure_profile(read_disclosures(spark, folder))
 
 
 # --- approximate statistics -----------------------------------------------------------------
 
 def approx_median_duration_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median cleaned duration per company (rank error within 1 %)."""
     return approx.approx_median_duration_by_company(silver_frame(spark, folder))
 
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate industry-wide duration quantiles (rank error within 1 %)."""
     return approx.approx_duration_quantiles(silver_frame(spark, folder))
 
 
 def approx_distinct_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct identifiers per company (within 5 %)."""
     return approx.approx_distinct_identifiers(read_interruptions(spark, folder))
 
 
@@ -321,6 +352,7 @@ def raw_datasets(folder: str) -> dict[str, str]:
 
 
 def _fresh_lake(spark: SparkSession, label: str) -> Lake:
+    """A lake under a new folder of the shared checkpoint root, for one run."""
     return Lake(new_run_folder(spark, label))
 
 
