@@ -322,7 +322,8 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
     (NaN read as null; repeats count as many times as they occur). Each
     day's row counts are also entered, negated, under the next landed day;
     one aggregation then nets them, so no join on all columns is needed. The
-    day-to-next-day map has one row per landed day and is broadcast.
+    day-to-next-day map has one row per landed day; Spark broadcasts it when its
+    measured size is under the broadcast threshold and sort-merges it beyond.
     """
     key_columns = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
     counted = count_copies(bronze.select(*key_columns, SNAPSHOT_COLUMN), "_copies")
@@ -333,7 +334,7 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
     ).where(F.col("_next").isNotNull())
     current = counted.select(*key_columns, F.col(SNAPSHOT_COLUMN).alias("_day"),
                              F.col("_copies").alias("_now"), F.lit(0).cast("long").alias("_before"))
-    carried = counted.join(F.broadcast(next_day), counted[SNAPSHOT_COLUMN] == next_day["_day"]).select(
+    carried = counted.join(next_day, counted[SNAPSHOT_COLUMN] == next_day["_day"]).select(
         *[counted[c] for c in key_columns], F.col("_next").alias("_day"),
         F.lit(0).cast("long").alias("_now"), F.col("_copies").alias("_before"))
     netted = current.unionByName(carried).groupBy(*key_columns, "_day").agg(
@@ -345,7 +346,7 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
     )
     # Days that follow another landed day: every day but the first.
     later_days = next_day.select(F.col("_next").alias("_day"))
-    return per_day.join(F.broadcast(later_days), "_day", "left_semi").select(
+    return per_day.join(later_days, "_day", "left_semi").select(
         F.col("_day").alias(SNAPSHOT_COLUMN), "rows", "rows_added", "rows_removed")
 
 

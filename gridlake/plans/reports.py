@@ -137,6 +137,7 @@ def performance_ranking(performance: DataFrame) -> DataFrame:
 def worst_company_causes(performance: DataFrame, breakdown: DataFrame) -> DataFrame:
     """The worst company's rows of the cause breakdown, by share descending."""
     worst = worst_company(performance)
+    # One row at most (a limit of 1), so broadcasting it is always safe.
     rows = breakdown.join(F.broadcast(worst), "edb", "left_semi")
     return rows.select(
         "edb", "cause_normalised", "event_count", "total_saidi", "cause_share", "cause_rank"
