@@ -33,6 +33,7 @@ from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
 from gridlake.operators.quantiles import quantile_from_cumulative, with_cumulative_counts
 from gridlake.operators.ranking import top_n_per_group
 from gridlake.plans import gold
+from gridlake.plans.silver import CLEANING_AUDIT_SQL
 from gridlake.plans.sql_common import MEAN_DURATION_SQL, MONTH_SQL, REPORT_MONTHS_SQL, SILVER_CTES, r_sql
 from gridlake.session import checkpoint_root
 
@@ -749,3 +750,31 @@ SELECT edb, disc_yr, total_saidi, saidi_rank,
 FROM ({gold.DISCLOSURE_YEAR_PERFORMANCE_SQL})
 WINDOW w AS (PARTITION BY edb ORDER BY disc_yr)
 """
+
+GOLD_VALIDATION_SQL = f"""
+WITH audit AS ({CLEANING_AUDIT_SQL}),
+perf AS ({gold.COMPANY_PERFORMANCE_SQL}),
+cb AS ({gold.CAUSE_BREAKDOWN_SQL}),
+mt AS ({gold.MONTHLY_TREND_SQL}),
+checks AS (
+  SELECT 'audit_balance' AS check_name,
+    count_if(rows_read <> duplicates_removed + invalid_duration_removed + rows_kept) AS failing_rows FROM audit
+  UNION ALL
+  SELECT 'cause_counts_sum', count_if(s <> total_unplanned)
+  FROM (SELECT total_unplanned, sum(event_count) OVER (PARTITION BY edb) AS s FROM cb)
+  UNION ALL
+  SELECT 'cause_share_range', count_if(cause_share IS NOT NULL AND (cause_share < 0 OR cause_share > 1)) FROM cb
+  UNION ALL
+  SELECT 'rank_gaps', count_if(saidi_rank <> 1 + (SELECT count(*) FROM perf q WHERE q.total_saidi > p.total_saidi))
+  FROM perf p
+  UNION ALL
+  SELECT 'industry_mean_shared', CASE WHEN count(DISTINCT industry_avg_saidi) > 1 THEN count(*) ELSE 0 END FROM perf
+  UNION ALL
+  SELECT 'months_in_range', count_if(month < '{gold.REPORT_FIRST_MONTH}' OR month > '{gold.REPORT_LAST_MONTH}'
+    OR month IS NULL) FROM mt
+  UNION ALL
+  SELECT 'unplanned_cover', count_if(coalesce(c.total_unplanned > p.unplanned_events, true))
+  FROM (SELECT DISTINCT edb, total_unplanned FROM cb) c LEFT JOIN perf p USING (edb)
+)
+SELECT check_name, failing_rows, failing_rows = 0 AS passed FROM checks
+"""
