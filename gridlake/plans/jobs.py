@@ -3,7 +3,10 @@
 * ``ingest_bronze``: land each raw dataset as a dated bronze snapshot with
   landing time and source; a dataset that fails is reported and skipped.
 * ``refresh_silver``: clean one bronze snapshot into the silver snapshot of
-  the same day, and store the rows it drops in a quarantine snapshot.
+  the same day, store the rows it drops in a quarantine snapshot and the
+  day's cleaning counts in an audit snapshot.
+* ``validate_refresh``: consistency checks over the stored audit and gold
+  tables of one run, reading only those small tables.
 * ``refresh_gold``: rebuild the three gold tables from one silver snapshot.
 * ``lake_refresh``: the three stages for one run date. Every stage
   overwrites exactly the folders it owns with output that depends only on
@@ -32,7 +35,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gridlake.functions.durations import ntz_literal
 from gridlake.operators.dedupe import count_copies
-from gridlake.plans import gold, silver
+from gridlake.plans import gold, reports, silver
 from gridlake.plans.sql_common import MONTH_SQL, REPORT_MONTHS_SQL, silver_ctes
 from gridlake.sources.lake import (
     SNAPSHOT_COLUMN,
@@ -137,10 +140,17 @@ def refresh_silver(
     day = select_snapshot(bronze, snapshot_date)
     cleaned = silver.clean_interruptions(day, processed_at)
     quarantined = silver.invalid_duration_rows(day)
-    run_together([
+    rows_read, rows_kept, invalid = run_together([
+        lambda: day.count(),
         lambda: write_snapshot(cleaned, lake.silver(dataset), snapshot_date),
         lambda: write_snapshot(quarantined, lake.quarantine(dataset), snapshot_date),
     ])
+    # The audit comes from the counts the writes observed: no extra pass over the rows.
+    audit = spark.createDataFrame(
+        [(rows_read, rows_read - invalid - rows_kept, invalid, rows_kept)],
+        "rows_read bigint, duplicates_removed bigint, invalid_duration_removed bigint, rows_kept bigint",
+    )
+    write_snapshot(audit, lake.audit(dataset), snapshot_date)
     return read_snapshot(spark, lake.silver(dataset), snapshot_date)
 
 
@@ -220,6 +230,21 @@ def lake_refresh(
     return stored_row_counts(spark, lake, run_date)
 
 
+def validate_refresh(
+    spark: SparkSession, lake: Lake, run_date: date, dataset: str = INTERRUPTIONS_DATASET
+) -> DataFrame:
+    """Consistency checks over what a refresh stored: the day's audit and the three gold tables.
+
+    Reads only the small stored tables; nothing is recomputed from the rows.
+    """
+    return reports.gold_validation(
+        read_snapshot(spark, lake.audit(dataset), run_date),
+        read_table(spark, lake.gold("company_performance")),
+        read_table(spark, lake.gold("cause_breakdown")),
+        read_table(spark, lake.gold("monthly_trend")),
+    )
+
+
 def clean_each_day(bronze: DataFrame, processed_at: datetime | str) -> DataFrame:
     """Silver rows for every landed day, each day de-duplicated on its own.
 

@@ -395,6 +395,17 @@ def lake_refresh(
                              processed_at)
 
 
+def refresh_validation(
+    spark: SparkSession, folder: str, run_date: date = DEFAULT_SNAPSHOT_DATE,
+    processed_at: Stamp = DEFAULT_PROCESSED_AT, lake: Lake | None = None,
+) -> DataFrame:
+    """Run the lake refresh for one date, then check the stored audit and gold tables."""
+    use_utc(spark)
+    lake = lake or _fresh_lake(spark, "validate")
+    jobs.lake_refresh(spark, raw_datasets(folder), lake, run_date, processed_at).collect()
+    return jobs.validate_refresh(spark, lake, run_date)
+
+
 def backfill_silver(
     spark: SparkSession, folder: str, processed_at: Stamp = DEFAULT_PROCESSED_AT, lake: Lake | None = None,
 ) -> DataFrame:

@@ -5,6 +5,7 @@
     <root>/bronze/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/silver/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/quarantine/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
+    <root>/audit/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/gold/<table>/part-*.parquet
 
 A snapshot is one full copy of a dataset as landed on one day. Writing a
@@ -43,6 +44,10 @@ class Lake:
         """Rows cleaning drops, kept apart from silver with the reason."""
         return f"{self.root.rstrip('/')}/quarantine/{dataset}"
 
+    def audit(self, dataset: str) -> str:
+        """One row per cleaned day: rows read, repeats removed, invalid durations removed, rows kept."""
+        return f"{self.root.rstrip('/')}/audit/{dataset}"
+
     def gold(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/gold/{table}"
 
