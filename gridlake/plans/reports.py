@@ -778,3 +778,33 @@ checks AS (
 )
 SELECT check_name, failing_rows, failing_rows = 0 AS passed FROM checks
 """
+
+
+def caidi_by_company(silver: DataFrame) -> DataFrame:
+    """Per company: SAIDI, SAIFI and CAIDI, the mean restoration minutes per interruption.
+
+    CAIDI = SAIDI / SAIFI over the unrounded sums, rounded to 2 places; null
+    when SAIFI is 0. SAIDI and SAIFI are rounded as in company performance.
+    """
+    per = silver.where(F.col("edb").isNotNull()).groupBy("edb").agg(
+        sum_or_zero("saidi_value").alias("_saidi"),
+        sum_or_zero("saifi_value").alias("_saifi"),
+    )
+    return per.select(
+        "edb",
+        r2("_saidi").alias("total_saidi"),
+        r2("_saifi").alias("total_saifi"),
+        r2(F.when(F.col("_saifi") != 0, ratio("_saidi", "_saifi"))).alias("caidi"),
+    )
+
+
+CAIDI_BY_COMPANY_SQL = f"""
+WITH {SILVER_CTES},
+per AS (
+  SELECT edb, coalesce(sum(saidi_value), 0) AS s, coalesce(sum(saifi_value), 0) AS f
+  FROM silver WHERE edb IS NOT NULL GROUP BY edb
+)
+SELECT edb, {r_sql("s", 2)} AS total_saidi, {r_sql("f", 2)} AS total_saifi,
+  {r_sql("s / nullif(f, 0)", 2)} AS caidi
+FROM per
+"""

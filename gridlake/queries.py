@@ -248,6 +248,11 @@ def identifier_reuse(spark: SparkSession, folder: str) -> DataFrame:
     return reports.identifier_reuse(silver_frame(spark, folder))
 
 
+def caidi_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company, SAIDI, SAIFI and CAIDI (mean restoration minutes per interruption)."""
+    return reports.caidi_by_company(silver_frame(spark, folder))
+
+
 def late_filed_events(spark: SparkSession, folder: str) -> DataFrame:
     """Per company, cleaned events filed under a disclosure year other than their regulatory year."""
     return reports.late_filed_events(silver_frame(spark, folder))
