@@ -4,9 +4,9 @@ Spark's exact ``percentile`` merges one value->count map per map task for each
 group in a single reducer, so a company holding a third of all rows would
 funnel every partial map into one task. Here the values are first counted per
 (group, value) — a normal partial aggregation, spread over reducers by value
-— and the quantile is read off the cumulative counts of that compact
-histogram. Its size is bounded by the number of distinct 2-place durations,
-not by the number of rows.
+— and the quantile is read off the running counts of that compact histogram,
+computed in two levels (coarse bins, then values inside one bin) so no single
+task orders all of a group's values.
 
 Positions follow linear interpolation between the sorted values at 0-based
 positions ``floor((n-1)q)`` and ``ceil((n-1)q)``; the median of an even count
@@ -30,15 +30,34 @@ def value_histogram(df: DataFrame, keys: Sequence[str], value: str, count: str =
     )
 
 
-def with_cumulative_counts(hist: DataFrame, keys: Sequence[str], value: str, count: str = "n") -> DataFrame:
-    """Add ``_total`` (rows in the group) and ``_before`` (rows with smaller values)."""
+# Width of the coarse bins, in value units: 1000 hundredths of a minute = 10 minutes.
+DEFAULT_BIN_WIDTH = 1000
+
+
+def with_cumulative_counts(
+    hist: DataFrame, keys: Sequence[str], value: str, count: str = "n", bin_width: int = DEFAULT_BIN_WIDTH
+) -> DataFrame:
+    """Add ``_total`` (rows in the group) and ``_before`` (rows of the group with smaller values).
+
+    Two levels, so no task orders a whole group: the values are cut into
+    coarse bins, a window over each group's bins gives every bin its starting
+    offset, and the running count inside a bin starts from that offset. A
+    window sees either one group's bins or one bin's values, whatever the
+    size of the group. Key columns must not be null.
+    """
+    binned = hist.withColumn("_bin", F.floor(F.col(value) / F.lit(bin_width)))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    ordered = group.orderBy(F.col(value)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.col(count)).over(ordered)
-    return hist.withColumns({
-        "_total": F.sum(F.col(count)).over(group),
-        "_before": running - F.col(count),
-    })
+    upto = (Window.unboundedPreceding, Window.currentRow)
+    bins = binned.groupBy(*keys, "_bin").agg(F.sum(F.col(count)).alias("_bn")).select(
+        *keys,
+        "_bin",
+        F.sum("_bn").over(group).alias("_total"),
+        (F.sum("_bn").over(group.orderBy("_bin").rowsBetween(*upto)) - F.col("_bn")).alias("_bin_start"),
+    )
+    inside = Window.partitionBy(*keys, "_bin").orderBy(F.col(value)).rowsBetween(*upto)
+    joined = binned.join(bins, [*keys, "_bin"])
+    before = F.col("_bin_start") + F.sum(F.col(count)).over(inside) - F.col(count)
+    return joined.withColumn("_before", before).drop("_bin", "_bin_start")
 
 
 def _value_at(position: Column, value: str, count: str = "n") -> Column:
