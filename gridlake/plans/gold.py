@@ -18,8 +18,9 @@ rounded before any alert compares them.
 
 Scale notes. Every per-row aggregate is partial-aggregated map-side, so a
 company holding a third of all rows costs no more shuffle than any other.
-The exact median is read from a (company, duration) histogram (see
-``gridlake.operators.quantiles``) rather than from per-group value buffers.
+The exact median is read from a (company, duration) histogram cut into
+bins (see ``gridlake.operators.quantiles``) rather than from per-group value
+buffers, so no task orders all of one company's durations.
 The industry mean and the SAIDI rank need every company at once: they run as
 a window over the per-company table, whose size is the number of companies,
 not the number of events. Duration means are taken from exact integer sums
@@ -43,7 +44,7 @@ from gridlake.functions.durations import (
     utc_date,
 )
 from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
-from gridlake.operators.quantiles import median_from_cumulative, with_cumulative_counts
+from gridlake.operators.quantiles import binned_histogram, median_of_bins
 from gridlake.operators.ranking import rank_desc
 from gridlake.plans.sql_common import (
     MEAN_DURATION_SQL,
@@ -94,15 +95,25 @@ def finish_company_performance(
     peer_keys: Sequence[str] = (),
     processed_at: datetime | str | None = None,
 ) -> DataFrame:
-    """Company table from ``company_histogram``; ``peer_keys`` scope the mean and rank."""
-    cum = with_cumulative_counts(hist, keys, "_k", "n")
-    per = cum.groupBy(*keys).agg(
+    """Company table from ``company_histogram``; ``peer_keys`` scope the mean and rank.
+
+    The histogram is cut into 10-minute bins carrying partial sums, so the
+    per-company totals and the exact median come from one pass over bin rows.
+    """
+    bins = binned_histogram(hist, keys, "_k", "n", sums={
+        "saidi": F.sum("saidi"),
+        "saifi": F.sum("saifi"),
+        "ids": F.sum("ids"),
+        "unplanned": F.sum("unplanned"),
+        "ksum": F.sum("ksum"),
+    })
+    per = bins.groupBy(*keys).agg(
         r2(sum_or_zero("saidi")).alias("total_saidi"),
         r2(sum_or_zero("saifi")).alias("total_saifi"),
         F.sum("ids").cast("long").alias("total_events"),
         F.sum("unplanned").cast("long").alias("unplanned_events"),
-        mean_of_hundredths_r2(F.sum("ksum"), F.sum("n")).alias("avg_duration_minutes"),
-        r2(median_from_cumulative("_k", "n")).alias("median_duration_minutes"),
+        mean_of_hundredths_r2(F.sum("ksum"), F.sum("_bn")).alias("avg_duration_minutes"),
+        r2(median_of_bins(100.0)).alias("median_duration_minutes"),
     )
     peers = Window.partitionBy(*peer_keys) if peer_keys else Window.partitionBy()
     saidi_hundredths = F.rint(F.col("total_saidi") * F.lit(100.0))

@@ -30,12 +30,11 @@ from gridlake.functions.durations import (
 )
 from gridlake.functions.flags import label_vs_average
 from gridlake.functions.rounding import r2, r3, ratio, sum_or_zero
-from gridlake.operators.quantiles import quantile_from_cumulative, with_cumulative_counts
+from gridlake.operators.quantiles import DEFAULT_BIN_WIDTH, binned_histogram, quantile_of_bins, value_histogram
 from gridlake.operators.ranking import top_n_per_group
 from gridlake.plans import gold
 from gridlake.plans.silver import CLEANING_AUDIT_SQL
 from gridlake.plans.sql_common import MEAN_DURATION_SQL, MONTH_SQL, REPORT_MONTHS_SQL, SILVER_CTES, r_sql
-from gridlake.session import checkpoint_root
 
 OUTLIER_MINUTES = 10_000.0
 UNKNOWN_ALERT_SHARE = 0.10
@@ -84,12 +83,6 @@ def breakdown_from_cube(cube: DataFrame, processed_at: datetime | str | None) ->
     return gold.finish_cause_breakdown(agg, processed_at)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the checkpoint folder and read it back, cutting lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # --- worst / best company --------------------------------------------------------------
 
 def _ranking_order():
@@ -365,27 +358,38 @@ def silver_summary(silver: DataFrame) -> DataFrame:
 def duration_describe(silver: DataFrame) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles and max of cleaned durations, 2 places.
 
-    Everything is read from the histogram of distinct durations, whose size
-    is bounded by the number of distinct 2-place values, not by the rows.
+    Read from the histogram of distinct durations cut into 10-minute bins:
+    quartiles from the bins that hold their positions, the std from per-bin
+    moments (taken relative to the bin's lower edge, so they stay small)
+    combined with the parallel-variance formula.
     """
-    hist = silver.where(F.col("duration_minutes").isNotNull()).groupBy(
-        minutes_to_hundredths("duration_minutes").alias("_k")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    everyone = Window.partitionBy()
-    cum = with_cumulative_counts(hist, [], "_k").withColumn(
-        "_mean", F.sum(F.col("_k") * F.col("n")).over(everyone) / F.col("_total") / F.lit(100.0)
+    k = F.col("_k")
+    hist = value_histogram(silver.select(minutes_to_hundredths("duration_minutes").alias("_k")), [], "_k")
+    offset = (k - F.floor(k / F.lit(DEFAULT_BIN_WIDTH)) * F.lit(DEFAULT_BIN_WIDTH)) / F.lit(100.0)
+    bins = binned_histogram(hist, [], "_k", "n", sums={
+        "_kn": F.sum(k * F.col("n")),
+        "_s1": F.sum(F.col("n") * offset),
+        "_s2": F.sum(F.col("n") * offset * offset),
+    })
+    bin_mean = F.col("_bin") * F.lit(DEFAULT_BIN_WIDTH / 100.0) + F.col("_s1") / F.col("_bn")
+    moments = bins.withColumns({
+        "_mean_b": bin_mean,
+        "_m2_b": F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("_bn"),
+    }).withColumn(
+        # One row per bin: the global mean is a window over the bins.
+        "_mean", F.sum(F.col("_bn") * F.col("_mean_b")).over(Window.partitionBy()) / F.col("_total")
     )
-    sq_dev = F.col("n") * F.pow(F.col("_k") / F.lit(100.0) - F.col("_mean"), 2)
-    std = F.sqrt(F.try_divide(F.sum(sq_dev), (F.sum("n") - 1).cast("double")))
-    return cum.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("count"),
-        mean_of_hundredths_r2(F.sum(F.col("_k") * F.col("n")), F.sum("n")).alias("mean"),
-        r2(F.when(F.sum("n") > 1, std)).alias("std"),
-        r2(F.min("_k") / F.lit(100.0)).alias("min"),
-        r2(quantile_from_cumulative(0.25, "_k", scale=100.0)).alias("p25"),
-        r2(quantile_from_cumulative(0.5, "_k", scale=100.0)).alias("p50"),
-        r2(quantile_from_cumulative(0.75, "_k", scale=100.0)).alias("p75"),
-        r2(F.max("_k") / F.lit(100.0)).alias("max"),
+    m2 = F.sum(F.col("_m2_b") + F.col("_bn") * F.pow(F.col("_mean_b") - F.col("_mean"), 2))
+    std = F.sqrt(F.try_divide(m2, (F.sum("_bn") - 1).cast("double")))
+    return moments.agg(
+        F.coalesce(F.sum("_bn"), F.lit(0)).cast("long").alias("count"),
+        mean_of_hundredths_r2(F.sum("_kn"), F.sum("_bn")).alias("mean"),
+        r2(F.when(F.sum("_bn") > 1, std)).alias("std"),
+        r2(F.min(F.col("_vals")[0]["v"]) / F.lit(100.0)).alias("min"),
+        r2(quantile_of_bins(0.25, 100.0)).alias("p25"),
+        r2(quantile_of_bins(0.5, 100.0)).alias("p50"),
+        r2(quantile_of_bins(0.75, 100.0)).alias("p75"),
+        r2(F.max(F.element_at(F.col("_vals"), -1)["v"]) / F.lit(100.0)).alias("max"),
     )
 
 

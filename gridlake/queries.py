@@ -14,6 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridlake.operators.lineage import materialise
 from gridlake.plans import approx, gold, jobs, raw, reports, silver
 from gridlake.session import new_run_folder, use_utc
 from gridlake.sources.lake import Lake
@@ -43,7 +44,7 @@ def silver_frame(spark: SparkSession, folder: str, processed_at: Stamp = DEFAULT
 
 def _cube(spark: SparkSession, folder: str) -> DataFrame:
     """The company x cause x flag x duration aggregate, stored once for multi-table reports."""
-    return reports.materialise(reports.reliability_cube(silver_frame(spark, folder)))
+    return materialise(reports.reliability_cube(silver_frame(spark, folder)))
 
 
 # --- cleaning ---------------------------------------------------------------------------
@@ -157,7 +158,7 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
     stored once; the audit and all three tables are derived from that copy,
     so the full-row de-duplication runs once.
     """
-    distinct = reports.materialise(silver.distinct_for_gold(read_interruptions(spark, folder)))
+    distinct = materialise(silver.distinct_for_gold(read_interruptions(spark, folder)))
     kept = distinct.where(silver.valid_duration())
     cube = reports.reliability_cube(kept)
     return reports.gold_validation(

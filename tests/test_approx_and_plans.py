@@ -91,6 +91,8 @@ def test_aggregates_combine_before_the_shuffle(spark, data_dir):
     # its exchange, and the exact median does not buffer values per company.
     assert "partial_count" in plan and "partial_sum" in plan
     assert "percentile" not in plan.lower()
+    # The full-row de-duplication appears once: one scan of the raw table.
+    assert plan.count("Scan parquet") == 1
 
 
 def test_month_filter_and_columns_reach_the_scan(spark, data_dir):

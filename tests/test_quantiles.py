@@ -11,12 +11,7 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from gridlake.operators.quantiles import (
-    median_from_cumulative,
-    quantile_from_cumulative,
-    value_histogram,
-    with_cumulative_counts,
-)
+from gridlake.operators.quantiles import binned_histogram, median_of_bins, quantile_of_bins, value_histogram
 
 
 def _numpy_style_quantile(values, q):
@@ -27,7 +22,7 @@ def _numpy_style_quantile(values, q):
     return a + (b - a) * t if t < 0.5 else b - (b - a) * (1 - t)
 
 
-def test_two_level_running_counts_match_brute_force(spark):
+def test_binned_quantiles_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
     for g in range(6):
@@ -35,32 +30,33 @@ def test_two_level_running_counts_match_brute_force(spark):
         rows += [(f"g{g}", rng.choice([rng.randint(0, 40), rng.randint(0, 5000)])) for _ in range(size)]
     df = spark.createDataFrame(rows, "g string, v long")
     hist = value_histogram(df, ["g"], "v")
+    by_group = {}
+    for g, v in rows:
+        by_group.setdefault(g, []).append(v)
     for width in (3, 1000):
-        cum = with_cumulative_counts(hist, ["g"], "v", bin_width=width)
-        got = {(r.g, r.v): (r._total, r._before) for r in cum.collect()}
-        by_group = {}
-        for g, v in rows:
-            by_group.setdefault(g, []).append(v)
-        for (g, v), (total, before) in got.items():
-            assert total == len(by_group[g])
-            assert before == sum(1 for x in by_group[g] if x < v)
-        med = {r.g: r.m for r in cum.groupBy("g").agg(median_from_cumulative("v", scale=1.0).alias("m")).collect()}
-        for g, values in by_group.items():
-            assert med[g] == statistics.median(values), (g, width)
-        quart = cum.groupBy("g").agg(*[quantile_from_cumulative(q, "v").alias(f"q{i}") for i, q in
-                                        enumerate((0.25, 0.5, 0.75))]).collect()
-        for r in quart:
+        bins = binned_histogram(hist, ["g"], "v", sums={"_rows": F.sum("n")}, bin_width=width)
+        out = bins.groupBy("g").agg(
+            F.max("_total").alias("total"),
+            F.sum("_rows").alias("rows"),
+            median_of_bins(scale=1.0).alias("m"),
+            *[quantile_of_bins(q).alias(f"q{i}") for i, q in enumerate((0.25, 0.5, 0.75))],
+        ).collect()
+        assert {r.g for r in out} == set(by_group)
+        for r in out:
+            values = by_group[r.g]
+            assert r.total == len(values) == r.rows
+            assert r.m == statistics.median(values), (r.g, width)
             for i, q in enumerate((0.25, 0.5, 0.75)):
-                assert r[f"q{i}"] == _numpy_style_quantile(by_group[r.g], q), (r.g, q, width)
+                assert r[f"q{i}"] == _numpy_style_quantile(values, q), (r.g, q, width)
 
 
 def test_global_quantiles_without_keys(spark):
     rng = random.Random(11)
     values = [rng.randint(0, 30000) for _ in range(2001)] + [5] * 300
     df = spark.createDataFrame([(v,) for v in values], "v long")
-    cum = with_cumulative_counts(value_histogram(df, [], "v"), [], "v", bin_width=7)
-    r = cum.agg(median_from_cumulative("v", scale=1.0).alias("m"),
-                quantile_from_cumulative(0.25, "v").alias("p25"), F.max("_total").alias("n")).first()
+    bins = binned_histogram(value_histogram(df, [], "v"), [], "v", bin_width=7)
+    r = bins.agg(median_of_bins(scale=1.0).alias("m"), quantile_of_bins(0.25).alias("p25"),
+                 F.max("_total").alias("n")).first()
     assert r.n == len(values)
     assert r.m == statistics.median(values)
     assert r.p25 == _numpy_style_quantile(values, 0.25)
