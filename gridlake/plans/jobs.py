@@ -135,6 +135,9 @@ def refresh_silver(
 ) -> DataFrame:
     """Clean one bronze day (``bronze`` carries ``snapshot_date``) into that day's silver snapshot.
 
+    Validity depends only on a row's own values, so Catalyst applies it
+    before each full-row de-duplication: the silver and quarantine writes
+    split the day's rows between them instead of both shuffling all of them.
     Returns the stored silver snapshot as read back.
     """
     day = select_snapshot(bronze, snapshot_date)
