@@ -101,3 +101,14 @@ def test_month_filter_and_columns_reach_the_scan(spark, data_dir):
         "GreaterThanOrEqual(start_datetime" in plan
     raw_plan = _plan(q.raw_flag_counts(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<planned_or_unplanned:string>" in raw_plan
+
+
+def test_validity_is_tested_before_the_deduplication_shuffle(spark, data_dir):
+    raw = read_interruptions(spark, os.path.join(data_dir, "sf0.001"))
+    # Silver keeps valid rows and the quarantine keeps invalid ones; each
+    # tests validity below its exchange, so only its own share of the rows
+    # is shuffled.
+    for df in (silver.clean_interruptions(raw, "2026-06-09 00:00:00"), silver.invalid_duration_rows(raw)):
+        lines = _plan(df).splitlines()
+        exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
+        assert any("Filter" in line and "unix_micros" in line for line in lines[exchange:])
