@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from gridlake.functions.durations import ntz_literal
-from gridlake.operators.dedupe import count_copies
+from gridlake.operators.dedupe import count_copies, nan_to_null
 from gridlake.plans import gold, reports, silver
 from gridlake.plans.sql_common import MONTH_SQL, REPORT_MONTHS_SQL, silver_ctes
 from gridlake.sources.lake import (
@@ -347,35 +347,42 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
     """Per landed day after the first: rows added and removed since the previous landed day.
 
     Rows are compared in every column except the landing stamp and day
-    (NaN read as null; repeats count as many times as they occur). Each
-    day's row counts are also entered, negated, under the next landed day;
-    one aggregation then nets them, so no join on all columns is needed. The
-    day-to-next-day map has one row per landed day; Spark broadcasts it when its
-    measured size is under the broadcast threshold and sort-merges it beyond.
+    (NaN read as null; repeats count as many times as they occur). Every row
+    is counted under its own day and, as a "before" count, under the next
+    landed day; one aggregation keyed by the row and that target day nets
+    the two, with copies combined map-side. The whole table therefore crosses
+    the network once, and no join on all columns is needed.
+
+    The targets come from a map with at most two rows per landed day, so its
+    size is bounded by the number of landing days (one per calendar day, a
+    few kilobytes per year of landings) however many rows each day holds; it
+    is broadcast to the scan.
     """
     key_columns = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
-    counted = count_copies(bronze.select(*key_columns, SNAPSHOT_COLUMN), "_copies")
     days = bronze.select(SNAPSHOT_COLUMN).distinct()
-    next_day = days.select(
+    in_order = Window.orderBy(SNAPSHOT_COLUMN)
+    neighbours = days.select(
         F.col(SNAPSHOT_COLUMN).alias("_day"),
-        F.lead(SNAPSHOT_COLUMN).over(Window.orderBy(SNAPSHOT_COLUMN)).alias("_next"),
-    ).where(F.col("_next").isNotNull())
-    current = counted.select(*key_columns, F.col(SNAPSHOT_COLUMN).alias("_day"),
-                             F.col("_copies").alias("_now"), F.lit(0).cast("long").alias("_before"))
-    carried = counted.join(next_day, counted[SNAPSHOT_COLUMN] == next_day["_day"]).select(
-        *[counted[c] for c in key_columns], F.col("_next").alias("_day"),
-        F.lit(0).cast("long").alias("_now"), F.col("_copies").alias("_before"))
-    netted = current.unionByName(carried).groupBy(*key_columns, "_day").agg(
+        F.lag(SNAPSHOT_COLUMN).over(in_order).alias("_previous"),
+        F.lead(SNAPSHOT_COLUMN).over(in_order).alias("_next"),
+    )
+    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
+    # A row counts now on its own day (days after the first only) and before on the next day.
+    targets = neighbours.where(F.col("_previous").isNotNull()).select(
+        "_day", F.col("_day").alias("_target"), one.alias("_now"), zero.alias("_before")
+    ).unionByName(neighbours.where(F.col("_next").isNotNull()).select(
+        "_day", F.col("_next").alias("_target"), zero.alias("_now"), one.alias("_before")
+    ))
+    rows = nan_to_null(bronze.select(*key_columns, SNAPSHOT_COLUMN))
+    entries = rows.join(F.broadcast(targets), rows[SNAPSHOT_COLUMN] == targets["_day"])
+    netted = entries.groupBy(*[rows[c] for c in key_columns], F.col("_target")).agg(
         F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
-    per_day = netted.groupBy("_day").agg(
+    per_day = netted.groupBy("_target").agg(
         F.sum(F.greatest(F.col("_now") - F.col("_before"), F.lit(0))).cast("long").alias("rows_added"),
         F.sum(F.greatest(F.col("_before") - F.col("_now"), F.lit(0))).cast("long").alias("rows_removed"),
         F.sum("_now").cast("long").alias("rows"),
     )
-    # Days that follow another landed day: every day but the first.
-    later_days = next_day.select(F.col("_next").alias("_day"))
-    return per_day.join(later_days, "_day", "left_semi").select(
-        F.col("_day").alias(SNAPSHOT_COLUMN), "rows", "rows_added", "rows_removed")
+    return per_day.select(F.col("_target").alias(SNAPSHOT_COLUMN), "rows", "rows_added", "rows_removed")
 
 
 SNAPSHOT_CHANGES_SQL = """

@@ -112,3 +112,10 @@ def test_validity_is_tested_before_the_deduplication_shuffle(spark, data_dir):
         lines = _plan(df).splitlines()
         exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
         assert any("Filter" in line and "unix_micros" in line for line in lines[exchange:])
+
+
+def test_snapshot_changes_shuffles_the_rows_once(spark, data_dir):
+    plan = _plan(q.snapshot_changes(spark, os.path.join(data_dir, "sf0.001")))
+    # Only one exchange is keyed by the row's columns; the rest carry days.
+    assert plan.count("Exchange hashpartitioning(edb") == 1
+    assert "SortMergeJoin" not in plan
