@@ -129,3 +129,33 @@ def test_snapshot_inventory_counts_each_day(spark, sample):
     per_day = {r.snapshot_date: r["count"] for r in bronze.groupBy("snapshot_date").count().collect()}
     assert {d: r.rows for d, r in inv.items()} == per_day
     assert all(r.distinct_rows <= r.rows for r in inv.values())
+
+
+def test_snapshot_changes_match_brute_force_counts(spark):
+    from collections import Counter
+
+    nan = float("nan")
+    # Made-up rows (company, id, value) for three landed days with a gap in the calendar.
+    days = {
+        date(2026, 6, 1): [("A", 1, 1.0)] * 3 + [("B", 2, None), ("C", 3, 2.0)],
+        date(2026, 6, 4): [("A", 1, 1.0), ("B", 2, nan), ("D", 4, 5.0), ("D", 4, 5.0)],
+        date(2026, 6, 5): [("A", 1, 1.0), ("C", 3, 2.0), ("D", 4, 5.0), ("E", None, None)],
+    }
+    rows = [(edb, ident, value, datetime(d.year, d.month, d.day, h % 24), d)
+            for d, entries in days.items() for h, (edb, ident, value) in enumerate(entries)]
+    bronze = spark.createDataFrame(
+        rows, "edb string, interruption_identifier long, saidi_value double, ingested_at timestamp_ntz, "
+              "snapshot_date date")
+    got = {r.snapshot_date: (r.rows, r.rows_added, r.rows_removed) for r in jobs.snapshot_changes(bronze).collect()}
+
+    def counted(entries):
+        return Counter((e, i, None if v is None or v != v else v) for e, i, v in entries)
+
+    ordered = sorted(days)
+    expected = {}
+    for before, now in zip(ordered, ordered[1:]):
+        b, n = counted(days[before]), counted(days[now])
+        expected[now] = (sum(n.values()), sum((n - b).values()), sum((b - n).values()))
+    assert got == expected
+    # NaN and null are one value: B on the second day is not a change of B on the first.
+    assert expected[date(2026, 6, 4)] == (4, 2, 3)
