@@ -33,10 +33,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from gridlake.functions.durations import ntz_literal
+from gridlake.functions.durations import duration_minutes, ntz_literal
 from gridlake.operators.dedupe import count_copies, nan_to_null
 from gridlake.plans import gold, reports, silver
-from gridlake.plans.sql_common import MONTH_SQL, REPORT_MONTHS_SQL, silver_ctes
+from gridlake.plans.sql_common import DURATION_SQL, MONTH_SQL, REPORT_MONTHS_SQL, silver_ctes
 from gridlake.sources.lake import (
     SNAPSHOT_COLUMN,
     Lake,
@@ -343,39 +343,54 @@ UNION ALL SELECT 'gold', table_name, row_count FROM gold
 """
 
 
-def snapshot_changes(bronze: DataFrame) -> DataFrame:
-    """Per landed day after the first: rows added and removed since the previous landed day.
+def landing_targets(bronze: DataFrame) -> DataFrame:
+    """Where each landed day's rows are counted when days are compared.
 
-    Rows are compared in every column except the landing stamp and day
-    (NaN read as null; repeats count as many times as they occur). Every row
-    is counted under its own day and, as a "before" count, under the next
-    landed day; one aggregation keyed by the row and that target day nets
-    the two, with copies combined map-side. The whole table therefore crosses
-    the network once, and no join on all columns is needed.
-
-    The targets come from a map with at most two rows per landed day, so its
-    size is bounded by the number of landing days (one per calendar day, a
-    few kilobytes per year of landings) however many rows each day holds; it
-    is broadcast to the scan.
+    One row (``_day``, ``_target``, ``_previous``, ``_now``, ``_before``) says
+    that rows landed on ``_day`` count as present now on ``_target`` (their own
+    day, for every day after the first) or as present before on ``_target``
+    (the next landed day); ``_previous`` is the landed day before ``_target``.
+    The map has at most two rows per landed day, so its size is bounded by the
+    number of landing days (one per calendar day, a few kilobytes per year of
+    landings) however many rows each day holds, and it is safe to broadcast.
     """
-    key_columns = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
     days = bronze.select(SNAPSHOT_COLUMN).distinct()
     in_order = Window.orderBy(SNAPSHOT_COLUMN)
     neighbours = days.select(
         F.col(SNAPSHOT_COLUMN).alias("_day"),
-        F.lag(SNAPSHOT_COLUMN).over(in_order).alias("_previous"),
+        F.lag(SNAPSHOT_COLUMN).over(in_order).alias("_prev"),
         F.lead(SNAPSHOT_COLUMN).over(in_order).alias("_next"),
     )
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    # A row counts now on its own day (days after the first only) and before on the next day.
-    targets = neighbours.where(F.col("_previous").isNotNull()).select(
-        "_day", F.col("_day").alias("_target"), one.alias("_now"), zero.alias("_before")
-    ).unionByName(neighbours.where(F.col("_next").isNotNull()).select(
-        "_day", F.col("_next").alias("_target"), zero.alias("_now"), one.alias("_before")
-    ))
+    now = neighbours.where(F.col("_prev").isNotNull()).select(
+        "_day", F.col("_day").alias("_target"), F.col("_prev").alias("_previous"),
+        one.alias("_now"), zero.alias("_before"))
+    before = neighbours.where(F.col("_next").isNotNull()).select(
+        "_day", F.col("_next").alias("_target"), F.col("_day").alias("_previous"),
+        zero.alias("_now"), one.alias("_before"))
+    return now.unionByName(before)
+
+
+def _counted_on_targets(rows: DataFrame, bronze: DataFrame) -> DataFrame:
+    """``rows`` (carrying ``snapshot_date``) repeated for each day they are counted on."""
+    targets = F.broadcast(landing_targets(bronze))
+    return rows.join(targets, rows[SNAPSHOT_COLUMN] == targets["_day"]).drop(SNAPSHOT_COLUMN, "_day")
+
+
+def snapshot_changes(bronze: DataFrame) -> DataFrame:
+    """Per landed day after the first: rows added and removed since the previous landed day.
+
+    Rows are compared in every column except the landing stamp and day
+    (NaN read as null; repeats count as many times as they occur). Every row
+    is counted under its own day and, as a "before" count, under the next
+    landed day (see ``landing_targets``); one aggregation keyed by the row
+    and that target day nets the two, with copies combined map-side. The
+    whole table therefore crosses the network once, and no join on all
+    columns is needed.
+    """
+    key_columns = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
     rows = nan_to_null(bronze.select(*key_columns, SNAPSHOT_COLUMN))
-    entries = rows.join(F.broadcast(targets), rows[SNAPSHOT_COLUMN] == targets["_day"])
-    netted = entries.groupBy(*[rows[c] for c in key_columns], F.col("_target")).agg(
+    netted = _counted_on_targets(rows, bronze).groupBy(*key_columns, "_target").agg(
         F.sum("_now").alias("_now"), F.sum("_before").alias("_before"))
     per_day = netted.groupBy("_target").agg(
         F.sum(F.greatest(F.col("_now") - F.col("_before"), F.lit(0))).cast("long").alias("rows_added"),
@@ -385,6 +400,47 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
     return per_day.select(F.col("_target").alias(SNAPSHOT_COLUMN), "rows", "rows_added", "rows_removed")
 
 
+def corrected_events(bronze: DataFrame) -> DataFrame:
+    """Per landed day after the first: events whose end time changed since the previous landed day.
+
+    An event is a distinct landed row without its end time, landing stamp
+    and day (NaN read as null). It is reported on a day when at least one of
+    its end times on the previous landed day is gone and at least one new end
+    time has appeared: a correction, rather than a new or withdrawn event.
+    ``previous_end_datetime`` and ``end_datetime`` are the earliest removed
+    and earliest added end times (the only ones when the event has one end
+    time per day, as usual); ``ends_removed`` and ``ends_added`` count them.
+    Durations are elapsed minutes from the event's start, 2 places.
+
+    Every step is an aggregation that combines map-side: (event, end time,
+    day) presence, then one row per (event, day). No rows are paired, so an
+    event repeated many times costs no more than one with a single row.
+    """
+    key_columns = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at", "end_datetime")]
+    rows = nan_to_null(bronze.select(*key_columns, "end_datetime", SNAPSHOT_COLUMN))
+    present = _counted_on_targets(rows, bronze).groupBy(*key_columns, "end_datetime", "_target", "_previous").agg(
+        F.max("_now").alias("_now"), F.max("_before").alias("_before"))
+    removed = (F.col("_before") == 1) & (F.col("_now") == 0)
+    added = (F.col("_now") == 1) & (F.col("_before") == 0)
+    per_event = present.groupBy(*key_columns, "_target", "_previous").agg(
+        F.count_if(removed).cast("long").alias("ends_removed"),
+        F.count_if(added).cast("long").alias("ends_added"),
+        F.min(F.when(removed, F.col("end_datetime"))).alias("_previous_end"),
+        F.min(F.when(added, F.col("end_datetime"))).alias("_end"),
+    ).where((F.col("ends_removed") > 0) & (F.col("ends_added") > 0))
+    return per_event.select(
+        F.col("_target").alias(SNAPSHOT_COLUMN),
+        F.col("_previous").alias("previous_snapshot_date"),
+        *key_columns,
+        F.col("_previous_end").alias("previous_end_datetime"),
+        F.col("_end").alias("end_datetime"),
+        duration_minutes("start_datetime", "_previous_end").alias("previous_duration_minutes"),
+        duration_minutes("start_datetime", "_end").alias("duration_minutes"),
+        "ends_removed",
+        "ends_added",
+    )
+
+
 SNAPSHOT_CHANGES_SQL = """
 WITH nan_free AS (
   SELECT * EXCLUDE (ingested_at) REPLACE (
@@ -406,3 +462,39 @@ SELECT day AS snapshot_date, sum(now) AS rows, sum(greatest(now - before, 0)) AS
   sum(greatest(before - now, 0)) AS rows_removed
 FROM netted WHERE day > (SELECT min(snapshot_date) FROM bronze_interruptions) GROUP BY day
 """
+
+
+CORRECTED_EVENTS_SQL = f"""
+WITH nan_free AS (
+  SELECT * EXCLUDE (ingested_at) REPLACE (
+    CASE WHEN isnan(saidi_value) THEN NULL ELSE saidi_value END AS saidi_value,
+    CASE WHEN isnan(saifi_value) THEN NULL ELSE saifi_value END AS saifi_value)
+  FROM bronze_interruptions
+),
+days AS (SELECT d, lag(d) OVER (ORDER BY d) AS prev, lead(d) OVER (ORDER BY d) AS nxt
+         FROM (SELECT DISTINCT snapshot_date AS d FROM bronze_interruptions)),
+present AS (SELECT DISTINCT * FROM nan_free),
+entries AS (
+  SELECT p.* EXCLUDE (snapshot_date), days.d AS day, days.prev AS previous_day, 1 AS now, 0 AS before
+  FROM present p JOIN days ON p.snapshot_date = days.d WHERE days.prev IS NOT NULL
+  UNION ALL
+  SELECT p.* EXCLUDE (snapshot_date), days.nxt, days.d, 0, 1
+  FROM present p JOIN days ON p.snapshot_date = days.d WHERE days.nxt IS NOT NULL
+),
+flags AS (SELECT * EXCLUDE (now, before), max(now) AS now, max(before) AS before FROM entries GROUP BY ALL),
+per_event AS (
+  SELECT * EXCLUDE (end_datetime, now, before),
+    count_if(before = 1 AND now = 0) AS ends_removed,
+    count_if(now = 1 AND before = 0) AS ends_added,
+    min(end_datetime) FILTER (WHERE before = 1 AND now = 0) AS previous_end_datetime,
+    min(end_datetime) FILTER (WHERE now = 1 AND before = 0) AS end_datetime
+  FROM flags GROUP BY ALL
+)
+SELECT day AS snapshot_date, previous_day AS previous_snapshot_date,
+  * EXCLUDE (day, previous_day, ends_removed, ends_added, previous_end_datetime, end_datetime),
+  previous_end_datetime, end_datetime,
+  {DURATION_SQL.replace("end_datetime", "previous_end_datetime")} AS previous_duration_minutes,
+  {DURATION_SQL} AS duration_minutes,
+  ends_removed, ends_added
+FROM per_event WHERE ends_removed > 0 AND ends_added > 0
+"""

@@ -425,6 +425,11 @@ def snapshot_changes(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.snapshot_changes(read_bronze_interruptions(spark, folder))
 
 
+def corrected_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed day after the first, events whose end time changed since the previous landed day."""
+    return jobs.corrected_events(read_bronze_interruptions(spark, folder))
+
+
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed day: rows, distinct rows, companies and landing time."""
     return jobs.snapshot_inventory(read_bronze_interruptions(spark, folder))

@@ -159,3 +159,56 @@ def test_snapshot_changes_match_brute_force_counts(spark):
     assert got == expected
     # NaN and null are one value: B on the second day is not a change of B on the first.
     assert expected[date(2026, 6, 4)] == (4, 2, 3)
+
+
+def test_corrected_events_match_brute_force(spark):
+    nan = float("nan")
+    t = datetime(2025, 1, 10, 8, 0)
+
+    def at(minutes):
+        return None if minutes is None else datetime(2025, 1, 10, 8, minutes)
+
+    # Made-up events (company, id, saidi, end minute) on three landed days with a gap in the calendar:
+    # A is corrected, B keeps its end through repeats, C gains an end, D gains a second end
+    # (not a correction), E skips the middle day, F is corrected with NaN read as null.
+    days = {
+        date(2026, 6, 1): [("A", "a", 1.0, 30), ("B", "b", 2.0, 10), ("B", "b", 2.0, 10), ("B", "b", 2.0, 10),
+                           ("C", "c", None, None), ("D", "d", 1.0, 5), ("E", "e", 1.0, 7), ("F", "f", nan, 20)],
+        date(2026, 6, 3): [("A", "a", 1.0, 45), ("B", "b", 2.0, 10), ("C", "c", None, 15), ("D", "d", 1.0, 5),
+                           ("D", "d", 1.0, 6), ("F", "f", None, 25)],
+        date(2026, 6, 4): [("A", "a", 1.0, 40), ("B", "b", 2.0, 10), ("C", "c", None, 15), ("D", "d", 1.0, 5),
+                           ("D", "d", 1.0, 6), ("E", "e", 1.0, 9), ("F", "f", None, 25)],
+    }
+    rows = [(edb, ident, t, at(end), saidi, datetime(d.year, d.month, d.day, 1), d)
+            for d, entries in days.items() for edb, ident, saidi, end in entries]
+    bronze = spark.createDataFrame(
+        rows, "edb string, interruption_identifier string, start_datetime timestamp, end_datetime timestamp, "
+              "saidi_value double, ingested_at timestamp_ntz, snapshot_date date")
+    got = sorted(tuple(r) for r in jobs.corrected_events(bronze).collect())
+
+    def events(entries):
+        out = {}
+        for edb, ident, saidi, end in entries:
+            key = (edb, ident, t, None if saidi is None or saidi != saidi else saidi)
+            out.setdefault(key, set()).add(at(end))
+        return out
+
+    def minutes(end):
+        return None if end is None else (end - t).total_seconds() / 60
+
+    def earliest(ends):
+        known = [e for e in ends if e is not None]
+        return min(known) if known else None
+
+    expected = []
+    ordered = sorted(days)
+    for before_day, day in zip(ordered, ordered[1:]):
+        before, now = events(days[before_day]), events(days[day])
+        for key in now.keys() & before.keys():
+            removed, added = before[key] - now[key], now[key] - before[key]
+            if removed and added:
+                old, new = earliest(removed), earliest(added)
+                expected.append((day, before_day, *key, old, new, minutes(old), minutes(new), len(removed), len(added)))
+    assert got == sorted(expected)
+    assert {(r[0], r[2]) for r in got} == {(date(2026, 6, 3), "A"), (date(2026, 6, 3), "C"), (date(2026, 6, 3), "F"),
+                                          (date(2026, 6, 4), "A")}
