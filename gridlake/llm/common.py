@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -72,13 +73,13 @@ def buckets_for(rows: int) -> int:
     return max(1, rows // BUCKET_ROWS)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 4 << 20) -> Iterator[pa.Table]:
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int = 8 << 20) -> Iterator[pa.Table]:
     """The batches cut into runs of rows with about ``most_bytes`` of text, to bound working memory."""
     for batch in batches:
         table = pa.Table.from_batches([batch])
         if not table.num_rows:
             continue
-        sizes = pa.compute.binary_length(table[column]).fill_null(0).to_numpy()
+        sizes = pc.binary_length(table[column]).fill_null(0).to_numpy()
         ends = np.cumsum(sizes)
         first = 0
         while first < len(sizes):

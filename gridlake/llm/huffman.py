@@ -21,12 +21,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import share_package
-from gridlake.llm.tokens import token_table
+from gridlake.llm.tokens import ids_of, token_table
 
 LONGEST_CODE = 18
 BLOCK_TOKENS = 1 << 18
@@ -122,13 +123,24 @@ def decode_block(payload: bytes, checkpoints: bytes, count: int, table: tuple[np
     return out.reshape(-1)[:count]
 
 
+def _id_runs(cells: pa.Array, counts: pa.Array):
+    """All ids of a column of a token table, a few million at a time."""
+    offsets = np.frombuffer(cells.buffers()[1], np.int32)[cells.offset:cells.offset + len(cells) + 1]
+    total = int(pc.sum(counts).as_py() or 0)
+    if total:
+        data = memoryview(cells.buffers()[2])[offsets[0]:offsets[-1]]
+        ids = np.frombuffer(data, f"<u{len(data) // total}")
+        for first in range(0, total, 1 << 22):
+            yield ids[first:first + (1 << 22)]
+
+
 def count_ids(tokens: DataFrame) -> DataFrame:
     """How often each id occurs in ``ids``: one row per id, counted in each task before the shuffle."""
     def count(batches):
         totals = np.zeros(1, np.int64)
         for batch in batches:
-            for cell in batch.column(0):
-                found = np.bincount(np.frombuffer(cell.as_buffer(), "<u4"))
+            for ids in _id_runs(batch.column(0), batch.column(1)):
+                found = np.bincount(ids)
                 if len(found) > len(totals):
                     found[:len(totals)] += totals
                     totals = found
@@ -137,12 +149,12 @@ def count_ids(tokens: DataFrame) -> DataFrame:
         ids = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(totals[ids])], ["id", "count"])
 
-    found = tokens.select("ids").mapInArrow(count, "id long, count long")
+    found = tokens.select("ids", "n_tokens").mapInArrow(count, "id long, count long")
     return found.groupBy("id").agg(F.sum("count").alias("count"))
 
 
 def write_token_files(tokens: DataFrame, path: str, order: str = "doc_id") -> None:
-    """Write a token table (``order``, ``ids``) to ``path`` in ascending ``order`` (nulls first).
+    """Write a token table (``order``, ``ids``, ``n_tokens``) to ``path`` in ascending ``order`` (nulls first).
 
     The codebook comes from the counts of all ids; it has a row per id of the vocabulary at most,
     which bounds what the driver holds and sends to the tasks.
@@ -169,8 +181,8 @@ def write_token_files(tokens: DataFrame, path: str, order: str = "doc_id") -> No
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], columns)
 
         for batch in batches:
-            for name, cell in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids, begins = np.frombuffer(cell.as_buffer(), "<u4"), start + total
+            for name, cell, n in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                ids, begins = ids_of(cell, n), start + total
                 while len(ids):
                     opened = opened if held else begins
                     some = ids[:BLOCK_TOKENS - total]
@@ -187,7 +199,7 @@ def write_token_files(tokens: DataFrame, path: str, order: str = "doc_id") -> No
             yield close()
 
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (tokens.select(order, "ids").repartitionByRange(n, order).sortWithinPartitions(order)
+    (tokens.select(order, "ids", "n_tokens").repartitionByRange(n, order).sortWithinPartitions(order)
      .mapInArrow(encode, BLOCK_SCHEMA).write.option("compression", "none").parquet(f"{path}/blocks"))
 
 

@@ -15,11 +15,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import BUCKET_ROWS, buckets_for, running_totals, share_package, store
-from gridlake.llm.tokens import token_table
+from gridlake.llm.tokens import ids_of, token_table
 
 WINDOW = 2048
 
@@ -74,11 +75,11 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW) ->
         for batch in batches:
             cells = batch.column("pieces")
             flat = cells.flatten()
-            count = pa.compute.list_value_length(cells).to_numpy()
+            count = pc.list_value_length(cells).to_numpy()
             owner = np.repeat(np.arange(len(count)), count)
-            ids = [np.frombuffer(c.as_buffer(), "<u4") for c in batch.column("ids")]
+            ids = [ids_of(c, n) for c, n in zip(batch.column("ids"), batch.column("n_tokens").to_pylist())]
             starts, lengths = flat.field("start").to_pylist(), flat.field("length").to_pylist()
-            sums = [zlib.crc32(ids[o][s:s + n]) for o, s, n in zip(owner.tolist(), starts, lengths)]
+            sums = [zlib.crc32(ids[o][s:s + n].astype("<u4")) for o, s, n in zip(owner.tolist(), starts, lengths)]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id").take(pa.array(owner)), flat.field("start"), flat.field("length"),
                 pa.array(sums, pa.int64()), batch.column("n_tokens").take(pa.array(owner)),

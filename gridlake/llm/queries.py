@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.llm import huffman, mixing, packing, quality, url_rules
+from gridlake.llm import huffman, jaccard_join, mixing, packing, quality, url_rules
 from gridlake.llm.common import store
 from gridlake.session import new_run_folder
 from gridlake.sources.tables import read_table
@@ -48,3 +48,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(measured).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "class_divergence", "common_divergence")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of distinct word 5-grams and its group of near duplicates."""
+    docs = read_table(spark, folder, "documents")
+    return jaccard_join.near_duplicates(docs).withColumnRenamed("n_grams", "n_shingles")

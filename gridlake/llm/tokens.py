@@ -21,6 +21,9 @@ from gridlake.llm.common import binary_column, ragged, share_package, store, tex
 
 END_ID = 1
 MOST_KEPT = 600_000
+# Byte tables: ASCII white space to blanks, and also A-Z to lower case.
+SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+LOWERED = bytes(SPACED[b] + 32 * (65 <= b <= 90) for b in range(256))
 
 
 class PieceTokenizer:
@@ -33,6 +36,7 @@ class PieceTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.plain_words = self._units(["Ab", "aB.,"]) == [["ab"], ["ab", ".,"]]
+        self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16
         self.forget()
 
     def forget(self) -> None:
@@ -89,14 +93,23 @@ class PieceTokenizer:
         self.lengths.append(len(ids))
         self.ids.extend(ids)
 
+    @staticmethod
+    def _pieces(texts: pa.Array, table: bytes) -> tuple[pa.Array, pa.Array, list[str]]:
+        """The pieces between white space per text, all of them as a dictionary, and the distinct ones."""
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes().translate(table)
+        plain = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
+        pieces = pc.split_pattern(plain, " ")
+        words = pc.list_flatten(pieces).dictionary_encode()
+        return pieces, words, words.dictionary.to_pylist()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text."""
         texts = texts.fill_null("")
-        for space in "\t\n\v\f\r":
-            texts = pc.replace_substring(texts, space, " ")
-        pieces = pc.split_pattern(texts, " ")
-        words = pc.list_flatten(pieces).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        pieces, words, distinct = self._pieces(texts, LOWERED if self.plain_words else SPACED)
+        if self.plain_words and any(s in "\n".join(distinct) for s in self.special):
+            # Upper case tells a special token from ordinary text.
+            pieces, words, distinct = self._pieces(texts, SPACED)
         if len(self.known) > MOST_KEPT:
             self.forget()
         self._learn([p for p in distinct if p not in self.known])
@@ -120,12 +133,18 @@ def with_end(ids: np.ndarray, lengths: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, np.cumsum(lengths), end_id).astype(np.uint32), lengths + 1
 
 
+def ids_of(cell: pa.Scalar, n_tokens: int) -> np.ndarray:
+    """The ids in a cell of a token table."""
+    data = cell.as_buffer()
+    return np.frombuffer(data, f"<u{data.size // max(1, n_tokens)}")
+
+
 def token_table(docs: DataFrame, tokenizer_path: str, keep: list[str], end_id: int = END_ID,
                 label: str = "tokens") -> DataFrame:
     """Store the ids of every text (null: none) and return the stored table.
 
     Columns: ``keep`` unchanged, ``row`` long (unique), ``n_tokens`` long with the end
-    id, ``ids`` binary (little-endian, unsigned 32-bit). Each text is tokenised once;
+    id, ``ids`` binary (little-endian, 16 or 32 bits an id; see ``ids_of``). Each text is tokenised once;
     later steps read only the columns they need.
     """
     share_package(docs.sparkSession)
@@ -137,6 +156,8 @@ def token_table(docs: DataFrame, tokenizer_path: str, keep: list[str], end_id: i
         row = TaskContext.get().partitionId() << 33
         for table in text_slices(batches, "text"):
             ids, lengths = with_end(*tokenizer.encode(table["text"].combine_chunks()), end_id)
+            if tokenizer.narrow:
+                ids = ids.astype("<u2")
             cells = binary_column(ids, np.concatenate([[0], np.cumsum(lengths)]))
             out = table.drop(["text"]).append_column("row", pa.array(np.arange(row, row + len(lengths))))
             out = out.append_column("n_tokens", pa.array(lengths.astype(np.int64))).append_column("ids", cells)
