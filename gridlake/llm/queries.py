@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlake.llm import huffman, jaccard_join, mixing, packing, quality, url_rules
+from gridlake.llm import huffman, jaccard_join, mixing, packing, quality, repeats, url_rules
 from gridlake.llm.common import store
 from gridlake.session import new_run_folder
 from gridlake.sources.tables import read_table
@@ -54,3 +54,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of distinct word 5-grams and its group of near duplicates."""
     docs = read_table(spark, folder, "documents")
     return jaccard_join.near_duplicates(docs).withColumnRenamed("n_grams", "n_shingles")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that also start earlier in the corpus."""
+    return repeats.without_repeats(read_table(spark, folder, "documents"), ["doc_id"]).drop("kept")
