@@ -61,15 +61,14 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted distinct n-gram hashes (64 bits) of each text; texts of fewer words count as one n-gram.
+def word_hashes(texts: pa.Array, table: bytes = _LOWERED) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes (64 bits) of all words in order, and where the words of each text begin and the last end.
 
-    A-Z are lower-cased; words are runs of bytes other than ASCII white space. Null and
-    blank texts have empty sets.
+    Words are runs of bytes other than ASCII white space, after ``table`` has replaced each byte.
     """
     texts = texts.fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
-    raw = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes().translate(_LOWERED)
+    raw = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes().translate(table)
     offsets = offsets - offsets[0]
     data = np.frombuffer(raw, np.uint8)
     inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
@@ -80,7 +79,15 @@ def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
     power, inverse = _power_tables(len(data))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * power[:len(data)])])
     words = _mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    first = np.searchsorted(starts, offsets)
+    return words, np.searchsorted(starts, offsets)
+
+
+def ngram_sets(texts: pa.Array) -> list[np.ndarray]:
+    """The sorted distinct n-gram hashes (64 bits) of each text; texts of fewer words count as one n-gram.
+
+    A-Z are lower-cased. Null and blank texts have empty sets.
+    """
+    words, first = word_hashes(texts)
     grams = np.zeros(max(0, len(words) - NGRAM + 1), np.uint64)
     for k in range(NGRAM):
         grams += words[k:k + len(grams)] * _PLACES[k]

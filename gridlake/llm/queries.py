@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlake.llm import huffman, jaccard_join, mixing, packing, quality, repeats, url_rules
+from gridlake.llm import huffman, jaccard_join, mixing, packing, quality, repeats, toxicity, url_rules
 from gridlake.llm.common import store
 from gridlake.session import new_run_folder
 from gridlake.sources.tables import read_table
@@ -59,3 +60,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 100 bytes that also start earlier in the corpus."""
     return repeats.without_repeats(read_table(spark, folder, "documents"), ["doc_id"]).drop("kept")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and whether it counts as such."""
+    docs = read_table(spark, folder, "documents")
+    models = toxicity.train(docs, read_table(spark, folder, "labels"))
+    return toxicity.score(docs, models).select(
+        "doc_id", F.col("toxic").alias("toxic_probability"), (F.col("toxic") >= 0.5).alias("toxic"),
+        F.col("quality").alias("quality_probability"))

@@ -276,8 +276,8 @@ def _cut(batches):
             gone = np.cumsum(marks)[:size] > 0
             kept = data[a:b][~gone].tobytes()
             spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if size else 0
-            found.append((size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
-        columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary()])]
+            found.append((size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+        columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()])]
         out = table.drop(["_text", "spans"])
         for name, column in zip(["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"], columns):
             out = out.append_column(name, column)
@@ -313,7 +313,8 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     A byte goes when a string of ``LEAST`` bytes that covers it also starts earlier: in a
     document with a smaller ``doc_id`` (null first) or earlier in the same one. Adds ``n_bytes``,
-    ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept_sha256`` and ``kept`` (binary).
+    ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept_sha256`` (of the bytes that
+    remain) and ``kept``, their text without characters that a cut has split.
     Null texts are empty. Rows with the same ``doc_id`` count as one document.
     """
     share_package(docs.sparkSession)
@@ -327,4 +328,4 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     kept = docs.select(*keep, F.col("text").alias("_text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("_key"))
     joined = kept.join(spans, F.col("_key") == F.col("_edited"), "left").drop("_key", "_edited")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(keep).schema) if keep else ""
-    return joined.mapInArrow(_cut, f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return joined.mapInArrow(_cut, f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")
