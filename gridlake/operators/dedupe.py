@@ -16,6 +16,10 @@ from pyspark.sql.types import DoubleType, FloatType
 from gridlake.functions.flags import nan_as_null
 
 
+# Distinct rows that a task holds while it collapses repeats in a stream.
+PRE_COLLAPSE_BYTES = 64 << 20
+
+
 def float_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
 
@@ -60,22 +64,36 @@ def drop_repeats_within_partitions(df: DataFrame) -> DataFrame:
 
     A stream's ``dropDuplicates`` sends every row to the state-store task of
     its key, so a row repeated millions of times would land on one task. Run
-    first, this stateless step leaves at most one copy per input partition,
-    which is what a batch aggregate's map-side combine does. It never merges
+    first, this stateless step leaves one copy per ``PRE_COLLAPSE_BYTES`` of
+    distinct rows, which is all that it holds at a time. It never merges
     rows that differ, so the stateful de-duplication after it stays exact.
     Rows cross to Python as Arrow batches; values and types are unchanged.
     """
 
     # Defined here so it is shipped to the Python workers by value and needs
     # only pyarrow there, not this package.
-    def distinct_batches(batches):
+    def distinct_batches(batches, most_bytes=PRE_COLLAPSE_BYTES):
         import pyarrow as pa
 
-        tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
-        if not tables:
-            return
-        table = pa.concat_tables(tables)
-        names = table.column_names
-        yield from table.group_by(names, use_threads=False).aggregate([]).select(names).to_batches()
+        def distinct(tables):
+            table = pa.concat_tables(tables)
+            names = table.column_names
+            return table.group_by(names, use_threads=False).aggregate([]).select(names).combine_chunks()
+
+        held, size = [], 0
+        for batch in batches:
+            if any(pa.types.is_nested(f.type) for f in batch.schema):
+                yield batch  # rows with lists or structs cannot be grouped here
+                continue
+            held.append(distinct([pa.Table.from_batches([batch])]))
+            size += held[-1].nbytes
+            if size > most_bytes:
+                held = [distinct(held)]
+                size = held[0].nbytes
+                if size > most_bytes // 2:
+                    yield from held.pop().to_batches()
+                    size = 0
+        if held:
+            yield from distinct(held).to_batches()
 
     return df.mapInArrow(distinct_batches, df.schema)

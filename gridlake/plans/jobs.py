@@ -28,6 +28,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,7 @@ from gridlake.sources.lake import (
     SNAPSHOT_COLUMN,
     Lake,
     read_snapshot,
+    read_snapshots,
     read_table,
     select_snapshot,
     snapshot_folder,
@@ -105,8 +107,7 @@ def land_dataset(
         companies = landed.agg(F.count_distinct("edb")).first()[0]
         return IngestResult(dataset, "ok", rows, int(companies), None)
     except Exception as exc:  # a failing dataset must not stop the others
-        message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
-        return IngestResult(dataset, "failed", None, None, message[:500])
+        return IngestResult(dataset, "failed", None, None, str(exc).strip() or type(exc).__name__)
 
 
 def ingest_bronze(
@@ -201,19 +202,12 @@ def stored_row_counts(spark: SparkSession, lake: Lake, run_date: date) -> DataFr
         ("silver", INTERRUPTIONS_DATASET, snapshot_folder(lake.silver(INTERRUPTIONS_DATASET), run_date)),
         *[("gold", name, lake.gold(name)) for name in GOLD_TABLES],
     ]
-    frames = []
-    for layer, name, path in entries:
-        try:
-            counted = read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-        except Exception:  # a stage that failed to land has nothing stored
-            continue
-        frames.append(counted.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"))
-    if not frames:
-        return spark.createDataFrame([], "layer string, table_name string, row_count bigint")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    counts = [
+        read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+        for layer, name, path in entries
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def lake_refresh(
@@ -223,8 +217,14 @@ def lake_refresh(
     run_date: date,
     processed_at: datetime | str,
 ) -> DataFrame:
-    """Land, clean and aggregate one run date; returns the stored row count per table."""
-    ingest_bronze(spark, datasets, lake, run_date, processed_at).collect()
+    """Land, clean and aggregate one run date; returns the stored row count per table.
+
+    When a dataset does not land, the run stops there with its error: silver and gold keep
+    what an earlier run stored.
+    """
+    landed = ingest_bronze(spark, datasets, lake, run_date, processed_at).collect()
+    if failed := [r for r in landed if r.status != "ok"]:
+        raise RuntimeError("not landed: " + "; ".join(f"{r.dataset}: {r.error}" for r in failed))
     bronze = spark.read.option("basePath", lake.bronze(INTERRUPTIONS_DATASET)).parquet(
         lake.bronze(INTERRUPTIONS_DATASET)
     )
@@ -266,9 +266,11 @@ def backfill_silver(
     processed_at: datetime | str,
     dataset: str = INTERRUPTIONS_DATASET,
 ) -> DataFrame:
-    """Rebuild the silver snapshot of every landed day; replaces only the days present."""
-    write_snapshots(clean_each_day(bronze, processed_at), lake.silver(dataset))
-    return spark.read.option("basePath", lake.silver(dataset)).parquet(lake.silver(dataset))
+    """Rebuild the silver snapshot of every landed day, also of days without a valid row; returns those days."""
+    days = [r[0] for r in bronze.select(SNAPSHOT_COLUMN).distinct().collect() if r[0] is not None]  # a row per landing
+    write_snapshots(clean_each_day(bronze, processed_at), lake.silver(dataset), days)
+    stored = read_snapshots(spark, lake.silver(dataset))
+    return stored.where(F.col(SNAPSHOT_COLUMN).isin(days))
 
 
 def snapshot_inventory(bronze: DataFrame) -> DataFrame:

@@ -346,13 +346,14 @@ def silver_cause_counts(silver: DataFrame) -> DataFrame:
 def silver_summary(silver: DataFrame) -> DataFrame:
     """One row: records, companies, first/last start date, mean duration, unplanned count and share."""
     return silver.agg(
-        F.count(F.lit(1)).cast("long").alias("records"),
+        F.count(F.lit(1)).cast("long").alias("total_records"),
         F.count_distinct("edb").cast("long").alias("companies"),
         utc_date(F.min("start_datetime")).alias("first_start_date"),
         utc_date(F.max("start_datetime")).alias("last_start_date"),
-        _mean_duration_r2().alias("avg_duration_minutes"),
+        # Durations are whole hundredths of a minute: their sum is exact in any order.
+        (F.sum(F.round(F.col("duration_minutes") * 100).cast("long")) / F.count("duration_minutes") / 100).alias("avg_duration_minutes"),
         F.count_if(F.col("is_unplanned")).cast("long").alias("unplanned_events"),
-    ).withColumn("unplanned_share", r3(ratio("unplanned_events", "records")))
+    ).withColumn("unplanned_share", ratio("unplanned_events", "total_records"))
 
 
 def duration_describe(silver: DataFrame) -> DataFrame:
@@ -659,12 +660,12 @@ SELECT cause_normalised, count(*) AS count FROM silver GROUP BY cause_normalised
 
 SILVER_SUMMARY_SQL = f"""
 WITH {SILVER_CTES}
-SELECT count(*) AS records, count(DISTINCT edb) AS companies,
+SELECT count(*) AS total_records, count(DISTINCT edb) AS companies,
   CAST(min(start_datetime) AT TIME ZONE 'UTC' AS DATE) AS first_start_date,
   CAST(max(start_datetime) AT TIME ZONE 'UTC' AS DATE) AS last_start_date,
-  {MEAN_DURATION_SQL} AS avg_duration_minutes,
+  favg(duration_minutes) AS avg_duration_minutes,
   count_if(is_unplanned) AS unplanned_events,
-  {r_sql("count_if(is_unplanned) / nullif(count(*), 0)", 3)} AS unplanned_share
+  count_if(is_unplanned) / nullif(count(*), 0) AS unplanned_share
 FROM silver
 """
 

@@ -12,11 +12,13 @@ A snapshot is one full copy of a dataset as landed on one day. Writing a
 snapshot replaces only that day's folder, so a same-day rerun never doubles
 rows and other days stay untouched. Reading a snapshot filters on the
 ``snapshot_date`` partition column, which Spark prunes to that one folder.
-Gold tables are overwritten whole, with no history.
+Gold tables are overwritten whole. A table is replaced only when its successor is
+complete; the earlier folder stays beside it as ``_replaced-<id>``, which readers skip.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from datetime import date
 
@@ -57,10 +59,41 @@ def snapshot_folder(base: str, snapshot_date: date | str) -> str:
     return f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={day}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Spark's own view of the path's file system, and a maker of its paths."""
+    make = spark._jvm.org.apache.hadoop.fs.Path
+    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
+
+
+def put_in_place(spark: SparkSession, complete: str, path: str) -> None:
+    """Move the finished folder ``complete`` to ``path``.
+
+    What stood there is kept beside it under ``_replaced-<id>``, which readers skip, so that
+    no earlier table is lost; remove such folders when they are no longer wanted.
+    """
+    fs, make = _file_system(spark, path)
+    target = make(path)
+    if fs.exists(target):
+        aside = make(target.getParent(), f"_replaced-{uuid.uuid4().hex[:12]}")
+        fs.mkdirs(aside)
+        if not fs.rename(target, make(aside, target.getName())):
+            raise OSError(f"cannot move {path} aside")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(make(complete), target):
+        raise OSError(f"cannot move {complete} to {path}")
+
+
+def _staging_beside(path: str) -> str:
+    parent = path.rstrip("/").rpartition("/")[0]
+    return f"{parent}/_staging-{uuid.uuid4().hex[:12]}"
+
+
 def write_parquet_overwrite(df: DataFrame, path: str) -> int:
-    """Replace everything at ``path`` with ``df``; returns the rows written."""
+    """Replace the table at ``path`` by ``df``, once all of it is written; returns the rows written."""
     obs = Observation("rows_written")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    staging = _staging_beside(path)
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+    put_in_place(df.sparkSession, staging, path)
     return int(obs.get["rows"])
 
 
@@ -69,14 +102,20 @@ def write_snapshot(df: DataFrame, base: str, snapshot_date: date | str) -> int:
     return write_parquet_overwrite(df.drop(SNAPSHOT_COLUMN), snapshot_folder(base, snapshot_date))
 
 
-def write_snapshots(df: DataFrame, base: str) -> None:
-    """Write rows carrying a ``snapshot_date`` column, replacing only the days present."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COLUMN)
-        .parquet(base)
-    )
+def write_snapshots(df: DataFrame, base: str, days: list[date]) -> None:
+    """Replace the snapshots of ``days`` by the rows of ``df``, which carry ``snapshot_date``.
+
+    Rows are brought together by day before the write, large days in several parts, so a day
+    has few files. A day without rows gets an empty snapshot.
+    """
+    spark, staging = df.sparkSession, _staging_beside(f"{base.rstrip('/')}/day")
+    df.hint("rebalance", F.col(SNAPSHOT_COLUMN)).write.partitionBy(SNAPSHOT_COLUMN).parquet(staging)
+    fs, make = _file_system(spark, staging)
+    for day in days:
+        written = snapshot_folder(staging, day)
+        if not fs.exists(make(written)):
+            spark.createDataFrame([], df.drop(SNAPSHOT_COLUMN).schema).write.parquet(written)
+        put_in_place(spark, written, snapshot_folder(base, day))
 
 
 def select_snapshot(df: DataFrame, snapshot_date: date | str) -> DataFrame:

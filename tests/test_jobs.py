@@ -212,3 +212,45 @@ def test_corrected_events_match_brute_force(spark):
     assert got == sorted(expected)
     assert {(r[0], r[2]) for r in got} == {(date(2026, 6, 3), "A"), (date(2026, 6, 3), "C"), (date(2026, 6, 3), "F"),
                                           (date(2026, 6, 4), "A")}
+
+
+def _unreadable(name="broken.parquet") -> str:
+    # A file that is no Parquet file, made up for the test.
+    path = os.path.join(tempfile.mkdtemp(prefix="gridlake-broken-"), name)
+    with open(path, "wb") as f:
+        f.write(b"not a parquet file at all")
+    return path
+
+
+def test_refresh_stops_when_landing_fails_and_keeps_earlier_tables(spark, sample):
+    lake = _lake()
+    datasets = q.raw_datasets(sample)
+    jobs.lake_refresh(spark, datasets, lake, DAY1, STAMP).collect()
+    tables = [snapshot_folder(lake.bronze(jobs.INTERRUPTIONS_DATASET), DAY1),
+              snapshot_folder(lake.silver(jobs.INTERRUPTIONS_DATASET), DAY1), *map(lake.gold, jobs.GOLD_TABLES)]
+    before = [_rows(spark.read.parquet(t)) for t in tables]
+    broken = {**datasets, jobs.INTERRUPTIONS_DATASET: _unreadable()}
+    for day in (DAY1, DAY2):
+        with pytest.raises(RuntimeError, match=f"{jobs.INTERRUPTIONS_DATASET}.*\n?.*parquet"):
+            jobs.lake_refresh(spark, broken, lake, day, datetime(2026, 6, 10))
+        assert [_rows(spark.read.parquet(t)) for t in tables] == before
+
+
+def test_backfill_empties_days_without_valid_rows_and_returns_landed_days_only(spark, sample):
+    lake = _lake()
+    bronze = spark.read.parquet(table_path(sample, "bronze_interruptions"))
+    jobs.backfill_silver(spark, bronze, lake, STAMP).count()
+    invalid = F.when(F.col("snapshot_date") == F.lit(DAY1), F.col("start_datetime")).otherwise(F.col("end_datetime"))
+    later = bronze.where(F.col("snapshot_date") >= F.lit(DAY1)).withColumn("end_datetime", invalid)
+    days = {r[0] for r in jobs.backfill_silver(spark, later, lake, STAMP).select("snapshot_date").distinct().collect()}
+    assert days == {DAY2}
+    assert read_snapshot(spark, lake.silver(jobs.INTERRUPTIONS_DATASET), DAY1).count() == 0
+
+
+def test_stream_collapse_holds_distinct_rows_only(spark):
+    from gridlake.operators.dedupe import drop_repeats_within_partitions
+
+    repeated = spark.range(300_000).selectExpr("id % 3 AS a", "repeat('x', 500) AS b").coalesce(1)
+    assert drop_repeats_within_partitions(repeated).count() == 3
+    nested = spark.range(10).selectExpr("array(1, 2) AS a")
+    assert drop_repeats_within_partitions(nested).distinct().count() == 1
