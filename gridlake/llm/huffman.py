@@ -153,7 +153,7 @@ def count_ids(tokens: DataFrame) -> DataFrame:
     return found.groupBy("id").agg(F.sum("count").alias("count"))
 
 
-def write_token_files(tokens: DataFrame, path: str, order: str = "doc_id") -> None:
+def write_token_files(tokens: DataFrame, path: str, order: str = "doc_id", block_tokens: int = BLOCK_TOKENS) -> None:
     """Write a token table (``order``, ``ids``, ``n_tokens``) to ``path`` in ascending ``order`` (nulls first).
 
     The codebook comes from the counts of all ids; it has a row per id of the vocabulary at most,
@@ -185,13 +185,13 @@ def write_token_files(tokens: DataFrame, path: str, order: str = "doc_id") -> No
                 ids, begins = ids_of(cell, n), start + total
                 while len(ids):
                     opened = opened if held else begins
-                    some = ids[:BLOCK_TOKENS - total]
+                    some = ids[:block_tokens - total]
                     held.append(some)
                     names.append(name)
                     sizes.append(len(some))
                     total += len(some)
                     ids = ids[len(some):]
-                    if total == BLOCK_TOKENS:
+                    if total == block_tokens:
                         yield close()
                         block, start = block + 1, start + total
                         held, names, sizes, total = [], [], [], 0
