@@ -310,3 +310,12 @@ def test_gold_validation_passes_and_catches_breaks(spark, data_dir, raw_df, silv
         silver.cleaning_audit(raw_df), perf, broken, gold.monthly_trend(silver_df, PROCESSED_AT)).collect()}
     assert not checks["cause_counts_sum"].passed and checks["cause_counts_sum"].failing_rows == 5
     assert checks["rank_gaps"].passed and checks["audit_balance"].passed
+
+
+def test_silver_summary_is_not_rounded(silver_df):
+    row = reports.silver_summary(silver_df).first().asDict()
+    assert list(row) == ["total_records", "companies", "first_start_date", "last_start_date", "avg_duration_minutes",
+                         "unplanned_events", "unplanned_share"]
+    assert (row["total_records"], row["companies"], row["unplanned_events"]) == (12, 3, 8)
+    assert (str(row["first_start_date"]), str(row["last_start_date"])) == ("2024-03-31", "2025-04-01")
+    assert row["avg_duration_minutes"] == pytest.approx(30460 / 12) and row["unplanned_share"] == pytest.approx(8 / 12)
