@@ -221,29 +221,33 @@ def _multiply(batches):
 
 def _sets_for_pairs(batches):
     """The n-gram set of a document for each pair that needs it, when it has the asked-for set."""
+    names = ["a", "b", "upper", "grams"]
     for table, sets in _sets(batches):
-        a, b, members = [], [], []
+        a, b, upper, members = [], [], [], []
         for s, node, others in zip(sets, table["node"].to_pylist(), table["others"].to_pylist()):
             if len(s) and set_id(s) == node:
                 for other in others:
                     a.append(min(node, other))
                     b.append(max(node, other))
+                    upper.append(node > other)
                     members.append(s.tobytes())
                     if len(members) * len(s) > SLICE_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(members, pa.binary())], ["a", "b", "grams"])
-                        a, b, members = [], [], []
+                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(upper), pa.array(members, pa.binary())], names)
+                        a, b, upper, members = [], [], [], []
         if a:
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(members, pa.binary())], ["a", "b", "grams"])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(upper), pa.array(members, pa.binary())], names)
 
 
 def _similar(batches):
-    """The pairs whose two sets, which arrive one after the other, are similar enough."""
+    """The pairs whose sets are similar enough; a's set arrives before b's, each once for every row that repeats it."""
     last, x = None, None
     for batch in batches:
         a, b = [], []
-        for *pair, cell in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            y = np.frombuffer(cell.as_buffer(), np.uint64)
-            if pair == last and len(x):
+        for *pair, upper, cell in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+            if not upper:
+                last, x = pair, np.frombuffer(cell.as_buffer(), np.uint64).copy()
+            elif pair == last:
+                y = np.frombuffer(cell.as_buffer(), np.uint64)
                 both = np.concatenate([x, y])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
@@ -251,8 +255,6 @@ def _similar(batches):
                     a.append(pair[0])
                     b.append(pair[1])
                 last = None
-            else:
-                last, x = pair, y.copy()
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
@@ -262,9 +264,9 @@ def similar_pairs(docs: DataFrame, holders: DataFrame, pairs: DataFrame) -> Data
     wanted = sides.groupBy("node").agg(F.collect_list("other").alias("others")).join(holders, "node")
     wanted = wanted.withColumnRenamed("doc_id", "_holder")
     texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_holder"))).select("text", "node", "others")
-    sets = texts.mapInArrow(_sets_for_pairs, "a long, b long, grams binary")
+    sets = texts.mapInArrow(_sets_for_pairs, "a long, b long, upper boolean, grams binary")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sets.repartition(n, "a", "b").sortWithinPartitions("a", "b").mapInArrow(_similar, "a long, b long").distinct()
+    return sets.repartition(n, "a", "b").sortWithinPartitions("a", "b", "upper").mapInArrow(_similar, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -159,6 +159,16 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_do_not_link_different_texts(spark):
+    words = [f"w{i}" for i in range(104)]
+    texts = [words, [*words[:93], *(f"x{i}" for i in range(11))]]  # 89 of 111 n-grams shared: just similar enough
+    texts.append([f"z{i}" for i in range(104)])
+    texts.append([*texts[2][:92], *(f"y{i}" for i in range(12))])  # 88 of 112: just not
+    rows = sorted([(i, " ".join(t)) for i, t in enumerate(texts)] * 2)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 2), (2, 2), (3, 3), (3, 3)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(1, 200).selectExpr("id as a", "id + 1 as b").repartition(7)
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 1) for i in range(2, 201)}
