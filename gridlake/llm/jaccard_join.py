@@ -12,8 +12,9 @@ order gives the same links, a better one fewer candidates.
 Columns are multiplied in blocks by n-gram hash. In a column of m sets each meets about
 log m others, not all of them; overlaps are then counted on the whole sets. What these
 links leave unconnected is completed: sets that share a column but not a component meet
-in a second product. So groups of near copies cost m log m pairs, and no link between
-components is lost.
+in a second product. There a signature of 1024 bits a set gives a lower bound of how many
+n-grams two sets do not share, and only pairs that it leaves open are compared in full. So
+groups of near copies cost m log m pairs, and no link between components is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ SIMILAR_PERCENT = 80
 CELLS = 1 << 20
 CELL_CHUNK = 1 << 14
 SLICE_BYTES = 2 << 20
+SIGNATURE_BITS = 1024
+# Members of a column that meet in one task; larger columns are split into pairs of parts.
+PART = 4096
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -106,6 +110,15 @@ def set_id(grams: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(grams.tobytes())).astype(np.int64))
 
 
+def signature(grams: np.ndarray) -> bytes:
+    """For each of ``SIGNATURE_BITS`` cells, whether an odd number of the set's members falls into it.
+
+    Two signatures differ in at most as many bits as the sets have members that they do not share.
+    """
+    cells = np.bincount((grams >> np.uint64(40)).astype(np.int64) % SIGNATURE_BITS, minlength=SIGNATURE_BITS)
+    return np.packbits((cells & 1).astype(np.uint8)).tobytes()
+
+
 def _sets(batches):
     """Per slice of the batches: the slice and its texts' n-gram sets."""
     for table in text_slices(batches, "text", SLICE_BYTES):
@@ -118,21 +131,21 @@ def prefix_length(n):
 
 
 def _measure(batches):
-    """Rows (doc_id, set, n_grams) of all documents, then the task's n-gram counters in chunks."""
+    """Rows (doc_id, set, n_grams, signature) of all documents, then the task's n-gram counters in chunks."""
     cells = np.zeros(CELLS, np.uint32)
-    names = ["doc_id", "set", "n_grams", "chunk", "counts"]
+    names = ["doc_id", "set", "n_grams", "signature", "chunk", "counts"]
     for table, sets in _sets(batches):
         sizes = np.array([len(s) for s in sets], np.int64)
         cells += np.bincount((np.concatenate(sets) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS).astype(np.uint32)
         none = pa.nulls(len(sets), pa.int32())
         yield pa.RecordBatch.from_arrays([
             table["doc_id"].combine_chunks(), pa.array([set_id(s) for s in sets], pa.int64(), mask=sizes == 0),
-            pa.array(sizes), none, pa.nulls(len(sets), pa.binary())], names)
+            pa.array(sizes), pa.array([signature(s) for s in sets], pa.binary()), none, pa.nulls(len(sets), pa.binary())], names)
     chunks = np.flatnonzero(cells.reshape(-1, CELL_CHUNK).any(axis=1))
     if len(chunks):
         none = pa.nulls(len(chunks), pa.int64())
         counts = binary_column(cells.reshape(-1, CELL_CHUNK)[chunks].reshape(-1), np.arange(len(chunks) + 1) * CELL_CHUNK)
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(chunks.astype(np.int32)), counts], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(chunks), pa.binary()), pa.array(chunks.astype(np.int32)), counts], names)
 
 
 def _add_counts(batches):
@@ -219,6 +232,24 @@ def _multiply(batches):
                 pa.array(nodes[a:b]), pa.nulls(b - a, pa.int64()), pa.array(np.full(b - a, name)), pa.array(sizes[a:b])], names)
 
 
+def _open_pairs(members: pa.Table) -> pa.Table:
+    """Pairs of a column's members from different components that can be similar by their sizes and signatures."""
+    node, component, size = (members[c].to_numpy() for c in ("node", "component", "size"))
+    bits = np.frombuffer(b"".join(members["signature"].to_pylist()), np.uint64).reshape(len(node), -1)
+    pairs = [np.zeros((0, 2), np.int64)]
+    for at in range(0, len(node), 256):
+        rows = slice(at, at + 256)
+        unshared = np.zeros((len(node[rows]), len(node)), np.int64)
+        for word in bits.T:
+            unshared += np.bitwise_count(word[rows, None] ^ word)
+        unshared = np.maximum(unshared, abs(size[rows, None] - size))
+        near = (100 + SIMILAR_PERCENT) * unshared <= (100 - SIMILAR_PERCENT) * (size[rows, None] + size)
+        a, b = np.nonzero(near & (component[rows, None] != component) & (node[rows, None] < node))
+        pairs.append(np.stack([node[a + at], node[b]], axis=1))
+    pairs = np.concatenate(pairs)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
 def _sets_for_pairs(batches):
     """The n-gram set of a document for each pair that needs it, when it has the asked-for set."""
     names = ["a", "b", "upper", "grams"]
@@ -278,7 +309,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     share_package(spark)
     docs = docs.select("doc_id", "text")
-    found = store(docs.mapInArrow(_measure, "doc_id long, set long, n_grams long, chunk int, counts binary"), "ngrams")
+    found = store(docs.mapInArrow(_measure, "doc_id long, set long, n_grams long, signature binary, chunk int, counts binary"), "ngrams")
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     counted = found.where("chunk is not null").select("chunk", "counts").repartition(min(n, CELLS // CELL_CHUNK), "chunk")
     cells = np.zeros(CELLS, np.uint32)
@@ -295,14 +326,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Sets that share a column but are not connected yet, of similar size, and not compared before.
     members = product.where("b is null").select(F.col("a").alias("node"), "column", "size").distinct()
     members = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = members.groupBy("column").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("column")
-    members = store(members.join(mixed, "column"), "members")
-    other = members.toDF(*[f"_{c}" for c in members.columns])
-    open_pairs = members.join(other, F.col("column") == F.col("_column")).where(
-        (F.col("component") < F.col("_component"))
-        & (100 * F.least("size", "_size") >= SIMILAR_PERCENT * F.greatest("size", "_size")))
-    open_pairs = open_pairs.select(F.least("node", "_node").alias("a"), F.greatest("node", "_node").alias("b")).distinct()
-    open_pairs = open_pairs.join(product.where("b is not null").select("a", "b"), ["a", "b"], "left_anti")
+    mixed = members.groupBy("column").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / PART).alias("parts"))
+    signatures = documents.groupBy(F.col("set").alias("node")).agg(F.first("signature").alias("signature"))
+    members = members.join(mixed.where("x < y").drop("x", "y"), "column").join(signatures, "node")
+    # Each pair of a column's parts is one group, so that no column has to fit into one task.
+    members = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or part <> other")
+    members = members.select("column", "node", "component", "size", "signature",
+                             F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
+    open_pairs = members.groupBy("column", "low", "high").applyInArrow(_open_pairs, "a long, b long").distinct()
+    open_pairs = store(open_pairs.join(product.where("b is not null").select("a", "b"), ["a", "b"], "left_anti"), "open-pairs")
     more = similar_pairs(docs, holders, open_pairs)
     groups = components(first.toDF("a", "b").union(more))
     labelled = holders.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")

@@ -159,6 +159,36 @@ def test_near_duplicates_match_brute_force(docs, rows):
     assert jaccard_join.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("part", [4096, 5])
+def test_links_that_the_first_product_misses(spark, monkeypatch, part):
+    """Many variants of one text, most of them too different from each other, with a link here and there."""
+    monkeypatch.setattr(jaccard_join, "PART", part)
+    rng = random.Random(11)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(150), rng.choice([2, 4, 6, 8])):
+            words[at] = f"v{i}n{at}"
+        texts.append(words)
+    sets = [{tuple(t[i:i + 5]) for i in range(146)} for t in texts]
+    links = [(a, b) for a in range(60) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(60))
+    for a, b in links:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert 2 < len(set(group)) < 60 and [r.component_id for r in sorted(found)] == group
+
+
+def test_signatures_never_exceed_what_sets_do_not_share():
+    rng = np.random.default_rng(4)
+    for shared, own in [(0, 1), (90, 10), (500, 3000)]:
+        x, y, z = (rng.integers(0, 1 << 63, n).astype(np.uint64) for n in (shared, own, own))
+        bits = [np.frombuffer(jaccard_join.signature(np.concatenate([x, k])), np.uint8) for k in (y, z)]
+        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= 2 * own
+
+
 def test_repeated_rows_do_not_link_different_texts(spark):
     words = [f"w{i}" for i in range(104)]
     texts = [words, [*words[:93], *(f"x{i}" for i in range(11))]]  # 89 of 111 n-grams shared: just similar enough
