@@ -12,7 +12,7 @@ order gives the same links, a better one fewer candidates.
 Columns are multiplied in blocks by n-gram hash. In a column of m sets each meets about
 log m others, not all of them; overlaps are then counted on the whole sets. What these
 links leave unconnected is completed: sets that share a column but not a component meet
-in a second product. There a signature of 1024 bits a set gives a lower bound of how many
+in a second product. In both, a signature of 1024 bits a set gives a lower bound of how many
 n-grams two sets do not share, and only pairs that it leaves open are compared in full. So
 groups of near copies cost m log m pairs, and no link between components is lost.
 """
@@ -232,6 +232,19 @@ def _multiply(batches):
                 pa.array(nodes[a:b]), pa.nulls(b - a, pa.int64()), pa.array(np.full(b - a, name)), pa.array(sizes[a:b])], names)
 
 
+def _can_be_similar(unshared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether sets that together have ``sizes`` members, ``unshared`` or more of them in one set only, can be similar."""
+    return (100 + SIMILAR_PERCENT) * unshared <= (100 - SIMILAR_PERCENT) * sizes
+
+
+def _possible_pairs(batches):
+    """The candidate pairs that their signatures leave open."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, SIGNATURE_BITS // 64) for c in ("x", "y"))
+        unshared = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+        yield batch.select(["a", "b"]).filter(pa.array(_can_be_similar(unshared, batch.column("sizes").to_numpy())))
+
+
 def _open_pairs(members: pa.Table) -> pa.Table:
     """Pairs of a column's members from different components that can be similar by their sizes and signatures."""
     node, component, size = (members[c].to_numpy() for c in ("node", "component", "size"))
@@ -243,7 +256,7 @@ def _open_pairs(members: pa.Table) -> pa.Table:
         for word in bits.T:
             unshared += np.bitwise_count(word[rows, None] ^ word)
         unshared = np.maximum(unshared, abs(size[rows, None] - size))
-        near = (100 + SIMILAR_PERCENT) * unshared <= (100 - SIMILAR_PERCENT) * (size[rows, None] + size)
+        near = _can_be_similar(unshared, size[rows, None] + size)
         a, b = np.nonzero(near & (component[rows, None] != component) & (node[rows, None] < node))
         pairs.append(np.stack([node[a + at], node[b]], axis=1))
     pairs = np.concatenate(pairs)
@@ -321,15 +334,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     product = store(rows.repartition(n, "block").mapInArrow(_multiply, "a long, b long, column long, size long"), "pairs")
     documents = found.where("chunk is null")
     holders = documents.where("set is not null").groupBy(F.col("set").alias("node")).agg(F.min("doc_id").alias("doc_id"))
-    links = store(similar_pairs(docs, holders, product.where("b is not null").select("a", "b").distinct()), "similar")
+    signatures = documents.where("set is not null").groupBy(F.col("set").alias("node")).agg(
+        F.first("signature").alias("signature"), F.first("n_grams").alias("n"))
+    candidates = product.where("b is not null").select("a", "b").distinct()
+    signed = candidates.join(signatures.toDF("a", "x", "m"), "a").join(signatures.toDF("b", "y", "n"), "b")
+    possible = store(signed.select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes")).mapInArrow(
+        _possible_pairs, "a long, b long"), "candidates")
+    links = store(similar_pairs(docs, holders, possible), "similar")
     first = components(links)
     # Sets that share a column but are not connected yet, of similar size, and not compared before.
     members = product.where("b is null").select(F.col("a").alias("node"), "column", "size").distinct()
     members = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("column").agg(
         F.min("component").alias("x"), F.max("component").alias("y"), F.ceil(F.count("*") / PART).alias("parts"))
-    signatures = documents.groupBy(F.col("set").alias("node")).agg(F.first("signature").alias("signature"))
-    members = members.join(mixed.where("x < y").drop("x", "y"), "column").join(signatures, "node")
+    members = members.join(mixed.where("x < y").drop("x", "y"), "column").join(signatures.drop("n"), "node")
     # Each pair of a column's parts is one group, so that no column has to fit into one task.
     members = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).where("parts = 1 or part <> other")
