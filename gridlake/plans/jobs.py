@@ -194,6 +194,12 @@ def refresh_gold(
     return spark.createDataFrame(list(zip(tables, written)), "table_name string, row_count bigint")
 
 
+def dashboard_from_gold(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Everything the dashboard shows as one row, read from the stored gold tables alone."""
+    return reports.dashboard(
+        read_table(spark, lake.gold("company_performance")), read_table(spark, lake.gold("cause_breakdown")))
+
+
 def stored_row_counts(spark: SparkSession, lake: Lake, run_date: date) -> DataFrame:
     """Rows of each stored table of one run, counted from storage."""
     entries = [

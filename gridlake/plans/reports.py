@@ -175,6 +175,29 @@ def dashboard_summary(performance: DataFrame, breakdown: DataFrame) -> DataFrame
     )
 
 
+def dashboard(performance: DataFrame, breakdown: DataFrame) -> DataFrame:
+    """``dashboard_summary`` with the charts' data: every company's ``ranking`` and the ``worst_causes``.
+
+    ``ranking`` goes from the best company to the worst, ``worst_causes`` from the largest share
+    of the worst company's events to the smallest. No row when there are no companies.
+    """
+    by_total = lambda x, y: (
+        F.when(x["total_saidi"] < y["total_saidi"], -1).when(x["total_saidi"] > y["total_saidi"], 1)
+        .when(x["edb"] > y["edb"], -1).when(x["edb"] < y["edb"], 1).otherwise(0)
+    )
+    company = F.struct("edb", "total_saidi", label_vs_average("saidi_vs_avg").alias("performance"))
+    ranking = performance.agg(F.array_sort(F.collect_list(company), by_total).alias("ranking"))
+    cause = F.struct(F.col("cause_share").isNull(), -F.col("cause_share"), F.col("cause_normalised"),
+                     F.struct("cause_normalised", "cause_share", "total_saidi").alias("cause"))
+    causes = breakdown.join(F.broadcast(worst_company(performance)), "edb", "left_semi").groupBy("edb").agg(
+        F.transform(F.sort_array(F.collect_list(cause)), lambda x: x["cause"]).alias("worst_causes"))
+    # All three have one row at most; the worst company's name, last in the ranking, matches them.
+    summary = dashboard_summary(performance, breakdown)
+    joined = summary.join(ranking, F.try_element_at("ranking", F.lit(-1))["edb"] == F.col("worst_edb")).join(
+        causes, F.col("worst_edb") == causes["edb"], "left")
+    return joined.select(*summary.columns, "ranking", F.coalesce("worst_causes", F.array()).alias("worst_causes"))
+
+
 def unknown_share_by_company(breakdown: DataFrame, threshold: float = UNKNOWN_ALERT_SHARE) -> DataFrame:
     """Per company: unplanned total, Unknown events and share, and the alert flag."""
     per = breakdown.groupBy("edb").agg(

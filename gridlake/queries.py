@@ -391,6 +391,15 @@ def refresh_gold(
     return jobs.refresh_gold(spark, lake, snapshot_date, processed_at)
 
 
+def dashboard_from_gold(
+    spark: SparkSession, folder: str, snapshot_date: date = DEFAULT_SNAPSHOT_DATE, lake: Lake | None = None,
+) -> DataFrame:
+    """Refresh gold for the chosen day, then serve the whole dashboard from the stored gold tables."""
+    lake = lake or _fresh_lake(spark, "dashboard")
+    refresh_gold(spark, folder, snapshot_date, lake=lake)
+    return jobs.dashboard_from_gold(spark, lake)
+
+
 def lake_refresh(
     spark: SparkSession, folder: str, run_date: date = DEFAULT_SNAPSHOT_DATE,
     processed_at: Stamp = DEFAULT_PROCESSED_AT, lake: Lake | None = None,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridlake import queries as q
-from gridlake.plans import jobs
+from gridlake.plans import jobs, reports
 from gridlake.sources.lake import Lake, read_snapshot, read_snapshots, snapshot_folder
 from gridlake.sources.tables import table_path
 
@@ -254,3 +254,21 @@ def test_stream_collapse_holds_distinct_rows_only(spark):
     assert drop_repeats_within_partitions(repeated).count() == 3
     nested = spark.range(10).selectExpr("array(1, 2) AS a")
     assert drop_repeats_within_partitions(nested).distinct().count() == 1
+
+
+def test_dashboard_reads_only_stored_gold(spark, sample):
+    lake = _lake()
+    found = q.dashboard_from_gold(spark, sample, lake=lake)
+    perf, causes = (spark.read.parquet(lake.gold(n)) for n in ("company_performance", "cause_breakdown"))
+    row = found.first()
+    assert found.count() == 1 and all(lake.gold("") in path for path in found.inputFiles())
+    assert tuple(row)[:12] == tuple(reports.dashboard_summary(perf, causes).first())
+    companies = sorted(sorted(perf.collect(), key=lambda r: r.edb, reverse=True), key=lambda r: r.total_saidi)
+    assert [(c.edb, c.total_saidi) for c in row.ranking] == [(r.edb, r.total_saidi) for r in companies]
+    labels = {r.edb: r.performance for r in reports.performance_ranking(perf).collect()}
+    assert {c.edb: c.performance for c in row.ranking} == labels
+    assert row.ranking[0].edb == row.best_edb and row.ranking[-1].edb == row.worst_edb
+    worst = sorted((r for r in causes.collect() if r.edb == row.worst_edb), key=lambda r: (-r.cause_share, r.cause_normalised))
+    assert [tuple(c) for c in row.worst_causes] == [(r.cause_normalised, r.cause_share, r.total_saidi) for r in worst]
+    assert reports.dashboard(perf.limit(0), causes).count() == 0
+    assert reports.dashboard(perf, causes.limit(0)).first().worst_causes == []
