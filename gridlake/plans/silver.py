@@ -19,7 +19,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlake.functions.causes import UNKNOWN, cause_category, clean_cause_key, is_listed, normalise_cause
+from gridlake.functions.causes import (
+    UNICODE_WHITESPACE,
+    UNKNOWN,
+    cause_category,
+    clean_cause_key,
+    is_listed,
+    normalise_cause,
+)
 from gridlake.functions.durations import (
     duration_hundredths,
     elapsed_micros,
@@ -65,6 +72,28 @@ def clean_distinct(distinct: DataFrame, processed_at: datetime | str | Column) -
     return with_cause_and_flag(timed).withColumn("silver_processed_at", stamp)
 
 
+# A whole number, plain or with a comma before every group of three digits, and an optional decimal part.
+PLAIN_NUMBER = r"\A[+-]?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?\z"
+
+
+def clean_disclosures(raw: DataFrame, processed_at: datetime | str) -> DataFrame:
+    """Distinct disclosure rows with the number each one states, also when it was filed as text.
+
+    ``value_kind`` tells where ``numeric_value`` comes from: ``number``, ``text_number``,
+    or none for ``text`` and ``missing``.
+    """
+    text = F.btrim(F.col("text_value"), F.lit(UNICODE_WHITESPACE))
+    stated = F.when(text.rlike(PLAIN_NUMBER), F.replace(text, F.lit(","), F.lit("")).try_cast("double"))
+    kind = (
+        F.when(F.col("value").isNotNull(), "number").when(stated.isNotNull(), "text_number")
+        .when(F.col("text_value").isNotNull(), "text").otherwise("missing")
+    )
+    return dedupe_rows(raw).withColumns({
+        "numeric_value": F.coalesce(F.col("value"), stated), "value_kind": kind,
+        "silver_processed_at": ntz_literal(processed_at),
+    })
+
+
 def cleaning_audit(raw: DataFrame) -> DataFrame:
     """Rows read, repeats removed, invalid durations removed, rows kept (one row).
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridlake.operators.lineage import materialise
 from gridlake.plans import approx, gold, jobs, raw, reports, silver
 from gridlake.session import new_run_folder, use_utc
-from gridlake.sources.lake import Lake
+from gridlake.sources.lake import Lake, write_parquet_overwrite
 from gridlake.sources.tables import (
     BRONZE_INTERRUPTIONS,
     DISCLOSURES,
@@ -391,6 +391,15 @@ def refresh_gold(
     return jobs.refresh_gold(spark, lake, snapshot_date, processed_at)
 
 
+def silver_disclosures(
+    spark: SparkSession, folder: str, processed_at: Stamp = DEFAULT_PROCESSED_AT, lake: Lake | None = None,
+) -> DataFrame:
+    """Clean the disclosure dataset, recover numbers filed as text and store the result as a silver table."""
+    path = (lake or _fresh_lake(spark, "disclosures")).silver(DISCLOSURES)
+    write_parquet_overwrite(silver.clean_disclosures(read_disclosures(spark, folder), processed_at), path)
+    return spark.read.parquet(path)
+
+
 def dashboard_from_gold(
     spark: SparkSession, folder: str, snapshot_date: date = DEFAULT_SNAPSHOT_DATE, lake: Lake | None = None,
 ) -> DataFrame:

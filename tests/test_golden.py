@@ -319,3 +319,15 @@ def test_silver_summary_is_not_rounded(silver_df):
     assert (row["total_records"], row["companies"], row["unplanned_events"]) == (12, 3, 8)
     assert (str(row["first_start_date"]), str(row["last_start_date"])) == ("2024-03-31", "2025-04-01")
     assert row["avg_duration_minutes"] == pytest.approx(30460 / 12) and row["unplanned_share"] == pytest.approx(8 / 12)
+
+
+def test_disclosure_numbers_filed_as_text(spark):
+    # Made-up values: (value, text, number it states, where that comes from).
+    cases = [
+        (2.5, "9", 2.5, "number"), (None, " 1,204\u00a0", 1204.0, "text_number"), (float("nan"), "-1,234,567.50", -1234567.5, "text_number"),
+        (None, "+12", 12.0, "text_number"), (None, "1,20", None, "text"), (None, "1234,567", None, "text"), (None, "0.5%", None, "text"),
+        (None, "5.", None, "text"), (None, ".5", None, "text"), (None, "1e3", None, "text"), (None, "", None, "text"), (None, None, None, "missing"),
+    ]
+    rows = spark.createDataFrame([(i, v, t) for i, (v, t, *_) in enumerate(cases)] * 2, "id int, value double, text_value string")
+    found = silver.clean_disclosures(rows, PROCESSED_AT).orderBy("id").collect()
+    assert [(r.id, r.text_value, r.numeric_value, r.value_kind) for r in found] == [(i, t, n, k) for i, (_, t, n, k) in enumerate(cases)]
