@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridlake.llm import huffman, jaccard_join, merkle, mixing, packing, quality, repeats, rollups, toxicity, url_rules
+from gridlake.llm import huffman, jaccard_join, merkle, mixing, packing, quality, repeats, rollups, stages, toxicity, url_rules
 from gridlake.llm.components import components
 from gridlake.llm.queries import tokenizer_path
 from gridlake.llm.tokens import token_table
@@ -250,3 +250,32 @@ def test_quality_counts_match_brute_force(docs, rows):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
             len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(covered))
         assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
+
+
+STAGES = [stages.passing_quality, stages.one_of_each_group, stages.without_repeated_passages, stages.mixed]
+
+
+def test_operators_accept_empty_tables(spark):
+    none = spark.createDataFrame([], SCHEMA)
+    for stage in STAGES:
+        assert stage(none).count() == 0
+        assert stage(none).columns == none.columns
+    assert huffman.encoded_documents(none, tokenizer_path(), tempfile.mkdtemp() + "/t").count() == 0
+    assert packing.packed_pieces(none, tokenizer_path()).count() == 0
+    assert mixing.words_taken(none).count() == 0
+    assert url_rules.judge_urls(none.withColumnRenamed("text", "url"), url_rules.rule_table(spark)).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    assert toxicity.score(none, toxicity.train(none, labels)).count() == 0
+
+
+def test_stages_keep_rows_with_nulls_and_repeated_ids(spark):
+    say = lambda seed, n: " ".join(f"w{random.Random(seed * 1000 + i).randint(0, 10**6)}" for i in range(n))
+    # Ids are unique but for 3, which a repeated row and a changed row share; one id is missing.
+    rows = [(None, say(1, 90)), (2, None), (3, say(3, 80)), (3, say(3, 80)), (3, say(4, 70)), (5, ""), (6, say(6, 300))]
+    docs = spark.createDataFrame([(i, t, None, None, 0, None, None, None) for i, t in rows], SCHEMA)
+    ids = lambda df: sorted((r[0] or 0) for r in df.select("doc_id").collect())
+    assert ids(stages.passing_quality(docs)) == [0, 3, 3, 3, 6]
+    assert ids(stages.one_of_each_group(docs)) == [0, 2, 3, 3, 3, 5, 6]
+    assert set(ids(stages.without_repeated_passages(docs))) >= {0, 3, 6}
+    # One source is taken exactly once.
+    assert ids(stages.mixed(docs)) == [0, 3, 3, 3, 6]
