@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.lineage import materialise
-from gridlake.plans import approx, gold, jobs, raw, reports, silver
+from gridlake.plans import approx, gold, jobs, planning, raw, reports, silver
 from gridlake.session import new_run_folder, use_utc
 from gridlake.sources.lake import Lake, write_parquet_overwrite
 from gridlake.sources.tables import (
@@ -103,6 +103,23 @@ def regulatory_year_performance(spark: SparkSession, folder: str) -> DataFrame:
     return gold.regulatory_year_performance(silver_frame(spark, folder))
 
 
+# --- planning and upkeep --------------------------------------------------------------------
+
+def storm_adjusted_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Unplanned SAIDI per company with and without major event days, ranked without them."""
+    return planning.storm_adjusted_performance(silver_frame(spark, folder))
+
+
+def peak_concurrent_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per company and month, the most interruptions open and customers without power at one moment."""
+    return planning.peak_concurrent_outages(silver_frame(spark, folder))
+
+
+def cause_mapping_suggestions(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
+    """Each cause spelling the vocabulary lacks, with the closest listed spelling and its category."""
+    return planning.cause_mapping_suggestions(read_interruptions(spark, folder), max_distance)
+
+
 # --- dashboard and reports on gold ----------------------------------------------------
 
 def industry_kpis(spark: SparkSession, folder: str) -> DataFrame:
