@@ -408,6 +408,31 @@ def snapshot_changes(bronze: DataFrame) -> DataFrame:
     return per_day.select(F.col("_target").alias(SNAPSHOT_COLUMN), "rows", "rows_added", "rows_removed")
 
 
+def landed_row_history(bronze: DataFrame) -> DataFrame:
+    """Each landed row once per run of consecutive landed days that hold it equally often.
+
+    Adds ``first_day``, ``last_day``, ``copies`` (per day) and ``is_current``. A day is rebuilt from
+    the rows whose run covers it, each taken ``copies`` times. Rows are the same when every
+    column but the landing stamp and day is; NaN is a value of its own here, so that nothing is lost.
+    """
+    content = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
+    # One value per landing day.
+    days = sorted(r[0] for r in bronze.select(SNAPSHOT_COLUMN).distinct().collect() if r[0] is not None)
+    landed = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    per_day = bronze.groupBy(*content, SNAPSHOT_COLUMN).agg(F.count(F.lit(1)).alias("_copies")).where(
+        F.col(SNAPSHOT_COLUMN).isNotNull())
+    found = per_day.groupBy(*content).agg(F.sort_array(F.collect_list(F.struct(
+        F.array_position(landed, F.col(SNAPSHOT_COLUMN)).alias("place"), F.col(SNAPSHOT_COLUMN).alias("day"),
+        F.col("_copies").alias("copies")))).alias("_days"))
+    goes_on = lambda a, b: F.coalesce((a["place"] + 1 == b["place"]) & (a["copies"] == b["copies"]), F.lit(False))
+    firsts = F.filter("_days", lambda x, i: (i == 0) | ~goes_on(F.get("_days", i - 1), x))
+    lasts = F.filter("_days", lambda x, i: ~goes_on(x, F.get("_days", i + 1)))
+    runs = found.select(*content, F.explode(F.zip_with(firsts, lasts, lambda a, b: F.struct(
+        a["day"].alias("first_day"), b["day"].alias("last_day"), a["copies"].alias("copies")))).alias("_run"))
+    latest = F.lit(days[-1] if days else None).cast("date")
+    return runs.select(*content, "_run.*", (F.col("_run.last_day") == latest).alias("is_current"))
+
+
 def corrected_events(bronze: DataFrame) -> DataFrame:
     """Per landed day after the first: events whose end time changed since the previous landed day.
 
@@ -506,3 +531,24 @@ SELECT day AS snapshot_date, previous_day AS previous_snapshot_date,
   ends_removed, ends_added
 FROM per_event WHERE ends_removed > 0 AND ends_added > 0
 """
+
+LANDED_ROW_HISTORY_SQL = """
+WITH per_day AS (
+  SELECT * EXCLUDE (ingested_at), count(*) AS copies FROM bronze_interruptions GROUP BY ALL
+),
+days AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS place
+  FROM (SELECT DISTINCT snapshot_date FROM bronze_interruptions)
+),
+islands AS (
+  SELECT *, place - row_number() OVER (
+    PARTITION BY edb, disc_yr, interruption_identifier, start_datetime, end_datetime, planned_or_unplanned, cause,
+      saidi_value, saifi_value, subnetwork, explanation, customers_interrupted, source, copies
+    ORDER BY place) AS island
+  FROM per_day JOIN days USING (snapshot_date)
+)
+SELECT * EXCLUDE (island) FROM (
+  SELECT * EXCLUDE (snapshot_date, place, copies), min(snapshot_date) AS first_day, max(snapshot_date) AS last_day,
+    copies, max(snapshot_date) = (SELECT max(snapshot_date) FROM days) AS is_current
+  FROM islands GROUP BY ALL)
+"""

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from gridlake.functions.causes import CAUSE_VOCABULARY, clean_cause_key, is_listed
 from gridlake.functions.durations import month_after, month_bucket, month_start_instant, utc_date, utc_instant
 from gridlake.functions.rounding import r2, sum_or_zero
+from gridlake.operators.dedupe import dedupe_rows
 from gridlake.operators.lineage import materialise
 from gridlake.plans.sql_common import MONTH_SQL, SILVER_CTES, r_sql
 
+# Disclosure categories of planned and unplanned interruptions.
+CLASS_PLANNED, CLASS_UNPLANNED = "Class B", "Class C"
+
 
 def storm_adjusted_performance(silver: DataFrame) -> DataFrame:
     """Unplanned SAIDI per company with and without its major event days, ranked without them.
@@ -79,6 +83,30 @@ def peak_concurrent_outages(silver: DataFrame, first_month: str = "2024-04", las
         F.timestamp_micros(-F.col("peak.before")).alias("peak_open_at"), "peak_customers")
 
 
+def reported_count_reconciliation(silver: DataFrame, disclosures: DataFrame) -> DataFrame:
+    """Interruptions per company, year and class against the yearly counts that companies filed.
+
+    Both sides are counted first and then laid on top of each other, so only small tables meet.
+    """
+    none = F.lit(None).cast("double")
+    events = silver.where(F.col("edb").isNotNull() & F.col("disc_yr").isNotNull()).groupBy(
+        "edb", "disc_yr", F.when(F.col("is_unplanned"), CLASS_UNPLANNED).otherwise(CLASS_PLANNED).alias("class")).agg(
+        F.count(F.lit(1)).alias("events"), F.max(none).alias("filed"))
+    counts = disclosures.where(
+        (F.col("schedule") == "SCH 10(i)") & (F.col("units") == "interruptions")
+        & F.col("category").isin(CLASS_PLANNED, CLASS_UNPLANNED) & (F.col("obs_yr") == F.col("disc_yr"))
+        & F.col("value").isNotNull() & ~F.isnan("value"))
+    filed = dedupe_rows(counts).groupBy("edb", "disc_yr", F.col("category").alias("class")).agg(
+        F.lit(0).cast("long").alias("events"), F.sum("value").alias("filed"))
+    both = events.unionByName(filed).groupBy("edb", "disc_yr", "class").agg(
+        F.sum("events").alias("events"), F.sum("filed").alias("filed_events"))
+    # Years without any event are outside the interruption file.
+    covered = both.withColumn("_in_year", F.sum("events").over(Window.partitionBy("disc_yr"))).where("_in_year > 0")
+    status = F.when(F.col("filed_events").isNull(), "not_filed").when(
+        F.abs(F.col("events") - F.col("filed_events")) < 0.5, "match").otherwise("differs")
+    return covered.drop("_in_year").withColumn("status", status)
+
+
 def cause_mapping_suggestions(raw: DataFrame, max_distance: int = 3) -> DataFrame:
     """Each cause spelling that the vocabulary lacks, with the closest listed one and its category.
 
@@ -136,3 +164,22 @@ SELECT edb, {MONTH_SQL} AS month, max(open) AS peak_open,
   arg_max(start_datetime, (open, -epoch_us(start_datetime))) AS peak_open_at, max(customers)::BIGINT AS peak_customers
 FROM levels GROUP BY ALL
 """
+
+REPORTED_COUNT_RECONCILIATION_SQL = f"""
+WITH {SILVER_CTES},
+events AS (
+  SELECT edb, disc_yr, CASE WHEN is_unplanned THEN 'Class C' ELSE 'Class B' END AS class, count(*) AS events
+  FROM silver WHERE edb IS NOT NULL AND disc_yr IS NOT NULL GROUP BY ALL
+),
+filed AS (
+  SELECT edb, disc_yr, category AS class, sum(value) AS filed_events
+  FROM (SELECT DISTINCT * FROM disclosures)
+  WHERE schedule = 'SCH 10(i)' AND units = 'interruptions' AND category IN ('Class B', 'Class C') AND obs_yr = disc_yr
+    AND value IS NOT NULL AND NOT isnan(value) AND disc_yr IN (SELECT disc_yr FROM events)
+  GROUP BY ALL
+)
+SELECT edb, disc_yr, class, coalesce(events, 0) AS events, filed_events,
+  CASE WHEN filed_events IS NULL THEN 'not_filed'
+    WHEN abs(coalesce(events, 0) - filed_events) < 0.5 THEN 'match' ELSE 'differs' END AS status
+FROM events FULL JOIN filed USING (edb, disc_yr, class)
+"""

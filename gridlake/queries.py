@@ -115,6 +115,18 @@ def peak_concurrent_outages(spark: SparkSession, folder: str) -> DataFrame:
     return planning.peak_concurrent_outages(silver_frame(spark, folder))
 
 
+def reported_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Interruptions per company, year and class against the yearly counts that companies filed."""
+    return planning.reported_count_reconciliation(silver_frame(spark, folder), read_disclosures(spark, folder))
+
+
+def landed_row_history(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Fold all landed days into a stored history that holds each unchanged row once."""
+    path = (lake or _fresh_lake(spark, "history")).silver("landed_row_history")
+    write_parquet_overwrite(jobs.landed_row_history(read_bronze_interruptions(spark, folder)), path)
+    return spark.read.parquet(path)
+
+
 def cause_mapping_suggestions(spark: SparkSession, folder: str, max_distance: int = 3) -> DataFrame:
     """Each cause spelling the vocabulary lacks, with the closest listed spelling and its category."""
     return planning.cause_mapping_suggestions(read_interruptions(spark, folder), max_distance)
@@ -172,16 +184,17 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Consistency checks across the cleaning audit and the three gold tables.
 
     The distinct raw rows, narrowed to the columns the gold tables read, are
-    stored once; the audit and all three tables are derived from that copy,
-    so the full-row de-duplication runs once.
+    stored once; the audit, the trend and one aggregate for the other two
+    tables each read that copy once. The two tables are stored before the
+    checks, which then only read a row per company or cause.
     """
     distinct = materialise(silver.distinct_for_gold(read_interruptions(spark, folder)))
     kept = distinct.where(silver.valid_duration())
-    cube = reports.reliability_cube(kept)
+    cube = materialise(reports.reliability_cube(kept))
     return reports.gold_validation(
         silver.audit_from_copies(distinct, "_copies"),
-        reports.performance_from_cube(cube, None),
-        reports.breakdown_from_cube(cube, None),
+        materialise(reports.performance_from_cube(cube, None)),
+        materialise(reports.breakdown_from_cube(cube, None)),
         gold.monthly_trend(kept, None),
     )
 

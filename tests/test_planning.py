@@ -7,7 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from gridlake.functions.causes import CAUSE_VOCABULARY
-from gridlake.plans import planning
+from gridlake.plans import jobs, planning
 
 
 def at(text: str) -> datetime:
@@ -68,3 +68,19 @@ def test_suggestions_match_brute_force(spark):
         distance, near = min((edit_distance(key, k), k) for k in CAUSE_VOCABULARY)
         expected[key] = (rows, near, CAUSE_VOCABULARY[near], distance) if distance <= 3 else (rows, None, None, distance)
     assert found == expected
+
+
+def test_history_rebuilds_every_landed_day(spark):
+    nan, days = float("nan"), [date(2026, 6, d) for d in (1, 2, 5, 6)]
+    landed = {"same": [1, 1, 1, 1], "twice": [2, 2, 1, 1], "back": [1, 0, 1, 0], "new": [0, 0, 0, 3]}
+    rows = [(name, value, day, day) for name, counts in landed.items() for day, n in zip(days, counts)
+            for value in [nan if name == "same" else None] * n]
+    rows += [("same", None, days[0], days[0])]  # differs from the row with NaN
+    bronze = spark.createDataFrame(rows, "edb string, saidi_value double, snapshot_date date, ingested_at date")
+    found = [(r.edb, str(r.saidi_value), days.index(r.first_day), days.index(r.last_day), r.copies, r.is_current)
+             for r in jobs.landed_row_history(bronze).collect()]
+    assert sorted(found) == [
+        ("back", "None", 0, 0, 1, False), ("back", "None", 2, 2, 1, False), ("new", "None", 3, 3, 3, True),
+        ("same", "None", 0, 0, 1, False), ("same", "nan", 0, 3, 1, True),
+        ("twice", "None", 0, 1, 2, False), ("twice", "None", 2, 3, 1, True)]
+    assert jobs.landed_row_history(bronze.limit(0)).count() == 0
