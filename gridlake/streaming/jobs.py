@@ -154,42 +154,29 @@ def monthly_trend_stream(
     _keep_table(per_company, gold.finish_monthly_trend, sink, checkpoint)
 
 
-def cleaning_audit_stream(raw_for_reads: DataFrame, raw_for_rows: DataFrame, sink: str, checkpoint: str) -> None:
-    """Running audit counts as two queries over the same source.
+AUDIT_COUNTS = ("rows_read", "distinct_rows", "invalid_duration_removed", "rows_kept")
 
-    One counts every row read; the other removes repeats across the stream
-    and counts distinct, invalid and kept rows. Each keeps one-row state and
-    its own checkpoint; the audit row combines their stored results.
+
+def cleaning_audit_stream(raw: DataFrame, sink: str, checkpoint: str) -> None:
+    """Running audit counts in one query, so that all of them cover the same files at any time.
+
+    Every row read counts once on its own; the rows left after removing repeats
+    across the stream count as distinct and as invalid or kept.
     """
-    reads = raw_for_reads.agg(F.count(F.lit(1)).alias("rows_read"))
-    _keep_table(reads, lambda b, t: b, f"{sink}/reads", f"{checkpoint}/reads")
-    distinct = silver.with_duration(stream_distinct_rows(raw_for_rows)).agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(~F.coalesce(silver.valid_duration(), F.lit(False))).alias("invalid_duration_removed"),
-        F.count_if(silver.valid_duration()).alias("rows_kept"),
-    )
-    _keep_table(distinct, lambda b, t: b, f"{sink}/distinct", f"{checkpoint}/distinct")
+    def counted(rows: DataFrame, **counts) -> DataFrame:
+        return rows.select(*[counts.get(c, F.lit(0)).cast("long").alias(c) for c in AUDIT_COUNTS])
+
+    valid = F.coalesce(silver.valid_duration(), F.lit(False))
+    distinct = counted(silver.with_duration(stream_distinct_rows(raw)),
+                       distinct_rows=F.lit(1), invalid_duration_removed=~valid, rows_kept=valid)
+    both = counted(raw, rows_read=F.lit(1)).unionByName(distinct)
+    _keep_table(both.agg(*[F.sum(c).alias(c) for c in AUDIT_COUNTS]), lambda b, t: b, sink, checkpoint)
 
 
 def read_cleaning_audit(spark: SparkSession, sink: str) -> DataFrame:
-    """The audit row from the two stored running counts."""
-    reads = spark.read.parquet(f"{sink}/reads").select(
-        F.col("rows_read").cast("long").alias("rows_read"),
-        F.lit(None).cast("long").alias("distinct_rows"),
-        F.lit(None).cast("long").alias("invalid_duration_removed"),
-        F.lit(None).cast("long").alias("rows_kept"),
-    )
-    distinct = spark.read.parquet(f"{sink}/distinct").select(
-        F.lit(None).cast("long").alias("rows_read"),
-        F.col("distinct_rows").cast("long"),
-        F.col("invalid_duration_removed").cast("long"),
-        F.col("rows_kept").cast("long"),
-    )
-    both = reads.unionByName(distinct).agg(
-        *[F.coalesce(F.max(c), F.lit(0)).cast("long").alias(c)
-          for c in ("rows_read", "distinct_rows", "invalid_duration_removed", "rows_kept")]
-    )
-    return both.select(
+    """The audit row from the stored running counts."""
+    counts = spark.read.parquet(sink).select(*[F.coalesce(c, F.lit(0)).alias(c) for c in AUDIT_COUNTS])
+    return counts.select(
         "rows_read",
         (F.col("rows_read") - F.col("distinct_rows")).alias("duplicates_removed"),
         "invalid_duration_removed",
@@ -250,9 +237,6 @@ def stream_cleaning_audit(spark: SparkSession, folder: str, run_folder: str | No
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Running cleaning counts over a stream; returns the audit row."""
     run = _run_folder(spark, "stream-audit", run_folder)
-    cleaning_audit_stream(
-        read_stream(spark, folder, RAW_TABLE, max_files_per_trigger),
-        read_stream(spark, folder, RAW_TABLE, max_files_per_trigger),
-        f"{run}/counts", f"{run}/_checkpoint",
-    )
+    cleaning_audit_stream(read_stream(spark, folder, RAW_TABLE, max_files_per_trigger),
+                          f"{run}/counts", f"{run}/_checkpoint")
     return read_cleaning_audit(spark, f"{run}/counts")
