@@ -185,16 +185,16 @@ def gold_validation(spark: SparkSession, folder: str) -> DataFrame:
 
     The distinct raw rows, narrowed to the columns the gold tables read, are
     stored once; the audit, the trend and one aggregate for the other two
-    tables each read that copy once. The two tables are stored before the
-    checks, which then only read a row per company or cause.
+    tables each read that copy once. That aggregate is stored too, so the
+    checks never go back to the rows.
     """
     distinct = materialise(silver.distinct_for_gold(read_interruptions(spark, folder)))
     kept = distinct.where(silver.valid_duration())
     cube = materialise(reports.reliability_cube(kept))
     return reports.gold_validation(
         silver.audit_from_copies(distinct, "_copies"),
-        materialise(reports.performance_from_cube(cube, None)),
-        materialise(reports.breakdown_from_cube(cube, None)),
+        reports.performance_from_cube(cube, None),
+        reports.breakdown_from_cube(cube, None),
         gold.monthly_trend(kept, None),
     )
 
