@@ -154,9 +154,10 @@ def _runs_to_compare(batches):
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of the suffixes at ``starts`` by their first 128 bytes, and common prefixes of neighbours.
+    """Order of the suffixes at ``starts`` by their first 256 bytes, and common prefixes of neighbours.
 
-    ``data`` ends in zeros; ranks of 8 bytes are doubled until they cover 128.
+    No run is longer. ``data`` ends in 128 zeros at least; ranks of 8 bytes are doubled until
+    they cover 128, and two of these order a suffix.
     """
     words = np.zeros(len(data), np.uint64)
     for k in range(8):
@@ -171,7 +172,7 @@ def suffix_array(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
             second = np.concatenate([low[width:], np.full(width, low[-1])])
         levels.append(np.unique((low << np.uint64(32)) | second, return_inverse=True)[1].astype(np.uint64))
         width *= 2
-    order = starts[np.argsort(levels[-1][starts], kind="stable")]
+    order = starts[np.argsort((levels[-1][starts] << np.uint64(32)) | levels[-1][starts + 128], kind="stable")]
     common = np.zeros(len(order), np.int64)
     i, j = order[:-1].copy(), order[1:].copy()
     for level, width in zip([levels[-1], *reversed(levels)], [128, 128, 64, 32, 16, 8]):
@@ -188,7 +189,8 @@ def maximal_repeats(runs: list[bytes]) -> list[tuple[int, np.ndarray, np.ndarray
     """Maximal repeats of ``LEAST`` bytes or more over distinct strings: length, strings and offsets of all occurrences."""
     sizes = np.array([len(r) for r in runs], np.int64)
     begins = np.cumsum(sizes + 1) - sizes - 1
-    data = np.frombuffer(b"\0".join(runs) + bytes(129), np.uint8)
+    # UTF-8 has no byte 255: where a string ends, it differs from all that go on.
+    data = np.frombuffer(b"\xff".join(runs) + b"\xff" + bytes(128), np.uint8)
     count = sizes - LEAST + 1
     owner = np.repeat(np.arange(len(runs)), count)
     offset = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)

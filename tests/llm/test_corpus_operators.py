@@ -143,6 +143,16 @@ def test_maximal_repeats_have_all_occurrences():
     assert found == {(120, ((0, 1), (1, 1))), (110, ((0, 1), (1, 1), (2, 1)))}
 
 
+@pytest.mark.parametrize("byte, rest", [(b"x", b"2" * 20), (b"\0", b"")])
+def test_maximal_repeats_of_more_than_128_bytes(byte, rest):
+    letters = bytes(random.Random(4).choices(range(97, 123), k=134))
+    shared = letters[:130] + byte + letters[130:]
+    # The second string parts from the others after 130 bytes, or ends there.
+    runs = [shared + b"1" * 20, shared[:130] + rest, shared + b"3" * 20]
+    found = {(size, tuple(sorted(o.tolist()))) for size, o, at in repeats.maximal_repeats(runs) if not at.any()}
+    assert found == {(135, (0, 2)), (130, (0, 1, 2))}
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
