@@ -33,11 +33,6 @@ ANCHOR = 32
 REACH = LEAST - ANCHOR + 1
 
 
-def text_id(text: bytes) -> int:
-    """A 64-bit name that equal texts share."""
-    return int(np.uint64(xxhash.xxh3_64_intdigest(text)).astype(np.int64))
-
-
 def slice_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of the texts (null: none) and where each begins and the last ends."""
     texts = texts.fill_null("")
@@ -76,8 +71,8 @@ def _anchor_rows(blocks: int):
         seen = set()
         for table in text_slices(batches, "text", SLICE_BYTES):
             data, offsets = slice_bytes(table["text"].combine_chunks())
-            names = [text_id(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            fresh = np.array([not (x in seen or seen.add(x)) for x in names], bool)
+            names = table["text_id"].to_numpy()
+            fresh = np.array([not (x in seen or seen.add(x)) for x in names.tolist()], bool)
             text, _, _, place, hashes = anchored_runs(data, offsets)
             keep = fresh[text]
             text, place, hashes = text[keep], place[keep], hashes[keep]
@@ -91,7 +86,7 @@ def _anchor_rows(blocks: int):
             text = text[order]
             yield pa.RecordBatch.from_arrays([
                 pa.array(used.astype(np.int32)), binary_column((hashes[order] & np.uint64(0xFFFFFFFF)).astype("<u4"), bounds),
-                binary_column(np.array(names, "<i8")[text], bounds),
+                binary_column(names[text], bounds),
                 binary_column((place[order] - offsets[text]).astype("<u4"), bounds)], ["block", "anchors", "texts", "places"])
     return emit
 
@@ -127,30 +122,31 @@ def _repeated_anchors(batches):
 
 def _runs_to_compare(batches):
     """The runs around repeated anchors; equal runs of a task after the first are repeats already."""
-    names = ["anchor", "doc_id", "start", "length", "run"]
-    first_seen: dict[bytes, tuple[int, int]] = {}
+    names = ["anchor", "doc_id", "text_id", "start", "length", "run"]
+    first_seen: dict[bytes, tuple[int, int, int]] = {}
     for table in text_slices(batches, "text", SLICE_BYTES):
         data, offsets = slice_bytes(table["text"].combine_chunks())
-        doc_ids = table["doc_id"].to_pylist()
+        owners = list(zip(table["doc_id"].to_pylist(), table["text_id"].to_pylist()))
         text, first, last, place, hashes = anchored_runs(data, offsets)
-        wanted = [np.concatenate([np.frombuffer(p, "<u4") for p in cell]) + o if text_id(data[o:e]) == name else np.zeros(0, np.int64)
-                  for cell, name, o, e in zip(table["places"].to_pylist(), table["text_id"].to_pylist(), offsets[:-1], offsets[1:])]
+        wanted = [np.concatenate([np.frombuffer(p, "<u4") for p in cell]) + o for cell, o in zip(table["places"].to_pylist(), offsets[:-1])]
         mark = np.zeros(len(data) + 1, bool)
         mark[np.concatenate(wanted).astype(np.int64)] = True
         rows: list[tuple] = []
         keep = mark[place]
         raw = data.tobytes()
         for t, a, b, h in zip(text[keep].tolist(), first[keep].tolist(), last[keep].tolist(), hashes[keep].view(np.int64).tolist()):
-            run, at = raw[a:b + LEAST], (doc_ids[t], a - int(offsets[t]))
+            run, at = raw[a:b + LEAST], (*owners[t], a - int(offsets[t]))
             name = xxhash.xxh3_128_digest(run)
             before = first_seen.get(name)
-            if before is not None and before <= at:
-                rows.append((h, doc_ids[t], at[1], len(run), None))
+            if before == at:  # the same document in a repeated row
+                continue
+            if before is not None and before < at:
+                rows.append((h, *at, len(run), None))
             else:
                 first_seen[name] = at
-                rows.append((h, doc_ids[t], at[1], len(run), run))
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, types)], names)
+                rows.append((h, *at, len(run), run))
+        types = [pa.int64()] * 5 + [pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, types)], names)
 
 
 def suffix_array(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -222,33 +218,32 @@ def maximal_repeats(runs: list[bytes]) -> list[tuple[int, np.ndarray, np.ndarray
 
 def _repeats(batches):
     """Occurrences of maximal repeats but for the first of each, from rows sorted by anchor."""
-    names = ["doc_id", "start", "length"]
+    names = ["doc_id", "text_id", "start", "length"]
 
-    def compare(group: dict[bytes, list[tuple[int, int]]]):
+    def later(places: set[tuple[int, int, int]], size: int):
+        first = min(places)
+        return [(*p, size) for p in places if p != first]
+
+    def compare(group: dict[bytes, set[tuple[int, int, int]]]):
         """``group``: the distinct runs of some anchors with all places, to which equal runs add nothing new."""
-        out = []
-        for run, places in group.items():
-            places.sort()
-            out += [(*p, len(run)) for p in places[1:]]
-        runs = list(group)
+        out = [x for run, places in group.items() for x in later(places, len(run))]
+        runs, firsts = list(group), [min(places) for places in group.values()]
         for size, owners, offsets in maximal_repeats(runs) if len(runs) > 1 else []:
-            places = sorted((group[runs[o]][0][0], group[runs[o]][0][1] + d) for o, d in zip(owners.tolist(), offsets.tolist()))
-            out += [(*p, size) for p in places[1:]]
+            out += later({(*firsts[o][:2], firsts[o][2] + d) for o, d in zip(owners.tolist(), offsets.tolist())}, size)
         return out
 
     group, held, last, alone = {}, 0, None, {}
     for batch in batches:
         out = []
-        for anchor, doc_id, start, length, run in zip(*(c.to_pylist() for c in batch.columns)):
+        for anchor, doc_id, text_id, start, length, run in zip(*(c.to_pylist() for c in batch.columns)):
             if run is None:
-                out.append((doc_id, start, length))
+                out.append((doc_id, text_id, start, length))
                 continue
             if anchor != last:
                 # Anchors with one distinct run have nothing to compare beyond its copies.
                 if len(alone) == 1:
                     (one, places), = alone.items()
-                    places.sort()
-                    out += [(*p, len(one)) for p in places[1:]]
+                    out += later(places, len(one))
                 else:
                     group.update(alone)
                     held += sum(map(len, alone))
@@ -256,7 +251,7 @@ def _repeats(batches):
                 if held > SLICE_BYTES:
                     out += compare(group)
                     group, held = {}, 0
-            alone.setdefault(run, []).append((doc_id, start))
+            alone.setdefault(run, set()).add((doc_id, text_id, start))
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)], names)
     group.update(alone)
@@ -287,27 +282,19 @@ def _cut(batches):
 
 
 def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """All occurrences of repeated strings but the first: ``doc_id``, ``start``, ``length`` (bytes), overlaps included.
+    """All occurrences of repeated strings but the first: ``doc_id``, ``text_id``, ``start``, ``length`` (bytes), overlaps included.
 
-    ``texts`` has one document for each distinct text (``text_id``, ``holder``); others are not searched.
+    ``texts`` has one document for each distinct text (``doc_id``, ``text_id``); others are not searched.
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    anchors = docs.select("text").mapInArrow(_anchor_rows(2 * n), "block int, anchors binary, texts binary, places binary")
+    anchors = docs.select("text_id", "text").mapInArrow(_anchor_rows(2 * n), "block int, anchors binary, texts binary, places binary")
     repeated = anchors.repartition(n, "block").mapInArrow(_repeated_anchors, "text_id long, places binary")
     repeated = repeated.groupBy("text_id").agg(F.collect_list("places").alias("places")).join(texts, "text_id")
-    searched = docs.select("doc_id", "text").join(repeated, F.col("doc_id") == F.col("holder")).drop("holder")
-    runs = searched.mapInArrow(_runs_to_compare, "anchor long, doc_id long, start long, length long, run binary")
+    searched = docs.join(repeated, ["doc_id", "text_id"])
+    runs = searched.mapInArrow(_runs_to_compare, "anchor long, doc_id long, text_id long, start long, length long, run binary")
     spread = F.when(F.col("run").isNull(), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
     return runs.withColumn("anchor", spread).repartition(n, "anchor").sortWithinPartitions("anchor").mapInArrow(
-        _repeats, "doc_id long, start long, length long")
-
-
-def _name_texts(batches):
-    for table in text_slices(batches, "text", SLICE_BYTES):
-        data, offsets = slice_bytes(table["text"].combine_chunks())
-        names = [text_id(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-        yield pa.RecordBatch.from_arrays([
-            table["doc_id"].combine_chunks(), pa.array(names, pa.int64()), pa.array(np.diff(offsets))], ["doc_id", "text_id", "size"])
+        _repeats, "doc_id long, text_id long, start long, length long")
 
 
 def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -317,17 +304,22 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     document with a smaller ``doc_id`` (null first) or earlier in the same one. Adds ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept_sha256`` (of the bytes that
     remain) and ``kept``, their text without characters that a cut has split.
-    Null texts are empty. Rows with the same ``doc_id`` count as one document.
+    Null texts are empty. Rows with the same ``doc_id`` and text count as one document; different
+    texts with one ``doc_id`` are documents of their own, ordered by a hash of the text.
     """
     share_package(docs.sparkSession)
-    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "text")
-    named = store(keyed.mapInArrow(_name_texts, "doc_id long, text_id long, size long"), "texts").where(f"size >= {LEAST}")
-    texts = named.groupBy("text_id").agg(F.min("doc_id").alias("holder"))
+    key = [F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_id")]
+    keyed = docs.select(*key, "text")
+    named = store(keyed.select("doc_id", "text_id", F.octet_length("text").cast("long").alias("size")).where(f"size >= {LEAST}"), "texts")
+    texts = named.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
     # A later copy of a whole text repeats from its first byte to its last.
-    copies = named.join(texts, "text_id").where("doc_id > holder").select("doc_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("length"))
-    spans = store(repeated_spans(keyed, texts).unionByName(copies).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "length")).alias("spans")), "spans").withColumnRenamed("doc_id", "_edited")
-    kept = docs.select(*keep, F.col("text").alias("_text"), F.coalesce("doc_id", F.lit(NO_ID)).alias("_key"))
-    joined = kept.join(spans, F.col("_key") == F.col("_edited"), "left").drop("_key", "_edited")
+    copies = named.join(texts.withColumnRenamed("doc_id", "_holder"), "text_id").where("doc_id > _holder").select(
+        "doc_id", "text_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("length")).distinct()
+    spans = store(repeated_spans(keyed, texts).unionByName(copies).groupBy("doc_id", "text_id").agg(
+        F.collect_list(F.struct("start", "length")).alias("spans")), "spans")
+    spans = spans.withColumnsRenamed({"doc_id": "_edited", "text_id": "_edited_text"})
+    kept = docs.select(*keep, F.col("text").alias("_text"), *(k.alias(name) for k, name in zip(key, ["_key", "_key_text"])))
+    joined = kept.join(spans, (F.col("_key") == F.col("_edited")) & (F.col("_key_text") == F.col("_edited_text")), "left").drop(
+        "_key", "_key_text", "_edited", "_edited_text")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.select(keep).schema) if keep else ""
     return joined.mapInArrow(_cut, f"{schema}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string")

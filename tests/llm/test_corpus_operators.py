@@ -153,6 +153,19 @@ def test_maximal_repeats_of_more_than_128_bytes(byte, rest):
     assert found == {(135, (0, 2)), (130, (0, 1, 2))}
 
 
+def test_repeated_rows_and_missing_ids_lose_only_repeats(spark):
+    say = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh ", k=n))
+    passage = say(1, 300)
+    # Made-up texts. Ids 1 and 3 have repeated rows, 5 has two texts, and two ids are missing.
+    rows = [(1, say(2, 50) + passage), (1, say(2, 50) + passage), (2, passage + say(3, 50)), (3, say(4, 200)), (3, say(4, 200)),
+            (5, say(5, 900) + passage), (5, say(6, 120)), (None, say(7, 700) + say(8, 150)), (None, say(8, 150) + say(9, 20))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = Counter((r.doc_id, r.n_bytes, r.n_removed) for r in repeats.without_repeats(docs, ["doc_id"]).collect())
+    missing = [{(None, 850, 150), (None, 170, 0)}, {(None, 850, 0), (None, 170, 150)}]
+    assert {x for x in found if x[0] is None} in missing
+    assert {x: n for x, n in found.items() if x[0]} == {(1, 350, 0): 2, (2, 350, 300): 1, (3, 200, 0): 2, (5, 1200, 300): 1, (5, 120, 0): 1}
+
+
 def test_near_duplicates_match_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
