@@ -10,7 +10,11 @@ to the left of its members differ. Every group comes with all of its occurrences
 passage longer than a run appears as several overlapping groups.
 
 Copies of a whole text, and equal runs within a task, are told apart by hash and go on
-once, so a passage that a third of all documents share does not fill one task.
+once. The runs at the ends of a passage also hold each document's own text and all differ.
+So where an anchor has more than ``MOST_RUNS`` places, its runs are not brought together:
+each of their strings of ``LEAST`` bytes is dealt out by its own hash, and all its places
+but the first are repeats. This removes the same bytes, and a passage that a third of all
+documents share does not fill one task.
 """
 
 from __future__ import annotations
@@ -31,6 +35,12 @@ LEAST = 100
 NO_ID = -(1 << 63)
 ANCHOR = 32
 REACH = LEAST - ANCHOR + 1
+# Runs of one anchor that meet in one task.
+MOST_RUNS = 4096
+# Strings whose first place a task remembers at a time.
+MOST_SEEN = 1 << 19
+# Marks places (below 2^31) whose anchor has more than MOST_RUNS.
+MANY = np.uint32(1 << 31)
 
 
 def slice_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,60 +101,93 @@ def _anchor_rows(blocks: int):
     return emit
 
 
-def _repeated_anchors(batches):
-    """Per text the places of its anchors that occur again, in it or in another text."""
-    parts = []
-    for batch in batches:
-        for block, *cells in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-            anchors, texts, places = (np.frombuffer(c.as_buffer(), t) for c, t in zip(cells, ("<u4", "<i8", "<u4")))
-            parts.append((anchors.astype(np.uint64) | np.uint64(block << 32), texts, places))
-    if not parts:
-        return
-    keys, texts, places = (np.concatenate(x) for x in zip(*parts))
-    order = np.argsort(keys, kind="stable")
-    same = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
-    same[:-1] |= same[1:]
-    order = order[same]
-    order = order[np.lexsort((places[order], texts[order], keys[order]))]
-    keys, texts, places = keys[order], texts[order], places[order]
-    # Tasks may send the same text: only different occurrences make a repeat.
-    fresh = np.ones(len(keys), bool)
-    fresh[1:] = (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]) | (places[1:] != places[:-1])
-    keys, texts, places = keys[fresh], texts[fresh], places[fresh]
-    again = np.concatenate([[False], keys[1:] == keys[:-1]]) if len(keys) else np.zeros(0, bool)
-    again[:-1] |= again[1:]
-    order = np.argsort(texts[again], kind="stable")
-    texts, places = texts[again][order], places[again][order]
-    starts = np.flatnonzero(np.diff(texts, prepend=texts[:1] + 1)) if len(texts) else np.zeros(0, np.int64)
-    yield pa.RecordBatch.from_arrays([
-        pa.array(texts[starts]), binary_column(places, np.append(starts, len(texts)))], ["text_id", "places"])
+def _repeated_anchors(most_runs: int):
+    """Per text the places of its anchors that occur again, in it or in another text; ``MANY`` marks frequent ones."""
+    def emit(batches):
+        parts = []
+        for batch in batches:
+            for block, *cells in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                anchors, texts, places = (np.frombuffer(c.as_buffer(), t) for c, t in zip(cells, ("<u4", "<i8", "<u4")))
+                parts.append((anchors.astype(np.uint64) | np.uint64(block << 32), texts, places))
+        if not parts:
+            return
+        keys, texts, places = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(keys, kind="stable")
+        same = np.concatenate([[False], keys[order][1:] == keys[order][:-1]])
+        same[:-1] |= same[1:]
+        order = order[same]
+        order = order[np.lexsort((places[order], texts[order], keys[order]))]
+        keys, texts, places = keys[order], texts[order], places[order]
+        # Tasks may send the same text: only different occurrences make a repeat.
+        fresh = np.ones(len(keys), bool)
+        fresh[1:] = (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]) | (places[1:] != places[:-1])
+        keys, texts, places = keys[fresh], texts[fresh], places[fresh]
+        again = np.concatenate([[False], keys[1:] == keys[:-1]]) if len(keys) else np.zeros(0, bool)
+        again[:-1] |= again[1:]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        count = np.diff(np.append(first, len(keys)))
+        places = np.where(np.repeat(count, count) > most_runs, places | MANY, places)
+        order = np.argsort(texts[again], kind="stable")
+        texts, places = texts[again][order], places[again][order]
+        starts = np.flatnonzero(np.diff(texts, prepend=texts[:1] + 1)) if len(texts) else np.zeros(0, np.int64)
+        yield pa.RecordBatch.from_arrays([
+            pa.array(texts[starts]), binary_column(places, np.append(starts, len(texts)))], ["text_id", "places"])
+    return emit
 
 
 def _runs_to_compare(batches):
-    """The runs around repeated anchors; equal runs of a task after the first are repeats already."""
+    """The runs around repeated anchors; equal runs of a task after the first are repeats already.
+
+    Of runs around frequent anchors, the names of all their strings take the place of the run.
+    """
     names = ["anchor", "doc_id", "text_id", "start", "length", "run"]
     first_seen: dict[bytes, tuple[int, int, int]] = {}
+
+    def is_later(name: bytes, at: tuple[int, int, int]) -> bool:
+        """Whether the string has an earlier place; if not, this is its first so far."""
+        before = first_seen.get(name)
+        if before is not None and before < at:
+            return True
+        first_seen[name] = at
+        return False
+
     for table in text_slices(batches, "text", SLICE_BYTES):
+        if len(first_seen) > MOST_SEEN:
+            first_seen.clear()
         data, offsets = slice_bytes(table["text"].combine_chunks())
         owners = list(zip(table["doc_id"].to_pylist(), table["text_id"].to_pylist()))
         text, first, last, place, hashes = anchored_runs(data, offsets)
-        wanted = [np.concatenate([np.frombuffer(p, "<u4") for p in cell]) + o for cell, o in zip(table["places"].to_pylist(), offsets[:-1])]
-        mark = np.zeros(len(data) + 1, bool)
-        mark[np.concatenate(wanted).astype(np.int64)] = True
+        mark = np.zeros(len(data) + 1, np.uint8)
+        for cell, o in zip(table["places"].to_pylist(), offsets[:-1]):
+            for places in cell:
+                places = np.frombuffer(places, "<u4")
+                mark[(places & ~MANY) + o] = 1 + (places >= MANY)
         rows: list[tuple] = []
-        keep = mark[place]
+        keep = mark[place] > 0
         raw = data.tobytes()
-        for t, a, b, h in zip(text[keep].tolist(), first[keep].tolist(), last[keep].tolist(), hashes[keep].view(np.int64).tolist()):
-            run, at = raw[a:b + LEAST], (*owners[t], a - int(offsets[t]))
+        for t, a, b, h, many in zip(text[keep].tolist(), first[keep].tolist(), last[keep].tolist(),
+                                    hashes[keep].view(np.int64).tolist(), (mark[place[keep]] > 1).tolist()):
+            run, owner, start = raw[a:b + LEAST], owners[t], a - int(offsets[t])
             name = xxhash.xxh3_128_digest(run)
-            before = first_seen.get(name)
-            if before == at:  # the same document in a repeated row
+            if first_seen.get(name) == (*owner, start):  # the same document in a repeated row
                 continue
-            if before is not None and before < at:
-                rows.append((h, *at, len(run), None))
+            if is_later(name, (*owner, start)):
+                rows.append((h, *owner, start, len(run), None))
+            elif not many:
+                rows.append((h, *owner, start, len(run), run))
             else:
-                first_seen[name] = at
-                rows.append((h, *at, len(run), run))
+                repeated = 0  # strings just before this one that are repeats
+                for i in range(b - a + 1):
+                    name = xxhash.xxh3_128_digest(run[i:i + LEAST])
+                    if is_later(name, (*owner, start + i)):
+                        repeated += 1
+                        continue
+                    if repeated:
+                        rows.append((h, *owner, start + i - repeated, LEAST + repeated - 1, None))
+                        repeated = 0
+                    rows.append((int.from_bytes(name[:8], "little", signed=True), *owner, start + i, LEAST, name))
+                if repeated:
+                    rows.append((h, *owner, start + b - a + 1 - repeated, LEAST + repeated - 1, None))
         types = [pa.int64()] * 5 + [pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, types)], names)
 
@@ -222,12 +265,14 @@ def _repeats(batches):
 
     def later(places: set[tuple[int, int, int]], size: int):
         first = min(places)
-        return [(*p, size) for p in places if p != first]
+        # Names of single strings are shorter than these.
+        return [(*p, max(size, LEAST)) for p in places if p != first]
 
     def compare(group: dict[bytes, set[tuple[int, int, int]]]):
         """``group``: the distinct runs of some anchors with all places, to which equal runs add nothing new."""
         out = [x for run, places in group.items() for x in later(places, len(run))]
-        runs, firsts = list(group), [min(places) for places in group.values()]
+        runs = [run for run in group if len(run) >= LEAST]
+        firsts = [min(group[run]) for run in runs]
         for size, owners, offsets in maximal_repeats(runs) if len(runs) > 1 else []:
             out += later({(*firsts[o][:2], firsts[o][2] + d) for o, d in zip(owners.tolist(), offsets.tolist())}, size)
         return out
@@ -288,7 +333,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = docs.select("text_id", "text").mapInArrow(_anchor_rows(2 * n), "block int, anchors binary, texts binary, places binary")
-    repeated = anchors.repartition(n, "block").mapInArrow(_repeated_anchors, "text_id long, places binary")
+    repeated = anchors.repartition(n, "block").mapInArrow(_repeated_anchors(MOST_RUNS), "text_id long, places binary")
     repeated = repeated.groupBy("text_id").agg(F.collect_list("places").alias("places")).join(texts, "text_id")
     searched = docs.join(repeated, ["doc_id", "text_id"])
     runs = searched.mapInArrow(_runs_to_compare, "anchor long, doc_id long, text_id long, start long, length long, run binary")

@@ -153,6 +153,36 @@ def test_maximal_repeats_of_more_than_128_bytes(byte, rest):
     assert found == {(135, (0, 2)), (130, (0, 1, 2))}
 
 
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_runs_around_a_frequent_passage_do_not_meet(tasks):
+    say = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh ", k=n))
+    passage = say(0, 400)
+    texts = [say(i, 150) + passage + say(-i, 5) + say(i % 3 + 900, 140) for i in range(1, 61)]
+    table = pa.table({"doc_id": range(60), "text_id": range(60), "text": texts})
+    parts = [table.slice(i * 60 // tasks, (i + 1) * 60 // tasks - i * 60 // tasks).combine_chunks() for i in range(tasks)]
+    anchors = [b for part in parts for b in repeats._anchor_rows(1)(part.to_batches())]
+    (found,) = repeats._repeated_anchors(10)(anchors)
+    places = dict(zip(*(c.to_pylist() for c in found.columns)))
+    runs = []
+    for part in parts:
+        cells = pa.array([[places[i]] for i in part["text_id"].to_pylist()], pa.list_(pa.binary()))
+        runs += repeats._runs_to_compare(part.append_column("places", cells).to_batches())
+    runs = pa.Table.from_batches(runs).sort_by("anchor")
+    assert max(Counter(a for a, run in zip(runs["anchor"].to_pylist(), runs["run"].to_pylist()) if run).values()) <= 10
+    gone = [bytearray(len(t)) for t in texts]
+    for batch in repeats._repeats(runs.to_batches()):
+        for row in batch.to_pylist():
+            gone[row["doc_id"]][row["start"]:row["start"] + row["length"]] = b"1" * row["length"]
+    seen = set()
+    for text, marks in zip(texts, gone):
+        wanted = bytearray(len(text))
+        for i in range(len(text) - 99):
+            if text[i:i + 100] in seen:
+                wanted[i:i + 100] = b"1" * 100
+            seen.add(text[i:i + 100])
+        assert marks == wanted
+
+
 def test_repeated_rows_and_missing_ids_lose_only_repeats(spark):
     say = lambda seed, n: "".join(random.Random(seed).choices("abcdefgh ", k=n))
     passage = say(1, 300)
