@@ -95,7 +95,11 @@ def document_sizes(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def words_taken(docs: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (repeats counted)."""
+    """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` (its source's), ``taken`` (repeats counted), ``slots``.
+
+    ``slots`` are the places in the mix of the blocks that hold its words, in order.
+    """
     taken = F.coalesce(F.sum(F.col("last_word") - F.col("first_word")), F.lit(0)).cast("long")
     return mix_schedule(document_sizes(docs, ["doc_id"])).groupBy(
-        "row", "doc_id", "size", "source_size", "target").agg(taken.alias("taken")).drop("row")
+        "row", "doc_id", "size", "source_size", "target").agg(
+            taken.alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots")).drop("row")

@@ -43,13 +43,18 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents once for each time the mix takes them; where it takes a part, the text ends there."""
+    """Documents once for each time the mix takes them, in its order; where it takes a part, the text ends there.
+
+    A document that lies in several blocks stands at the first of their slots.
+    """
     schedule = mixing.mix_schedule(mixing.document_sizes(docs, ["doc_id"])).where("slot is not null")
-    taken = schedule.groupBy("row", "doc_id", "size", "epoch").agg(F.max("last_word").cast("int").alias("_words"))
+    taken = schedule.groupBy("row", "doc_id", "size", "epoch").agg(
+        F.max("last_word").cast("int").alias("_words"), F.min("slot").alias("_slot"))
     words = F.when(F.col("_words") < F.col("size"), F.col("_words")).otherwise(-1)
-    taken = taken.groupBy("row", "doc_id").agg(F.collect_list(words).alias("_takes"))
+    taken = taken.groupBy("row", "doc_id").agg(F.collect_list(F.struct("_slot", words.alias("_words"))).alias("_takes"))
     # Rows that repeat an id all take what the first of them takes, so that they do not multiply.
     taken = taken.groupBy(F.col("doc_id").alias("_taken_id")).agg(F.min_by("_takes", "row").alias("_takes"))
-    copies = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).withColumn("_words", F.explode("_takes"))
+    copies = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken_id"))).select(docs["*"], F.inline("_takes"))
+    copies = copies.orderBy("_slot", "doc_id")
     part = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(WORD), 0), F.lit(1), F.greatest("_words", F.lit(0))), " ")
     return _with_text(copies.withColumn("text", F.when(F.col("_words") < 0, F.col("text")).otherwise(part)), docs.columns)

@@ -106,9 +106,25 @@ def test_mix_meets_targets(docs, rows):
     by_source = taken.groupby(taken.index.map(source)).agg({"taken": "sum", "target": "first", "source_size": "first", "size": "sum"})
     assert (abs(by_source.taken - by_source.target) <= 1).all() and (by_source["size"] == by_source.source_size).all()
     assert by_source.target.sum() == pytest.approx(sum(sizes.values()))
+    assert ((taken.slots.map(len) > 0) == (taken.taken > 0)).all()
     assert mixing.words_taken(docs.limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_mix_is_near_its_shares(spark):
+    sizes = spark.range(600).selectExpr("id as row", "id as doc_id", "substr('abc', id % 3 + 1, 1) as source", "40L as size")
+    mix = [r.source for r in mixing.mix_schedule(sizes, block=40).where("slot is not null").orderBy("slot").collect()]
+    assert len(mix) == 600
+    for first in range(600 - 64):
+        counts = Counter(mix[first:first + 64])
+        assert all(abs(counts[s] - 8 * weight) <= 5 for s, weight in zip("abc", mixing.WEIGHTS))
+
+
+def test_mixed_documents_stand_in_slot_order(docs):
+    schedule = mixing.mix_schedule(mixing.document_sizes(docs, ["doc_id"])).where("slot is not null")
+    wanted = schedule.groupBy("doc_id", "epoch").agg(F.min("slot").alias("slot")).orderBy("slot", "doc_id").collect()
+    assert [r.doc_id for r in stages.mixed(docs).collect()] == [r.doc_id for r in wanted]
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.NET/en/x?q#f", "http://example.net/en", "https://badexample.net/", "http://x.org/fr/", "http://net?/", "x", None,
             "ftp://example.com/de/http://net/", "http://example.com/DE/", "http://a.b.c.example.net/en/"]
