@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlake.llm import huffman, jaccard_join, mixing, packing, quality, repeats, toxicity, url_rules
+from gridlake.llm import exact_copies, huffman, jaccard_join, mixing, packing, quality, repeats, toxicity, url_rules
 from gridlake.llm.common import store
 from gridlake.session import new_run_folder
 from gridlake.sources.tables import read_table
@@ -69,3 +69,8 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return toxicity.score(docs, models).select(
         "doc_id", F.col("toxic").alias("toxic_probability"), (F.col("toxic") >= 0.5).alias("toxic"),
         F.col("quality").alias("quality_probability"))
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the copy of its text that stays and the number of equal texts."""
+    return exact_copies.exact_copies(read_table(spark, folder, "documents"))
