@@ -9,7 +9,9 @@ input sends one row per map task, not every copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -35,6 +37,21 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     )
 
 
+FINGERPRINT = ("_row_a", "_row_b")
+
+
+def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
+    """128 bits that stand for a row (or some of its columns), as two named columns.
+
+    Each column's place counts and a null differs from every value, so rows have the same fingerprint
+    only when they are equal; two different rows among a billion share one with a chance of about 1 in 10^21.
+    """
+    columns = list(columns or df.columns)
+    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in columns])
+    values = [F.col(f"`{c}`") for c in columns]
+    return {FINGERPRINT[0]: F.xxhash64(nulls, *values), FINGERPRINT[1]: F.xxhash64(*reversed(values), nulls, F.lit(1))}
+
+
 def dedupe_rows(df: DataFrame) -> DataFrame:
     """One row per distinct row, NaN read as null."""
     return nan_to_null(df).dropDuplicates()

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from gridlake.functions.durations import duration_minutes, ntz_literal
+from gridlake.functions.durations import date_literal, duration_minutes, ntz_literal
 from gridlake.operators.dedupe import count_copies, nan_to_null
 from gridlake.plans import gold, reports, silver
 from gridlake.plans.sql_common import DURATION_SQL, MONTH_SQL, REPORT_MONTHS_SQL, silver_ctes
@@ -46,10 +46,10 @@ from gridlake.sources.lake import (
     read_table,
     select_snapshot,
     snapshot_folder,
-    write_parquet_overwrite,
     write_snapshot,
     write_snapshots,
 )
+from gridlake.sources.tables import read_mixed_files
 
 SOURCE_TAG = "COMCOM"
 INTERRUPTIONS_DATASET = "interruptions_2025"
@@ -98,7 +98,7 @@ def land_dataset(
 ) -> IngestResult:
     """Land one dataset as the ``run_date`` bronze snapshot; failures become a result, not an exception."""
     try:
-        df = spark.read.parquet(path)
+        df = read_mixed_files(spark, path)
         if "edb" not in df.columns:
             raise ValueError(f"dataset {dataset!r} has no edb column")
         rows = write_snapshot(stamp_lineage(df, ingested_at), lake.bronze(dataset), run_date)
@@ -184,20 +184,43 @@ def refresh_gold(
     snapshot_date: date,
     processed_at: datetime | str,
     dataset: str = INTERRUPTIONS_DATASET,
+    keep_versions: int = 1,
 ) -> DataFrame:
-    """Overwrite the three gold tables from one stored silver snapshot; rows written per table."""
+    """Replace the three gold tables, all at once, from one stored silver snapshot; rows written per table."""
     silver_df = read_snapshot(spark, lake.silver(dataset), snapshot_date)
-    tables = build_gold_tables(silver_df, processed_at)
-    written = run_together([
-        (lambda t=table, n=name: write_parquet_overwrite(t, lake.gold(n))) for name, table in tables.items()
-    ])
-    return spark.createDataFrame(list(zip(tables, written)), "table_name string, row_count bigint")
+    written = lake.gold.publish(spark, build_gold_tables(silver_df, processed_at),
+                                f"{SNAPSHOT_COLUMN}={snapshot_date}", keep_versions)
+    return spark.createDataFrame(list(written.items()), "table_name string, row_count bigint")
+
+
+def publish_gold_versions(
+    spark: SparkSession, bronze: DataFrame, lake: Lake, processed_at: datetime | str, keep_versions: int = 2,
+) -> DataFrame:
+    """Publish gold for every landed day in turn; one row per kept version and table, read back by version."""
+    backfill_silver(spark, bronze, lake, processed_at)
+    for day in landed_days(bronze):
+        refresh_gold(spark, lake, day, processed_at, keep_versions=keep_versions)
+    return gold_versions(spark, lake)
+
+
+def gold_versions(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The stored gold versions: the day each was made from and the rows of its tables."""
+    stored = lake.gold.versions(spark)
+    counts = [
+        lake.gold.read(spark, name, version).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(version).cast("long").alias("version"),
+            date_literal(lake.gold.label(spark, version).partition("=")[2]).alias(SNAPSHOT_COLUMN),
+            F.lit(name).alias("table_name"), "row_count", F.lit(version == stored[-1]).alias("is_current"))
+        for version in stored for name in GOLD_TABLES]
+    empty = spark.createDataFrame([], f"version long, {SNAPSHOT_COLUMN} date, table_name string, row_count long, is_current boolean")
+    return reduce(DataFrame.unionByName, counts, empty)
 
 
 def dashboard_from_gold(spark: SparkSession, lake: Lake) -> DataFrame:
     """Everything the dashboard shows as one row, read from the stored gold tables alone."""
+    newest = lake.gold.versions(spark)[-1]
     return reports.dashboard(
-        read_table(spark, lake.gold("company_performance")), read_table(spark, lake.gold("cause_breakdown")))
+        lake.gold.read(spark, "company_performance", newest), lake.gold.read(spark, "cause_breakdown", newest))
 
 
 def stored_row_counts(spark: SparkSession, lake: Lake, run_date: date) -> DataFrame:
@@ -206,7 +229,7 @@ def stored_row_counts(spark: SparkSession, lake: Lake, run_date: date) -> DataFr
         ("bronze", INTERRUPTIONS_DATASET, snapshot_folder(lake.bronze(INTERRUPTIONS_DATASET), run_date)),
         ("bronze", FULL_DATASET, snapshot_folder(lake.bronze(FULL_DATASET), run_date)),
         ("silver", INTERRUPTIONS_DATASET, snapshot_folder(lake.silver(INTERRUPTIONS_DATASET), run_date)),
-        *[("gold", name, lake.gold(name)) for name in GOLD_TABLES],
+        *[("gold", name, f"{lake.gold.folder(spark)}/{name}") for name in GOLD_TABLES],
     ]
     counts = [
         read_table(spark, path).agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(
@@ -246,12 +269,14 @@ def validate_refresh(
 
     Reads only the small stored tables; nothing is recomputed from the rows.
     """
+    newest = lake.gold.versions(spark)[-1]
     return reports.gold_validation(
-        read_snapshot(spark, lake.audit(dataset), run_date),
-        read_table(spark, lake.gold("company_performance")),
-        read_table(spark, lake.gold("cause_breakdown")),
-        read_table(spark, lake.gold("monthly_trend")),
-    )
+        read_snapshot(spark, lake.audit(dataset), run_date), *[lake.gold.read(spark, t, newest) for t in GOLD_TABLES])
+
+
+def landed_days(bronze: DataFrame) -> list[date]:
+    """The days of all landings in order, one small row each."""
+    return sorted(r[0] for r in bronze.select(SNAPSHOT_COLUMN).distinct().collect() if r[0] is not None)
 
 
 def clean_each_day(bronze: DataFrame, processed_at: datetime | str) -> DataFrame:
@@ -273,7 +298,7 @@ def backfill_silver(
     dataset: str = INTERRUPTIONS_DATASET,
 ) -> DataFrame:
     """Rebuild the silver snapshot of every landed day, also of days without a valid row; returns those days."""
-    days = [r[0] for r in bronze.select(SNAPSHOT_COLUMN).distinct().collect() if r[0] is not None]  # a row per landing
+    days = landed_days(bronze)
     write_snapshots(clean_each_day(bronze, processed_at), lake.silver(dataset), days)
     stored = read_snapshots(spark, lake.silver(dataset))
     return stored.where(F.col(SNAPSHOT_COLUMN).isin(days))
@@ -416,8 +441,7 @@ def landed_row_history(bronze: DataFrame) -> DataFrame:
     column but the landing stamp and day is; NaN is a value of its own here, so that nothing is lost.
     """
     content = [c for c in bronze.columns if c not in (SNAPSHOT_COLUMN, "ingested_at")]
-    # One value per landing day.
-    days = sorted(r[0] for r in bronze.select(SNAPSHOT_COLUMN).distinct().collect() if r[0] is not None)
+    days = landed_days(bronze)
     landed = F.array(*[F.lit(d) for d in days]).cast("array<date>")
     per_day = bronze.groupBy(*content, SNAPSHOT_COLUMN).agg(F.count(F.lit(1)).alias("_copies")).where(
         F.col(SNAPSHOT_COLUMN).isNotNull())

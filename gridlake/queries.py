@@ -15,7 +15,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.lineage import materialise
-from gridlake.plans import approx, gold, jobs, planning, raw, reports, silver
+from gridlake.plans import approx, cause_inference, gold, gold_changes, jobs, planning, raw, reports, silver
 from gridlake.session import new_run_folder, use_utc
 from gridlake.sources.lake import Lake, write_parquet_overwrite
 from gridlake.sources.tables import (
@@ -481,3 +481,36 @@ def corrected_events(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed day: rows, distinct rows, companies and landing time."""
     return jobs.snapshot_inventory(read_bronze_interruptions(spark, folder))
+
+
+def publish_gold_versions(
+    spark: SparkSession, folder: str, processed_at: Stamp = DEFAULT_PROCESSED_AT, keep_versions: int = 2,
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Publish the gold tables of every landed day together as one version each; rows per kept version and table."""
+    return jobs.publish_gold_versions(spark, read_bronze_interruptions(spark, folder),
+                                      lake or _fresh_lake(spark, "versions"), processed_at, keep_versions)
+
+
+def gold_from_changes(
+    spark: SparkSession, folder: str, processed_at: Stamp = DEFAULT_PROCESSED_AT, lake: Lake | None = None,
+) -> DataFrame:
+    """Bring gold from one landed day to the next by changed rows alone; company performance after each day."""
+    return gold_changes.gold_from_changes(spark, read_bronze_interruptions(spark, folder),
+                                          lake or _fresh_lake(spark, "changes"), processed_at)
+
+
+# --- unknown causes ---------------------------------------------------------------------------
+
+def infer_unknown_causes(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Propose causes for explained interruptions without one; the accuracy on held-out rows is stored beside them."""
+    lake = lake or _fresh_lake(spark, "causes")
+    cleaned = materialise(cause_inference.explained(silver_frame(spark, folder)).select(
+        "edb", "interruption_identifier", "start_datetime", "explanation", "is_unplanned", "cause_normalised"))
+    write_parquet_overwrite(cause_inference.cause_inference_accuracy(cleaned), lake.audit("cause_inference"))
+    return cause_inference.infer_unknown_causes(cleaned)
+
+
+def cause_inference_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """How often causes learned from explanations are right on rows kept out of the learning."""
+    return cause_inference.cause_inference_accuracy(silver_frame(spark, folder))

@@ -6,14 +6,16 @@
     <root>/silver/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/quarantine/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
     <root>/audit/<dataset>/snapshot_date=YYYY-MM-DD/part-*.parquet
-    <root>/gold/<table>/part-*.parquet
+    <root>/gold/version=N/snapshot_date=YYYY-MM-DD/<table>/part-*.parquet
 
 A snapshot is one full copy of a dataset as landed on one day. Writing a
 snapshot replaces only that day's folder, so a same-day rerun never doubles
 rows and other days stay untouched. Reading a snapshot filters on the
 ``snapshot_date`` partition column, which Spark prunes to that one folder.
-Gold tables are overwritten whole. A table is replaced only when its successor is
-complete; the earlier folder stays beside it as ``_replaced-<id>``, which readers skip.
+Gold tables are published together (see ``gridlake.sources.versions``). A snapshot is
+replaced only when its successor is complete. What a run has written itself it also removes
+once it is replaced; a snapshot of an earlier run is kept beside the new one as
+``_replaced-<id>``, which readers skip (see ``replaced_copies``).
 """
 
 from __future__ import annotations
@@ -22,10 +24,11 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.durations import date_literal
+from gridlake.sources.versions import VersionedTables, file_system, is_own, mark_as_own, write_counted
 
 SNAPSHOT_COLUMN = "snapshot_date"
 
@@ -50,8 +53,10 @@ class Lake:
         """One row per cleaned day: rows read, repeats removed, invalid durations removed, rows kept."""
         return f"{self.root.rstrip('/')}/audit/{dataset}"
 
-    def gold(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/gold/{table}"
+    @property
+    def gold(self) -> VersionedTables:
+        """The gold tables, which are published and read as one version."""
+        return VersionedTables(f"{self.root.rstrip('/')}/gold")
 
 
 def snapshot_folder(base: str, snapshot_date: date | str) -> str:
@@ -59,20 +64,15 @@ def snapshot_folder(base: str, snapshot_date: date | str) -> str:
     return f"{base.rstrip('/')}/{SNAPSHOT_COLUMN}={day}"
 
 
-def _file_system(spark: SparkSession, path: str):
-    """Spark's own view of the path's file system, and a maker of its paths."""
-    make = spark._jvm.org.apache.hadoop.fs.Path
-    return make(path).getFileSystem(spark._jsc.hadoopConfiguration()), make
-
-
 def put_in_place(spark: SparkSession, complete: str, path: str) -> None:
-    """Move the finished folder ``complete`` to ``path``.
+    """Move the finished folder ``complete``, which this run has written, to ``path``.
 
-    What stood there is kept beside it under ``_replaced-<id>``, which readers skip, so that
-    no earlier table is lost; remove such folders when they are no longer wanted.
+    What stood there goes when this run has written it too; otherwise it is kept beside the
+    new folder under ``_replaced-<id>``.
     """
-    fs, make = _file_system(spark, path)
-    target = make(path)
+    fs, make = file_system(spark, path)
+    target, aside = make(path), None
+    mark_as_own(spark, complete)
     if fs.exists(target):
         aside = make(target.getParent(), f"_replaced-{uuid.uuid4().hex[:12]}")
         fs.mkdirs(aside)
@@ -81,6 +81,14 @@ def put_in_place(spark: SparkSession, complete: str, path: str) -> None:
     fs.mkdirs(target.getParent())
     if not fs.rename(make(complete), target):
         raise OSError(f"cannot move {complete} to {path}")
+    if aside and is_own(spark, f"{aside.toString()}/{target.getName()}"):
+        fs.delete(aside, True)
+
+
+def replaced_copies(spark: SparkSession, base: str) -> list[str]:
+    """Folders of earlier runs that later ones have replaced under ``base``; they are free to be removed."""
+    fs, make = file_system(spark, base)
+    return [f.getPath().toString() for f in fs.globStatus(make(f"{base.rstrip('/')}/_replaced-*")) or []]
 
 
 def _staging_beside(path: str) -> str:
@@ -90,11 +98,10 @@ def _staging_beside(path: str) -> str:
 
 def write_parquet_overwrite(df: DataFrame, path: str) -> int:
     """Replace the table at ``path`` by ``df``, once all of it is written; returns the rows written."""
-    obs = Observation("rows_written")
     staging = _staging_beside(path)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staging)
+    rows = write_counted(df, staging)
     put_in_place(df.sparkSession, staging, path)
-    return int(obs.get["rows"])
+    return rows
 
 
 def write_snapshot(df: DataFrame, base: str, snapshot_date: date | str) -> int:
@@ -110,7 +117,7 @@ def write_snapshots(df: DataFrame, base: str, days: list[date]) -> None:
     """
     spark, staging = df.sparkSession, _staging_beside(f"{base.rstrip('/')}/day")
     df.hint("rebalance", F.col(SNAPSHOT_COLUMN)).write.partitionBy(SNAPSHOT_COLUMN).parquet(staging)
-    fs, make = _file_system(spark, staging)
+    fs, make = file_system(spark, staging)
     for day in days:
         written = snapshot_folder(staging, day)
         if not fs.exists(make(written)):

@@ -6,8 +6,8 @@ in a checkpoint folder, so a stop and restart neither loses nor repeats rows:
 * landing and silver append to Parquet file sinks, whose commit log makes
   every micro-batch land exactly once;
 * repeats are removed across the whole stream by a stateful
-  ``dropDuplicates`` over every column (NaN read as null first), with no
-  watermark, because a repeat may arrive at any time;
+  ``dropDuplicates``, with no watermark, because a repeat may arrive at any
+  time; its state holds a 16-byte fingerprint of each distinct row, not the row;
 * the gold tables keep compact streaming aggregates as state (per company
   and duration, per company and cause, per month and company) and, on every
   micro-batch, finish them with the same code as the batch tables and
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlake.functions.durations import in_month_range
-from gridlake.operators.dedupe import drop_repeats_within_partitions, nan_to_null
+from gridlake.operators.dedupe import FINGERPRINT, drop_repeats_within_partitions, nan_to_null, row_fingerprint
 from gridlake.plans import gold, silver
 from gridlake.plans.jobs import SOURCE_TAG
 from gridlake.session import new_run_folder, use_utc
@@ -66,8 +66,10 @@ def stream_distinct_rows(raw: DataFrame) -> DataFrame:
 
     Repeats are first collapsed inside each input partition, so a hot group of
     copies reaches the state store once per partition rather than once per copy.
+    The state holds fingerprints only, a few dozen bytes per distinct row however wide rows are.
     """
-    return drop_repeats_within_partitions(nan_to_null(raw)).dropDuplicates()
+    rows = drop_repeats_within_partitions(nan_to_null(raw))
+    return rows.withColumns(row_fingerprint(rows)).dropDuplicates([*FINGERPRINT]).drop(*FINGERPRINT)
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:

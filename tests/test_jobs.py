@@ -118,7 +118,7 @@ def test_lake_refresh_rerun_after_stop_gives_same_tables(spark, sample):
     again = {(r.layer, r.table_name): r.row_count for r in jobs.lake_refresh(spark, datasets, stopped, DAY2, STAMP).collect()}
     assert again == first
     for table in jobs.GOLD_TABLES:
-        assert _rows(spark.read.parquet(clean.gold(table))) == _rows(spark.read.parquet(stopped.gold(table)))
+        assert _rows(clean.gold.read(spark, table)) == _rows(stopped.gold.read(spark, table))
     twice = {(r.layer, r.table_name): r.row_count for r in jobs.lake_refresh(spark, datasets, clean, DAY2, STAMP).collect()}
     assert twice == first
 
@@ -227,7 +227,8 @@ def test_refresh_stops_when_landing_fails_and_keeps_earlier_tables(spark, sample
     datasets = q.raw_datasets(sample)
     jobs.lake_refresh(spark, datasets, lake, DAY1, STAMP).collect()
     tables = [snapshot_folder(lake.bronze(jobs.INTERRUPTIONS_DATASET), DAY1),
-              snapshot_folder(lake.silver(jobs.INTERRUPTIONS_DATASET), DAY1), *map(lake.gold, jobs.GOLD_TABLES)]
+              snapshot_folder(lake.silver(jobs.INTERRUPTIONS_DATASET), DAY1),
+              *[f"{lake.gold.folder(spark)}/{name}" for name in jobs.GOLD_TABLES]]
     before = [_rows(spark.read.parquet(t)) for t in tables]
     broken = {**datasets, jobs.INTERRUPTIONS_DATASET: _unreadable()}
     for day in (DAY1, DAY2):
@@ -259,9 +260,9 @@ def test_stream_collapse_holds_distinct_rows_only(spark):
 def test_dashboard_reads_only_stored_gold(spark, sample):
     lake = _lake()
     found = q.dashboard_from_gold(spark, sample, lake=lake)
-    perf, causes = (spark.read.parquet(lake.gold(n)) for n in ("company_performance", "cause_breakdown"))
+    perf, causes = (lake.gold.read(spark, n) for n in ("company_performance", "cause_breakdown"))
     row = found.first()
-    assert found.count() == 1 and all(lake.gold("") in path for path in found.inputFiles())
+    assert found.count() == 1 and all(lake.gold.root in path for path in found.inputFiles())
     assert tuple(row)[:12] == tuple(reports.dashboard_summary(perf, causes).first())
     companies = sorted(sorted(perf.collect(), key=lambda r: r.edb, reverse=True), key=lambda r: r.total_saidi)
     assert [(c.edb, c.total_saidi) for c in row.ranking] == [(r.edb, r.total_saidi) for r in companies]
