@@ -15,7 +15,20 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlake.operators.lineage import materialise
-from gridlake.plans import approx, cause_inference, gold, gold_changes, jobs, planning, raw, reports, silver
+from gridlake.plans import (
+    approx,
+    cause_inference,
+    clustering,
+    companies,
+    comparisons,
+    gold,
+    gold_changes,
+    jobs,
+    planning,
+    raw,
+    reports,
+    silver,
+)
 from gridlake.session import new_run_folder, use_utc
 from gridlake.sources.lake import Lake, write_parquet_overwrite
 from gridlake.sources.tables import (
@@ -514,3 +527,71 @@ def infer_unknown_causes(spark: SparkSession, folder: str, lake: Lake | None = N
 def cause_inference_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """How often causes learned from explanations are right on rows kept out of the learning."""
     return cause_inference.cause_inference_accuracy(silver_frame(spark, folder))
+
+
+# --- comparisons between companies --------------------------------------------------------------
+
+def outage_incidents(spark: SparkSession, folder: str, max_gap_minutes: int = 60) -> DataFrame:
+    """Unplanned interruptions that follow closely on one sub-network, joined into incidents."""
+    return comparisons.outage_incidents(silver_frame(spark, folder), max_gap_minutes)
+
+
+def recalculated_saidi(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's yearly SAIDI recalculated from its events, beside the filed one."""
+    return comparisons.recalculated_saidi(silver_frame(spark, folder))
+
+
+def slow_restorations(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Unplanned interruptions against comparable ones; each company's share of slow ones is stored beside them."""
+    lake = lake or _fresh_lake(spark, "restorations")
+    flagged = materialise(comparisons.slow_restorations(silver_frame(spark, folder)))
+    write_parquet_overwrite(comparisons.slow_share_by_company(flagged), lake.audit("slow_restorations"))
+    return flagged
+
+
+def slow_restorations_by_company(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's share of unplanned interruptions that lasted longer than nine in ten comparable ones."""
+    return comparisons.slow_share_by_company(comparisons.slow_restorations(silver_frame(spark, folder)))
+
+
+def rolling_year_reliability(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Store one summary per company and month, then answer every twelve-month window from these alone."""
+    path = (lake or _fresh_lake(spark, "rolling")).silver("monthly_summaries")
+    write_parquet_overwrite(comparisons.monthly_summaries(silver_frame(spark, folder)), path)
+    return comparisons.rolling_years(spark.read.parquet(path))
+
+
+def company_name_mapping(
+    spark: SparkSession, folder: str, max_difference: int = 15, lake: Lake | None = None,
+) -> DataFrame:
+    """Store every spelling of a company's name in both datasets with the one that stands for the company."""
+    path = (lake or _fresh_lake(spark, "names")).silver("company_names")
+    mapping = companies.company_name_mapping(read_interruptions(spark, folder), read_disclosures(spark, folder), max_difference)
+    write_parquet_overwrite(mapping, path)
+    return spark.read.parquet(path)
+
+
+# --- clustered silver -----------------------------------------------------------------------------
+
+def _clustered(spark: SparkSession, folder: str, lake: Lake | None) -> tuple[DataFrame, DataFrame]:
+    """Silver stored along the curve and the bounds of its files, which are stored as well."""
+    lake = lake or _fresh_lake(spark, "clustered")
+    path = lake.silver("clustered_interruptions")
+    clustering.write_clustered(materialise(silver_frame(spark, folder)), path)
+    stored = spark.read.parquet(path)
+    write_parquet_overwrite(clustering.file_bounds(stored), lake.audit("clustered_interruptions"))
+    return stored, spark.read.parquet(lake.audit("clustered_interruptions"))
+
+
+def clustered_silver(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Store silver clustered by company and time; how many rows each lookup matches and has to read."""
+    return clustering.lookup_costs(*_clustered(spark, folder, lake))
+
+
+def clustered_company_events(
+    spark: SparkSession, folder: str, company: str = DEFAULT_COMPANY, from_ts: Stamp = DEFAULT_FROM, to_ts: Stamp = DEFAULT_TO,
+    lake: Lake | None = None,
+) -> DataFrame:
+    """One company's events in a time range, from the few files of clustered silver that may hold them."""
+    _, bounds = _clustered(spark, folder, lake)
+    return reports.company_events(clustering.read_company(spark, bounds, company, from_ts, to_ts), company, from_ts, to_ts)
