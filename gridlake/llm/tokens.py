@@ -20,10 +20,38 @@ from pyspark.sql import DataFrame
 from gridlake.llm.common import binary_column, ragged, share_package, store, text_slices
 
 END_ID = 1
-MOST_KEPT = 600_000
+MOST_KEPT = 900_000
 # Byte tables: ASCII white space to blanks, and also A-Z to lower case.
 SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 LOWERED = bytes(SPACED[b] + 32 * (65 <= b <= 90) for b in range(256))
+# Letters below this one never depend on their neighbours; this one becomes two characters in lower case.
+FIRST_OTHER = "\u0130"
+STOPS = ".,;:!?|"
+_IS_LETTER, _IS_STOP = np.zeros(256, bool), np.zeros(256, bool)
+_IS_LETTER[97:123] = True
+_IS_STOP[list(STOPS.encode())] = True
+
+
+def part_stops(data: bytes, offsets: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Put a blank between a letter from a to z and the punctuation after it, so that "word" and "word," share a piece.
+
+    Returns the new bytes and where each text begins and the last ends.
+    """
+    values = np.frombuffer(data, np.uint8)
+    at = np.flatnonzero(_IS_LETTER[values[:-1]] & _IS_STOP[values[1:]]) + 1
+    return np.insert(values, at, 32).tobytes(), (offsets + np.searchsorted(at, offsets)).astype(np.int32)
+
+
+class _Letters(dict):
+    """What the tokenizer makes of each letter, by code point; letters are looked up as they occur."""
+
+    def __init__(self, unit_of):
+        super().__init__()
+        self.unit_of = unit_of
+
+    def __missing__(self, code: int) -> str:
+        self[code] = unit = self.unit_of(chr(code))
+        return unit
 
 
 class PieceTokenizer:
@@ -35,7 +63,9 @@ class PieceTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.plain_words = self._units(["Ab", "aB.,"]) == [["ab"], ["ab", ".,"]]
+        # Letters make up one unit, each in its own way, and punctuation another.
+        self.letters = _Letters(lambda letter: "".join(self._units([letter])[0]))
+        self.plain_words = self._units(["Ab", "aB.,", "Éaéß"]) == [["ab"], ["ab", ".,"], ["Éaéß".translate(self.letters)]]
         self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16
         self.forget()
 
@@ -67,10 +97,14 @@ class PieceTokenizer:
 
     def _learn(self, pieces: list[str]) -> None:
         rest = []
+        tokenize = self.tokenizer.model.tokenize
         for piece in pieces:
-            word = piece.rstrip(".,;:!?|") if self.plain_words else ""
-            if word.isascii() and word.isalpha():
-                self._keep(piece, [word.lower(), piece[len(word):]] if len(word) < len(piece) else [word.lower()])
+            if self.plain_words and piece.isalpha() and (piece.isascii() or max(piece) < FIRST_OTHER):
+                self._add(piece, [t.id for t in tokenize(piece.translate(self.letters))])
+                continue
+            word = piece.rstrip(STOPS) if self.plain_words else ""
+            if word.isalpha() and max(word) < FIRST_OTHER:
+                self._keep(piece, [word.translate(self.letters), piece[len(word):]])
             else:
                 rest.append(piece)
         special = [p for p in rest if any(s in p for s in self.special)]
@@ -93,12 +127,18 @@ class PieceTokenizer:
         self.lengths.append(len(ids))
         self.ids.extend(ids)
 
+    def _has_special(self, texts: pa.Array) -> bool:
+        return any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.special)
+
     @staticmethod
     def _pieces(texts: pa.Array, table: bytes) -> tuple[pa.Array, pa.Array, list[str]]:
         """The pieces between white space per text, all of them as a dictionary, and the distinct ones."""
         offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
         data = memoryview(texts.buffers()[2] or b"")[offsets[0]:offsets[-1]].tobytes().translate(table)
-        plain = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets - offsets[0]), pa.py_buffer(data))
+        offsets = offsets - offsets[0]
+        if table is LOWERED:
+            data, offsets = part_stops(data, offsets)
+        plain = pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(data))
         pieces = pc.split_pattern(plain, " ")
         words = pc.list_flatten(pieces).dictionary_encode()
         return pieces, words, words.dictionary.to_pylist()
@@ -106,10 +146,9 @@ class PieceTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text."""
         texts = texts.fill_null("")
-        pieces, words, distinct = self._pieces(texts, LOWERED if self.plain_words else SPACED)
-        if self.plain_words and any(s in "\n".join(distinct) for s in self.special):
-            # Upper case tells a special token from ordinary text.
-            pieces, words, distinct = self._pieces(texts, SPACED)
+        # Upper case and punctuation tell a special token from ordinary text.
+        plain = self.plain_words and not self._has_special(texts)
+        pieces, words, distinct = self._pieces(texts, LOWERED if plain else SPACED)
         if len(self.known) > MOST_KEPT:
             self.forget()
         self._learn([p for p in distinct if p not in self.known])
