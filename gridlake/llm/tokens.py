@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from gridlake.llm.common import binary_column, ragged, share_package, store, text_slices
 
 END_ID = 1
-MOST_KEPT = 900_000
+MOST_KEPT = 600_000
 # Byte tables: ASCII white space to blanks, and also A-Z to lower case.
 SPACED = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 LOWERED = bytes(SPACED[b] + 32 * (65 <= b <= 90) for b in range(256))
