@@ -13,8 +13,10 @@ Columns are multiplied in blocks by n-gram hash. In a column of m sets each meet
 log m others, not all of them; overlaps are then counted on the whole sets. What these
 links leave unconnected is completed: sets that share a column but not a component meet
 in a second product. In both, a signature of 1024 bits a set gives a lower bound of how many
-n-grams two sets do not share, and only pairs that it leaves open are compared in full. So
-groups of near copies cost m log m pairs, and no link between components is lost.
+n-grams two sets do not share, and only pairs that it leaves open are compared in full: first
+each set with its nearest by that bound, then those pairs whose sets are not connected yet. So
+a group of m near copies costs m log m pairs of names but about m whole sets, and no link
+between components is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SIMILAR_PERCENT = 80
 CELLS = 1 << 20
 CELL_CHUNK = 1 << 14
 SLICE_BYTES = 2 << 20
+# Text whose n-grams are held at a time.
+SET_BYTES = 1 << 20
 SIGNATURE_BITS = 1024
 # Members of a column that meet in one task; larger columns are split into pairs of parts.
 PART = 4096
@@ -50,7 +54,7 @@ _powers: list[np.ndarray] = []
 def _power_tables(size: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, for positions up to ``size``."""
     if not _powers or len(_powers[0]) < size:
-        size = max(size, SLICE_BYTES * 5 // 4)
+        size = size * 5 // 4
         tables = []
         for base in (_BASE, pow(_BASE, -1, 1 << 64)):
             table = np.full(size, base, np.uint64)
@@ -121,7 +125,7 @@ def signature(grams: np.ndarray) -> bytes:
 
 def _sets(batches):
     """Per slice of the batches: the slice and its texts' n-gram sets."""
-    for table in text_slices(batches, "text", SLICE_BYTES):
+    for table in text_slices(batches, "text", SET_BYTES):
         yield table, ngram_sets(table["text"].combine_chunks())
 
 
@@ -238,11 +242,12 @@ def _can_be_similar(unshared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _possible_pairs(batches):
-    """The candidate pairs that their signatures leave open."""
+    """The candidate pairs that their signatures leave open, with the least number of n-grams not shared."""
     for batch in batches:
         x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, SIGNATURE_BITS // 64) for c in ("x", "y"))
         unshared = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
-        yield batch.select(["a", "b"]).filter(pa.array(_can_be_similar(unshared, batch.column("sizes").to_numpy())))
+        pairs = pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(unshared)], ["a", "b", "unshared"])
+        yield pairs.filter(pa.array(_can_be_similar(unshared, batch.column("sizes").to_numpy())))
 
 
 def _open_pairs(members: pa.Table) -> pa.Table:
@@ -275,7 +280,7 @@ def _sets_for_pairs(batches):
                     b.append(max(node, other))
                     upper.append(node > other)
                     members.append(s.tobytes())
-                    if len(members) * len(s) > SLICE_BYTES:
+                    if len(members) * len(s) > SET_BYTES:
                         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(upper), pa.array(members, pa.binary())], names)
                         a, b, upper, members = [], [], [], []
         if a:
@@ -331,7 +336,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     frequency = spark.sparkContext.broadcast(cells)
     blocks = 2 * n
     rows = docs.mapInArrow(_product_rows(frequency, blocks), "block int, grams binary, nodes binary, sizes binary")
-    product = store(rows.repartition(n, "block").mapInArrow(_multiply, "a long, b long, column long, size long"), "pairs")
+    product = store(rows.repartitionById(n, "block").mapInArrow(_multiply, "a long, b long, column long, size long"), "pairs")
     documents = found.where("chunk is null")
     holders = documents.where("set is not null").groupBy(F.col("set").alias("node")).agg(F.min("doc_id").alias("doc_id"))
     signatures = documents.where("set is not null").groupBy(F.col("set").alias("node")).agg(
@@ -339,10 +344,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     candidates = product.where("b is not null").select("a", "b").distinct()
     signed = candidates.join(signatures.toDF("a", "x", "m"), "a").join(signatures.toDF("b", "y", "n"), "b")
     possible = store(signed.select("a", "b", "x", "y", (F.col("m") + F.col("n")).alias("sizes")).mapInArrow(
-        _possible_pairs, "a long, b long"), "candidates")
-    links = store(similar_pairs(docs, holders, possible), "similar")
-    first = components(links)
-    # Sets that share a column but are not connected yet, of similar size, and not compared before.
+        _possible_pairs, "a long, b long, unshared long"), "candidates")
+    nearest = store(possible.groupBy("a").agg(F.min(F.struct("unshared", "b")).alias("near")).select("a", "near.b"), "nearest")
+    first = components(store(similar_pairs(docs, holders, nearest), "similar"))
+    apart = possible.select("a", "b")
+    for side in ("a", "b"):
+        apart = apart.join(first.toDF(side, f"_{side}"), side, "left").withColumn(f"_{side}", F.coalesce(f"_{side}", side))
+    apart = apart.where("_a <> _b").select("a", "b")
+    # Sets that share a column but are not connected yet.
     members = product.where("b is null").select(F.col("a").alias("node"), "column", "size").distinct()
     members = members.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = members.groupBy("column").agg(
@@ -354,7 +363,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = members.select("column", "node", "component", "size", "signature",
                              F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
     open_pairs = members.groupBy("column", "low", "high").applyInArrow(_open_pairs, "a long, b long").distinct()
-    open_pairs = store(open_pairs.join(product.where("b is not null").select("a", "b"), ["a", "b"], "left_anti"), "open-pairs")
+    open_pairs = store(open_pairs.union(apart).distinct().join(nearest, ["a", "b"], "left_anti"), "open-pairs")
     more = similar_pairs(docs, holders, open_pairs)
     groups = components(first.toDF("a", "b").union(more))
     labelled = holders.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "doc_id")
