@@ -51,6 +51,9 @@ def mix_schedule(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
                  block: int = BLOCK_WORDS) -> DataFrame:
     """The mix as pieces of documents, over a stored table ``row`` (unique long), ``source``, ``size``.
 
+    Documents are shuffled by a hash of their ``doc_id``, where there is one, so that the mix does not
+    depend on how the table is parted into files and tasks.
+
     Columns of the input plus ``source_size``, ``target``, ``slot`` (place of the piece's
     block in the mix), ``epoch`` (repeat, from 0) and the words ``first_word`` to
     ``last_word`` (exclusive) that the piece has. Documents that the mix leaves out have
@@ -67,8 +70,8 @@ def mix_schedule(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int
         "_bits", F.length(F.bin(F.sum("_slots").over(Window.partitionBy()))))
     n = buckets_for(sizes.count())
     placed = running_totals(
-        sizes.withColumn("_shuffle", F.xxhash64("row")).withColumn("_part", F.pmod("_shuffle", F.lit(n))),
-        ["source"], ["_shuffle", "row"], "size", "_at", "_part")
+        sizes.withColumn("_shuffle", F.xxhash64("doc_id" if "doc_id" in sizes.columns else "row")).withColumn("_part", F.pmod("_shuffle", F.lit(n))),
+        ["source"], ["_shuffle", "size", "row"], "size", "_at", "_part")
     same = placed["source"].eqNullSafe(targets["source"])
     placed = placed.join(targets, same).drop(targets["source"]).drop("_shuffle", "_part")
     # Epoch e takes the stream up to _limit: whole, or up to the rest in the last one.

@@ -119,6 +119,29 @@ def test_every_stretch_of_the_mix_is_near_its_shares(spark):
         assert all(abs(counts[s] - 8 * weight) <= 5 for s, weight in zip("abc", mixing.WEIGHTS))
 
 
+def test_the_mix_does_not_depend_on_how_the_table_is_parted(docs):
+    taken = [{r.doc_id: (r.taken, tuple(r.slots)) for r in mixing.words_taken(docs.repartition(n, "text")).collect()} for n in (1, 7)]
+    assert taken[0] == taken[1]
+
+
+def test_targets_stop_at_three_times_a_source(spark):
+    sizes = {"a": 10, "b": 4000, "c": 90, "d": 2500, None: 300}
+    # By hand: a source above its limit gives the excess back, which is shared again by weight.
+    weights, total = dict(zip(sizes, (5, 2, 1, 5, 2))), float(sum(sizes.values()))
+    wanted, open_ = {}, dict(weights)
+    while True:
+        left = total - sum(wanted.values())
+        over = {s: 3.0 * sizes[s] for s in open_ if left * open_[s] / sum(open_.values()) > 3 * sizes[s]}
+        if not over:
+            break
+        wanted |= over
+        open_ = {s: w for s, w in open_.items() if s not in over}
+    wanted |= {s: left * w / sum(open_.values()) for s, w in open_.items()}
+    rows = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "row long, source string, size long")
+    found = {r.source: r.target for r in mixing.source_targets(rows).collect()}
+    assert found == pytest.approx(wanted) and found["a"] == 30 and found[None] == 900
+
+
 def test_mixed_documents_stand_in_slot_order(docs):
     schedule = mixing.mix_schedule(mixing.document_sizes(docs, ["doc_id"])).where("slot is not null")
     wanted = schedule.groupBy("doc_id", "epoch").agg(F.min("slot").alias("slot")).orderBy("slot", "doc_id").collect()
