@@ -38,6 +38,8 @@ SLICE_BYTES = 2 << 20
 # Text whose n-grams are held at a time.
 SET_BYTES = 1 << 20
 SIGNATURE_BITS = 1024
+# Bits that tell which documents may be needed; 64 of them are one row of a table that every task gets.
+MARK_BITS = 1 << 24
 # Members of a column that meet in one task; larger columns are split into pairs of parts.
 PART = 4096
 
@@ -307,12 +309,25 @@ def _similar(batches):
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` is not among ``_holder`` of ``wanted``, and with all that are.
+
+    So the texts of documents without a partner are not shuffled. The bits are MARK_BITS / 64 rows at most; with
+    far more wanted documents than bits, fewer of the others are left out.
+    """
+    bit = lambda column: F.pmod(F.xxhash64(column), F.lit(MARK_BITS))
+    marks = wanted.select(bit("_holder").alias("bit")).groupBy(F.expr("bit div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(bit % 64))")).alias("_bits"))
+    marked = docs.withColumn("_bit", bit("doc_id")).join(F.broadcast(marks), F.expr("_bit div 64 = _word"))
+    return marked.where("getbit(_bits, int(_bit % 64)) = 1").select(docs.columns)
+
+
 def similar_pairs(docs: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those ``pairs`` (a < b) that are similar, by the whole sets of one document each (``holders``: node, doc_id)."""
     sides = pairs.union(pairs.select("b", "a")).toDF("node", "other")
     wanted = sides.groupBy("node").agg(F.collect_list("other").alias("others")).join(holders, "node")
-    wanted = wanted.withColumnRenamed("doc_id", "_holder")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_holder"))).select("text", "node", "others")
+    wanted = store(wanted.withColumnRenamed("doc_id", "_holder"), "wanted")
+    texts = likely(docs.select("doc_id", "text"), wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("_holder"))).select("text", "node", "others")
     sets = texts.mapInArrow(_sets_for_pairs, "a long, b long, upper boolean, grams binary")
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sets.repartition(n, "a", "b").sortWithinPartitions("a", "b", "upper").mapInArrow(_similar, "a long, b long").distinct()
