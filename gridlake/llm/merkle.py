@@ -1,54 +1,96 @@
-"""Document fingerprints as Merkle trees over sections, paragraphs and phrases.
-
-Sections are parted by blank lines, paragraphs by line ends, and phrases end at
-punctuation or after ``PHRASE`` characters. A fingerprint is text: the root's SHA-256,
-then the leaves' short hashes, with ``,`` between phrases, ``;`` between paragraphs and
-``/`` before sections. Roots tell whether texts are equal; where they differ, equal
-sections and paragraphs drop out branch by branch and what is left locates the edit.
-Everything is built from Spark's own functions.
+"""Document fingerprints as Merkle trees: paragraphs are the leaves, sections join them, the root joins sections.
+
+A section ends with a blank line and a paragraph with its line; together they are the whole
+text. A paragraph's hash is that of its text, a section's that of its paragraphs' hashes and
+the root's that of its sections' hashes. So equal roots mean equal texts, and where roots
+differ, equal branches drop out on the way down and the rest locates the edit.
+
+A fingerprint is text: the root's SHA-256, then each section as ``/hash:`` and its paragraphs
+as ``hash=`` (16 digits each) parted by ``;``. Short hashes of a paragraph's phrases follow it,
+parted by ``,``; they tell how alike texts are whose paragraphs are long. Phrases end at
+punctuation or after ``PHRASE`` characters. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PHRASE = 40
 STOPS = r".,;:!?|"
+SECTION = r"(?s).+?(?:\n\s*\n|\z)"
+PARAGRAPH = r"[^\n]*+\n|[^\n]++"
+
+
+def _all(text: Column, pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all(text, F.lit(pattern), group)
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _phrases(paragraph: Column) -> Column:
-    """The paragraph's text cut into phrases; together they are the whole paragraph."""
-    return F.regexp_extract_all(paragraph, F.lit(rf"[^{STOPS}]{{1,{PHRASE}}}[{STOPS}\s]*+|[{STOPS}]+"), 0)
+    """The paragraph's text, without its line end, cut into phrases."""
+    return _all(F.rtrim(paragraph, F.lit("\n")), rf"[^{STOPS}]{{1,{PHRASE}}}[{STOPS}\s]*+|[{STOPS}]+")
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text (null: as empty). Equal texts have equal fingerprints."""
-    whole = F.coalesce(text, F.lit(""))
-    leaf = lambda phrase: F.right(F.hex(F.xxhash64(phrase)), F.lit(6))
-    paragraph = lambda p: F.array_join(F.transform(_phrases(p), leaf), ",")
-    section = lambda s: F.array_join(F.transform(F.split(s, "\n"), paragraph), ";")
-    leaves = F.array_join(F.transform(F.split(whole, r"\n\s*\n"), section), "/")
-    return F.concat(F.sha2(F.concat(F.sha2(whole, 256), leaves), 256), F.lit("/"), leaves)
+    joined = lambda nodes: F.sha2(F.array_join(nodes.getField("hash"), ""), 256)
+    listed = lambda nodes, mark, between: F.array_join(F.transform(
+        nodes, lambda n: F.concat(F.left(n.getField("hash"), F.lit(16)), F.lit(mark), n.getField("below"))), between)
+    phrases = lambda p: F.array_join(F.transform(_phrases(p), lambda x: F.right(F.hex(F.xxhash64(x)), F.lit(6))), ",")
+    paragraph = lambda p: F.struct(F.sha2(p, 256).alias("hash"), phrases(p).alias("below"))
+    section = lambda s: _with(F.transform(_all(s, PARAGRAPH), paragraph), lambda nodes: F.struct(
+        joined(nodes).alias("hash"), listed(nodes, "=", ";").alias("below")))
+    return _with(F.transform(_all(F.coalesce(text, F.lit("")), SECTION), section),
+                 lambda nodes: F.concat(joined(nodes), F.lit("/"), listed(nodes, ":", "/")))
 
 
-def _leaves(print_: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(F.substring(print_, 66, 1 << 30), "[/;,]"), ""))
+def _root(print_: Column) -> Column:
+    return F.left(print_, F.lit(64))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the distinct phrases that two fingerprints have in common, from 0 to 1 (equal roots: 1)."""
-    x, y = _leaves(a), _leaves(b)
+    x, y = (F.array_distinct(_all(p, "[=,]([0-9A-F]{6})", 1)) for p in (a, b))
     both = F.size(x) + F.size(y)
-    return F.when(F.left(a, F.lit(64)) == F.left(b, F.lit(64)), 1.0).when(both == 0, 0.0).otherwise(
-        2.0 * F.size(F.array_intersect(x, y)) / both)
-
-
-def changed_paragraphs(old: Column, new: Column) -> Column:
-    """Where the new text differs: (section, paragraph) numbers from 1 whose branch the old one lacks."""
-    parts = lambda p: F.split(F.substring(p, 66, 1 << 30), "/")
-    known = F.flatten(F.transform(parts(old), lambda s: F.split(s, ";")))
-    in_section = lambda s, i: F.filter(F.transform(F.split(s, ";"), lambda p, j: F.when(
-        ~F.array_contains(known, p), F.struct((i + 1).alias("section"), (j + 1).alias("paragraph")))), lambda x: x.isNotNull())
-    fresh = F.transform(parts(new), lambda s, i: F.when(F.array_contains(parts(old), s), None).otherwise(in_section(s, i)))
-    return F.flatten(F.filter(fresh, lambda x: x.isNotNull()))
+    return F.when(_root(a) == _root(b), 1.0).when(both == 0, 0.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / both)
+
+
+def _between(old: Column, new: Column, use: Callable[[Column, Column, Column], Column]) -> Column:
+    """``use(n, x, y)``: the first ``n`` members of both arrays agree, then ``x`` and ``y`` differ, then the rest agrees."""
+    def agreeing(a, b):
+        parted = F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
+        return F.when(parted > 0, parted - 1).otherwise(F.size(a))
+
+    def parts(both):
+        a, b = both.getField("a"), both.getField("b")
+        ends = F.struct(agreeing(a, b).alias("head"), agreeing(F.reverse(a), F.reverse(b)).alias("tail"))
+
+        def cut(e):
+            head = e.getField("head")
+            tail = F.least(e.getField("tail"), F.size(a) - head, F.size(b) - head)
+            return use(head, *(F.slice(x, head + 1, F.size(x) - head - tail) for x in (a, b)))
+
+        return _with(ends, cut)
+
+    return _with(F.struct(old.alias("a"), new.alias("b")), parts)
+
+
+def change(old: Column, new: Column) -> Column:
+    """Where two fingerprints' texts differ; null when they are equal.
+
+    A struct of ``section`` (the first that differs, from 1), ``paragraph`` (the first in it that differs,
+    from 1), and how many paragraphs from there on were ``removed`` from the old text and ``added`` in
+    the new one. All before and after these is the same: several edits count as one that spans them.
+    """
+    sections = lambda p: F.filter(F.split(F.substring(p, 66, (1 << 31) - 1), "/"), lambda s: s != "")
+    paragraphs = lambda s: _all(F.array_join(s, "/"), "([0-9a-f]{16})=", 1)
+    place = lambda above, x, y: _between(paragraphs(x), paragraphs(y), lambda head, gone, fresh: F.struct(
+        (above + 1).alias("section"), (head + 1).alias("paragraph"), F.size(gone).alias("removed"), F.size(fresh).alias("added")))
+    return F.when(_root(old) != _root(new), _between(sections(old), sections(new), place))

@@ -296,15 +296,48 @@ def test_components_of_a_long_chain(spark):
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 1) for i in range(2, 201)}
 
 
+def changed_by_hand(old: str, new: str) -> tuple[int, int, int, int] | None:
+    """First section and paragraph that differ, and how many paragraphs left and came."""
+    def trimmed(a, b):
+        head = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+        tail = 0
+        while tail < min(len(a), len(b)) - head and a[-1 - tail] == b[-1 - tail]:
+            tail += 1
+        return head, a[head:len(a) - tail], b[head:len(b) - tail]
+
+    if old == new:
+        return None
+    above, *parts = trimmed(*(re.findall(r"(?s).+?(?:\n\s*\n|\Z)", t) for t in (old, new)))
+    head, gone, fresh = trimmed(*("".join(p).splitlines(keepends=True) for p in parts))
+    return above + 1, head + 1, len(gone), len(fresh)
+
+
 def test_fingerprints_tell_equality_and_locate_edits(spark):
+    rng = random.Random(21)
+    pairs = [(None, ""), ("", "a"), ("a\n\n", "a\n \n"), ("\n\n\na", "a"), ("One. Two.", "One. Two.\n"), ("x\n" * 3, "x\n" * 5)]
+    for _ in range(60):  # made-up lines, few enough to repeat, with blank ones between
+        lines = [rng.choice(["", " ", "é, b.", "c d", "e" * 90, "f; g"]) + "\n" for _ in range(rng.randint(1, 12))]
+        edited, at = list(lines), rng.randrange(len(lines))
+        match rng.randrange(4):
+            case 0: edited.insert(at, "new\n")
+            case 1: del edited[at]
+            case 2: edited.insert(rng.randrange(len(lines)), edited.pop(at))
+            case 3: edited[at] = "f; h\n"
+        pairs.append(("".join(lines), "".join(edited)))
+    frame = spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, old string, new string").select(
+        "i", *(merkle.fingerprint(F.col(c)).alias(c) for c in ("old", "new")))
+    found = frame.select("*", merkle.change(F.col("old"), F.col("new")).alias("change"), merkle.likeness(F.col("old"), F.col("new")).alias("near"))
+    for r in found.collect():
+        old, new = (t or "" for t in pairs[r.i])
+        assert (r.old == r.new) == (r.old[:64] == r.new[:64]) == (old == new) and 0 <= r.near <= 1
+        assert (r.change and tuple(r.change)) == changed_by_hand(old, new), (old, new)
+
+
+def test_likeness_of_fingerprints_is_their_share_of_common_phrases(spark):
     old, new = "First line here.\nSecond, longer line.\n\nNew part.", "First line here.\nSecond, edited line.\n\nNew part."
-    frame = spark.createDataFrame([(old, new), (old, old), (None, ""), ("", old)], "a string, b string").select(
-        merkle.fingerprint(F.col("a")).alias("a"), merkle.fingerprint(F.col("b")).alias("b"))
-    found = frame.select("*", merkle.likeness(F.col("a"), F.col("b")).alias("near"),
-                         merkle.changed_paragraphs(F.col("a"), F.col("b")).alias("where")).collect()
-    assert found[0].a != found[0].b and 0.5 < found[0].near < 1 and [tuple(x) for x in found[0]["where"]] == [(1, 2)]
-    assert found[1].a == found[1].b and found[1].near == found[2].near == 1 and found[1]["where"] == []
-    assert found[3].near == 0
+    frame = spark.createDataFrame([(old, new), (old, old), ("", old)], "a string, b string")
+    found = frame.select(merkle.likeness(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))).collect()
+    assert [r[0] for r in found] == [0.75, 1, 0]
 
 
 def test_rollups_count_each_batch_once(spark):
