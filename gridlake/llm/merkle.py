@@ -1,12 +1,12 @@
 """Document fingerprints as Merkle trees: paragraphs are the leaves, sections join them, the root joins sections.
 
-A section ends with a blank line and a paragraph with its line; together they are the whole
-text. A paragraph's hash is that of its text, a section's that of its paragraphs' hashes and
-the root's that of its sections' hashes. So equal roots mean equal texts, and where roots
-differ, equal branches drop out on the way down and the rest locates the edit.
+Empty lines part sections and line ends part paragraphs. A paragraph's hash is that of its
+text, a section's that of its paragraphs' hashes and the root's that of its sections' hashes.
+So equal roots mean equal texts, and where roots differ, equal branches drop out on the way
+down and the rest locates the edit.
 
 A fingerprint is text: the root's SHA-256, then each section as ``/hash:`` and its paragraphs
-as ``hash=`` (16 digits each) parted by ``;``. Short hashes of a paragraph's phrases follow it,
+as ``hash;`` (16 digits each). After ``|`` follow short hashes of the text's distinct phrases,
 parted by ``,``; they tell how alike texts are whose paragraphs are long. Phrases end at
 punctuation or after ``PHRASE`` characters. Everything is built from Spark's own functions.
 """
@@ -19,13 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PHRASE = 40
-STOPS = r".,;:!?|"
-SECTION = r"(?s).+?(?:\n\s*\n|\z)"
-PARAGRAPH = r"[^\n]*+\n|[^\n]++"
-
-
-def _all(text: Column, pattern: str, group: int = 0) -> Column:
-    return F.regexp_extract_all(text, F.lit(pattern), group)
+STOPS = r".,;:!?|\n"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -33,22 +27,22 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _phrases(paragraph: Column) -> Column:
-    """The paragraph's text, without its line end, cut into phrases."""
-    return _all(F.rtrim(paragraph, F.lit("\n")), rf"[^{STOPS}]{{1,{PHRASE}}}[{STOPS}\s]*+|[{STOPS}]+")
+def _phrases(text: Column) -> Column:
+    """Short hashes of the distinct phrases of a text; together its phrases are the whole text."""
+    phrases = F.regexp_extract_all(text, F.lit(rf"[^{STOPS}]{{1,{PHRASE}}}[{STOPS}\s]*+|[{STOPS}]+"), 0)
+    return F.array_distinct(F.transform(phrases, lambda p: F.right(F.hex(F.xxhash64(F.rtrim(p, F.lit(" \n")))), F.lit(6))))
 
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a text (null: as empty). Equal texts have equal fingerprints."""
-    joined = lambda nodes: F.sha2(F.array_join(nodes.getField("hash"), ""), 256)
-    listed = lambda nodes, mark, between: F.array_join(F.transform(
-        nodes, lambda n: F.concat(F.left(n.getField("hash"), F.lit(16)), F.lit(mark), n.getField("below"))), between)
-    phrases = lambda p: F.array_join(F.transform(_phrases(p), lambda x: F.right(F.hex(F.xxhash64(x)), F.lit(6))), ",")
-    paragraph = lambda p: F.struct(F.sha2(p, 256).alias("hash"), phrases(p).alias("below"))
-    section = lambda s: _with(F.transform(_all(s, PARAGRAPH), paragraph), lambda nodes: F.struct(
-        joined(nodes).alias("hash"), listed(nodes, "=", ";").alias("below")))
-    return _with(F.transform(_all(F.coalesce(text, F.lit("")), SECTION), section),
-                 lambda nodes: F.concat(joined(nodes), F.lit("/"), listed(nodes, ":", "/")))
+    short = lambda digest: F.left(digest, F.lit(16))
+    joined = lambda digests: F.sha2(F.array_join(digests, ""), 256)
+    section = lambda s: _with(F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256)), lambda digests: F.struct(
+        joined(digests).alias("digest"), F.array_join(F.transform(digests, short), ";").alias("below")))
+    tree = lambda sections: F.concat(joined(sections.getField("digest")), F.lit("/"), F.array_join(F.transform(
+        sections, lambda s: F.concat(short(s.getField("digest")), F.lit(":"), s.getField("below"), F.lit(";"))), "/"))
+    whole = F.coalesce(text, F.lit(""))
+    return F.concat(_with(F.transform(F.split(whole, "\n\n"), section), tree), F.lit("|"), F.array_join(_phrases(whole), ","))
 
 
 def _root(print_: Column) -> Column:
@@ -57,7 +51,7 @@ def _root(print_: Column) -> Column:
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of the distinct phrases that two fingerprints have in common, from 0 to 1 (equal roots: 1)."""
-    x, y = (F.array_distinct(_all(p, "[=,]([0-9A-F]{6})", 1)) for p in (a, b))
+    x, y = (F.array_remove(F.split(F.substring_index(p, "|", -1), ","), "") for p in (a, b))
     both = F.size(x) + F.size(y)
     return F.when(_root(a) == _root(b), 1.0).when(both == 0, 0.0).otherwise(2.0 * F.size(F.array_intersect(x, y)) / both)
 
@@ -85,12 +79,15 @@ def _between(old: Column, new: Column, use: Callable[[Column, Column, Column], C
 def change(old: Column, new: Column) -> Column:
     """Where two fingerprints' texts differ; null when they are equal.
 
-    A struct of ``section`` (the first that differs, from 1), ``paragraph`` (the first in it that differs,
-    from 1), and how many paragraphs from there on were ``removed`` from the old text and ``added`` in
-    the new one. All before and after these is the same: several edits count as one that spans them.
+    A struct of ``section`` (the first that differs, from 1), ``paragraph`` (the first from that section's start
+    that differs, from 1), and how many paragraphs from there on were ``removed`` from the old text and ``added``
+    in the new one; an empty line between sections counts as one. All before and after these is the same:
+    several edits count as one that spans them.
     """
-    sections = lambda p: F.filter(F.split(F.substring(p, 66, (1 << 31) - 1), "/"), lambda s: s != "")
-    paragraphs = lambda s: _all(F.array_join(s, "/"), "([0-9a-f]{16})=", 1)
+    sections = lambda p: F.split(F.substring_index(F.substring(p, 66, (1 << 31) - 1), "|", 1), "/")
+    # Without the sections' hashes; what remains of them stands for the empty line.
+    paragraphs = lambda s: F.filter(F.split(F.substring(F.regexp_replace(
+        F.array_join(s, ""), "[0-9a-f]{16}:", "/;"), 3, (1 << 31) - 1), ";"), lambda p: p != "")
     place = lambda above, x, y: _between(paragraphs(x), paragraphs(y), lambda head, gone, fresh: F.struct(
         (above + 1).alias("section"), (head + 1).alias("paragraph"), F.size(gone).alias("removed"), F.size(fresh).alias("added")))
     return F.when(_root(old) != _root(new), _between(sections(old), sections(new), place))

@@ -307,8 +307,9 @@ def changed_by_hand(old: str, new: str) -> tuple[int, int, int, int] | None:
 
     if old == new:
         return None
-    above, *parts = trimmed(*(re.findall(r"(?s).+?(?:\n\s*\n|\Z)", t) for t in (old, new)))
-    head, gone, fresh = trimmed(*("".join(p).splitlines(keepends=True) for p in parts))
+    above, *parts = trimmed(old.split("\n\n"), new.split("\n\n"))
+    # A mark of its own stands for the empty line between two sections.
+    head, gone, fresh = trimmed(*("\n/\n".join(p).split("\n") if p else [] for p in parts))
     return above + 1, head + 1, len(gone), len(fresh)
 
 
