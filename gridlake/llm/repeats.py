@@ -39,6 +39,8 @@ REACH = LEAST - ANCHOR + 1
 MOST_RUNS = 4096
 # Strings whose first place a task remembers at a time.
 MOST_SEEN = 1 << 19
+# Columns that tell what was removed from a document.
+REMOVED = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
 # Marks places (below 2^31) whose anchor has more than MOST_RUNS.
 MANY = np.uint32(1 << 31)
 
@@ -158,9 +160,10 @@ def _runs_to_compare(batches):
         owners = list(zip(table["doc_id"].to_pylist(), table["text_id"].to_pylist()))
         text, first, last, place, hashes = anchored_runs(data, offsets)
         mark = np.zeros(len(data) + 1, np.uint8)
-        for cell, o in zip(table["places"].to_pylist(), offsets[:-1]):
+        for cell, o, end in zip(table["places"].to_pylist(), offsets[:-1], offsets[1:]):
             for places in cell:
                 places = np.frombuffer(places, "<u4")
+                places = places[(places & ~MANY) < end - o]  # others are those of a text with the same name
                 mark[(places & ~MANY) + o] = 1 + (places >= MANY)
         rows: list[tuple] = []
         keep = mark[place] > 0
@@ -309,7 +312,7 @@ def _cut(batches):
     for table in text_slices(batches, "_text", SLICE_BYTES):
         data, offsets = slice_bytes(table["_text"].combine_chunks())
         found = []
-        for a, b, spans in zip(offsets[:-1].tolist(), offsets[1:].tolist(), table["spans"].to_pylist()):
+        for a, b, spans in zip(offsets[:-1].tolist(), offsets[1:].tolist(), table["_spans"].to_pylist()):
             size = b - a
             marks = np.zeros(size + 1, np.int64)
             for start, length in [tuple(s.values()) for s in spans or []]:
@@ -320,8 +323,8 @@ def _cut(batches):
             spans = int((gone & ~np.concatenate([[False], gone[:-1]])).sum()) if size else 0
             found.append((size, size - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
         columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string()])]
-        out = table.drop(["_text", "spans"])
-        for name, column in zip(["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"], columns):
+        out = table.drop(["_text", "_spans"])
+        for name, column in zip(REMOVED, columns):
             out = out.append_column(name, column)
         yield from out.to_batches()
 
@@ -333,7 +336,7 @@ def repeated_spans(docs: DataFrame, texts: DataFrame) -> DataFrame:
     """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     anchors = docs.select("text_id", "text").mapInArrow(_anchor_rows(2 * n), "block int, anchors binary, texts binary, places binary")
-    repeated = anchors.repartition(n, "block").mapInArrow(_repeated_anchors(MOST_RUNS), "text_id long, places binary")
+    repeated = anchors.repartitionById(n, "block").mapInArrow(_repeated_anchors(MOST_RUNS), "text_id long, places binary")
     repeated = repeated.groupBy("text_id").agg(F.collect_list("places").alias("places")).join(texts, "text_id")
     searched = docs.join(repeated, ["doc_id", "text_id"])
     runs = searched.mapInArrow(_runs_to_compare, "anchor long, doc_id long, text_id long, start long, length long, run binary")
@@ -348,20 +351,24 @@ def without_repeats(docs: DataFrame, keep: list[str]) -> DataFrame:
     A byte goes when a string of ``LEAST`` bytes that covers it also starts earlier: in a
     document with a smaller ``doc_id`` (null first) or earlier in the same one. Adds ``n_bytes``,
     ``n_removed``, ``n_spans`` (runs of removed bytes), ``kept_sha256`` (of the bytes that
-    remain) and ``kept``, their text without characters that a cut has split.
+    remain) and ``kept``, their text without characters that a cut has split. These take the
+    place of columns in ``keep`` that have the same names.
     Null texts are empty. Rows with the same ``doc_id`` and text count as one document; different
     texts with one ``doc_id`` are documents of their own, ordered by a hash of the text.
     """
     share_package(docs.sparkSession)
+    keep = [c for c in keep if c not in REMOVED]
     key = [F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_id")]
     keyed = docs.select(*key, "text")
-    named = store(keyed.select("doc_id", "text_id", F.octet_length("text").cast("long").alias("size")).where(f"size >= {LEAST}"), "texts")
-    texts = named.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
+    # The second hash tells apart the few texts that share a name among very many.
+    named = store(keyed.select("doc_id", "text_id", F.xxhash64(F.lit(1), "text").alias("check"),
+                               F.octet_length("text").cast("long").alias("size")).where(f"size >= {LEAST}"), "texts")
+    texts = named.groupBy("text_id", "check").agg(F.min("doc_id").alias("doc_id"))
     # A later copy of a whole text repeats from its first byte to its last.
-    copies = named.join(texts.withColumnRenamed("doc_id", "_holder"), "text_id").where("doc_id > _holder").select(
+    copies = named.join(texts.withColumnRenamed("doc_id", "_holder"), ["text_id", "check"]).where("doc_id > _holder").select(
         "doc_id", "text_id", F.lit(0).cast("long").alias("start"), F.col("size").alias("length")).distinct()
-    spans = store(repeated_spans(keyed, texts).unionByName(copies).groupBy("doc_id", "text_id").agg(
-        F.collect_list(F.struct("start", "length")).alias("spans")), "spans")
+    spans = store(repeated_spans(keyed, texts.select("doc_id", "text_id").distinct()).unionByName(copies).groupBy("doc_id", "text_id").agg(
+        F.collect_list(F.struct("start", "length")).alias("_spans")), "spans")
     spans = spans.withColumnsRenamed({"doc_id": "_edited", "text_id": "_edited_text"})
     kept = docs.select(*keep, F.col("text").alias("_text"), *(k.alias(name) for k, name in zip(key, ["_key", "_key_text"])))
     joined = kept.join(spans, (F.col("_key") == F.col("_edited")) & (F.col("_key_text") == F.col("_edited_text")), "left").drop(

@@ -37,8 +37,11 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents without repeated passages; those of which no word is left go."""
-    others = [c for c in docs.columns if c != "text"]
-    cut = repeats.without_repeats(docs, others).withColumnRenamed("kept", "text")
+    # Under names of their own, as documents may have columns named like the operator's results.
+    others = {c: f"_own{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    named = docs.select("doc_id", "text", *(F.col(f"`{c}`").alias(own) for c, own in others.items()))
+    cut = repeats.without_repeats(named, list(others.values())).select(
+        F.col("kept").alias("text"), *(F.col(own).alias(c) for c, own in others.items()))
     return _with_text(cut.where(F.col("text").rlike(WORD)), docs.columns)
 
 

@@ -20,6 +20,7 @@ from gridlake.llm.queries import tokenizer_path
 from gridlake.llm.tokens import token_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+STAGES = [stages.passing_quality, stages.one_of_each_group, stages.without_repeated_passages, stages.mixed]
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row long, size string, path string"
 
 
@@ -98,6 +99,26 @@ def test_packing_keeps_every_id_once_and_fills_windows(docs, tokens):
     assert packing.packed_pieces(docs.limit(0), tokenizer_path()).count() == 0
 
 
+@pytest.mark.parametrize("share", [None, "weight"])
+def test_packed_sources_keep_their_shares_throughout(spark, share):
+    rng = random.Random(6)
+    rows = [(i, "abc"[i % 3], rng.randint(0, 5000 if i % 3 else 900), [3, 1, 4][i % 3]) for i in range(900)]
+    table = spark.createDataFrame(rows, "row long, source string, n_tokens long, weight int")
+    pieces = packing.pack(table, share=share).collect()
+    held = {source: sum(r[2] for r in rows if r[1] == source) for source in "abc"}
+    assert {s: sum(p.length for p in pieces if rows[p.row][1] == s) for s in "abc"} == held
+    weights = dict(zip("abc", (3, 1, 4))) if share else held
+    taken = Counter()
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        taken[rows[p.row][1]] += p.length
+        if any(taken[s] == held[s] for s in "abc"):
+            break  # a source has run out
+        wanted = {s: sum(taken.values()) * weights[s] / sum(weights.values()) for s in "abc"}
+        # No balance ever exceeds a packet of each source.
+        assert all(abs(taken[s] - wanted[s]) <= 3 * packing.WINDOW for s in "abc")
+    assert sum(taken.values()) > sum(held.values()) / 8
+
+
 def test_mix_meets_targets(docs, rows):
     taken = mixing.words_taken(docs).toPandas().set_index("doc_id")
     sizes = {r[0]: len(WORD.findall(r[1] or "")) for r in rows}
@@ -174,6 +195,20 @@ def test_repeated_strings_are_cut(docs, rows):
     assert repeats.without_repeats(docs.limit(0), ["doc_id"]).count() == 0
 
 
+def test_documents_may_have_columns_named_like_results(spark):
+    say = lambda seed, n: " ".join(f"w{random.Random(seed * 1000 + i).randint(0, 10**6)}" for i in range(n))
+    # Made-up texts with a passage in common.
+    rows = [(i, f"{say(i, 60)} {say(0, 60)}", "en", "own", 7, [i], 8, f"s{i}") for i in range(1, 4)]
+    docs = spark.createDataFrame(
+        rows, "doc_id long, text string, lang string, source string, kept long, spans array<long>, n_bytes long, kept_sha256 string")
+    for stage in STAGES:
+        found = stage(docs)
+        assert found.columns == docs.columns
+        assert {(r.doc_id, r.kept, *r.spans, r.n_bytes, r.kept_sha256) for r in found.collect()} == {(i, 7, i, 8, f"s{i}") for i in range(1, 4)}
+    cut = {r.doc_id: r for r in repeats.without_repeats(docs, docs.columns[:1] + ["spans", "kept"]).collect()}
+    assert cut[1].kept == rows[0][1] and cut[3].n_removed >= len(say(0, 60)) and cut[3].spans == [3]
+
+
 def test_maximal_repeats_have_all_occurrences():
     rng = random.Random(3)
     shared = bytes(rng.choices(range(97, 123), k=120))
@@ -378,9 +413,6 @@ def test_quality_counts_match_brute_force(docs, rows):
         assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
-STAGES = [stages.passing_quality, stages.one_of_each_group, stages.without_repeated_passages, stages.mixed]
-
-
 def test_operators_accept_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for stage in STAGES:
