@@ -42,6 +42,8 @@ SIGNATURE_BITS = 1024
 MARK_BITS = 1 << 24
 # Members of a column that meet in one task; larger columns are split into pairs of parts.
 PART = 4096
+# Sets that are compared with one other set in one task.
+PARTNERS = 256
 
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(0, 1 << 64, 256, np.uint64, endpoint=False)
@@ -270,42 +272,27 @@ def _open_pairs(members: pa.Table) -> pa.Table:
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _sets_for_pairs(batches):
-    """The n-gram set of a document for each pair that needs it, when it has the asked-for set."""
-    names = ["a", "b", "upper", "grams"]
-    for table, sets in _sets(batches):
-        a, b, upper, members = [], [], [], []
-        for s, node, others in zip(sets, table["node"].to_pylist(), table["others"].to_pylist()):
-            if len(s) and set_id(s) == node:
-                for other in others:
-                    a.append(min(node, other))
-                    b.append(max(node, other))
-                    upper.append(node > other)
-                    members.append(s.tobytes())
-                    if len(members) * len(s) > SET_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(upper), pa.array(members, pa.binary())], names)
-                        a, b, upper, members = [], [], [], []
-        if a:
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(upper), pa.array(members, pa.binary())], names)
-
-
 def _similar(batches):
-    """The pairs whose sets are similar enough; a's set arrives before b's, each once for every row that repeats it."""
+    """The pairs (a, b) whose sets are similar enough.
+
+    Rows are (b, part, node, text): in each part of b's pairs the text of b itself comes first, then
+    those of its partners. Texts of another set than ``node``, which share a document's id, are passed over.
+    """
     last, x = None, None
-    for batch in batches:
+    for table, sets in _sets(batches):
         a, b = [], []
-        for *pair, upper, cell in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
-            if not upper:
-                last, x = pair, np.frombuffer(cell.as_buffer(), np.uint64).copy()
-            elif pair == last:
-                y = np.frombuffer(cell.as_buffer(), np.uint64)
+        for y, hub, part, node in zip(sets, *(table[c].to_pylist() for c in ("b", "part", "node"))):
+            if not len(y) or (hub, part, node) == last or set_id(y) != node:
+                continue
+            if node == hub:
+                last, x = (hub, part, node), y
+            elif last == (hub, part, hub):
                 both = np.concatenate([x, y])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 if 100 * shared >= SIMILAR_PERCENT * (len(x) + len(y) - shared):
-                    a.append(pair[0])
-                    b.append(pair[1])
-                last = None
+                    a.append(node)
+                    b.append(hub)
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
@@ -323,14 +310,19 @@ def likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def similar_pairs(docs: DataFrame, holders: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` (a < b) that are similar, by the whole sets of one document each (``holders``: node, doc_id)."""
-    sides = pairs.union(pairs.select("b", "a")).toDF("node", "other")
-    wanted = sides.groupBy("node").agg(F.collect_list("other").alias("others")).join(holders, "node")
-    wanted = store(wanted.withColumnRenamed("doc_id", "_holder"), "wanted")
-    texts = likely(docs.select("doc_id", "text"), wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("_holder"))).select("text", "node", "others")
-    sets = texts.mapInArrow(_sets_for_pairs, "a long, b long, upper boolean, grams binary")
+    """Those distinct ``pairs`` (a, b) that are similar, by the whole text of one document each (``holders``: node, doc_id).
+
+    The partners of one b meet in parts of about ``PARTNERS``, each with one copy of b's text. Texts are
+    shuffled rather than their sets, which take several times the space.
+    """
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    partners = pairs.join(parts, "b").select("b", F.pmod(F.xxhash64("a"), "parts").alias("part"), F.col("a").alias("node"))
+    hubs = parts.select("b", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.col("b").alias("node"))
+    wanted = store(partners.union(hubs).join(holders.withColumnRenamed("doc_id", "_holder"), "node"), "wanted")
+    texts = likely(docs.select("doc_id", "text"), wanted).join(wanted, F.col("doc_id").eqNullSafe(F.col("_holder")))
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sets.repartition(n, "a", "b").sortWithinPartitions("a", "b", "upper").mapInArrow(_similar, "a long, b long").distinct()
+    met = texts.select("b", "part", "node", "text").repartition(n, "b", "part")
+    return met.sortWithinPartitions("b", "part", F.col("node") != F.col("b"), "node").mapInArrow(_similar, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
