@@ -1,19 +1,20 @@
 """Document quality rules: repetition and length limits, and divergence from the language's usual text.
 
-A document's histograms of character classes and of its language's common words are
-compared with the language's reference, the mean over all its documents, by the
-Jensen-Shannon divergence (base 2: 0 for equal, 1 for disjoint distributions). Short
-texts have noisy histograms, so each comparison has a least length. Everything is built
-from Spark's own functions; texts are never shuffled.
+A document's histograms of character classes and of its language's common words (those
+that most of the language's documents hold) are compared with the language's reference,
+the mean over all its documents, by the Jensen-Shannon divergence (base 2: 0 for equal,
+1 for disjoint distributions). Short texts have noisy histograms, so each comparison has
+a least length. Everything is built from Spark's own functions; texts are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlake.llm.common import WORD
 
+SPACES = r"[\x20\x09-\x0D]+"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 MOST_CLASS_DIVERGENCE = 0.06
@@ -22,13 +23,8 @@ MOST_COMMON_DIVERGENCE = 0.06
 
 # Character classes of the histogram, in the order in which they are taken out of the text; the rest is the last class.
 CHARACTER_CLASSES = (r"\p{Ll}", r"\s", r"\p{Lu}", r".,;:'\"?!()\-", r"\p{N}")
-# Frequent function words of four European languages.
-COMMON_WORDS = {
-    "en": ("the", "of", "and", "to", "in", "is", "that", "for", "with", "on"),
-    "fr": ("le", "la", "de", "et", "un", "les", "des", "en", "que", "pour"),
-    "de": ("der", "die", "und", "das", "ist", "ein", "nicht", "mit", "von", "zu"),
-    "es": ("el", "que", "de", "y", "los", "las", "un", "por", "con", "para"),
-}
+# Number of common words of each language.
+N_COMMON = 10
 
 
 def _words_in_repeats(ordered: Column) -> Column:
@@ -38,6 +34,20 @@ def _words_in_repeats(ordered: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(again, lambda s: F.array(s["i"], s["i"] + 1, s["i"] + 2)))))
 
 
+def common_words(docs: DataFrame) -> DataFrame:
+    """The ``N_COMMON`` words that most documents of each language hold: ``_lang``, ``_common_words``.
+
+    A document counts once for each of its words, so that one which repeats a word does not make it common.
+    Ties go to the word that sorts first. Like the references, the result is local data with a row per language.
+    """
+    words = docs.select(F.col("lang").alias("_lang"), F.explode(F.array_distinct(F.split("text", SPACES))).alias("_word"))
+    held = words.where("_lang is not null and _word <> ''").groupBy("_lang", "_word").agg(F.count("*").alias("_held"))
+    rank = F.row_number().over(Window.partitionBy("_lang").orderBy(F.desc("_held"), "_word"))
+    first = held.withColumn("_rank", rank).where(F.col("_rank") <= N_COMMON)
+    listed = first.groupBy("_lang").agg(F.sort_array(F.collect_list(F.struct("_rank", "_word")))["_word"].alias("_common_words"))
+    return docs.sparkSession.createDataFrame(listed.collect(), "_lang string, _common_words array<string>")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """``docs`` plus its text counts and histograms (null text: as empty).
 
@@ -50,7 +60,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.element_at("_words", i), F.element_at("_words", i + 1), F.element_at("_words", i + 2)))
     ordered = F.sort_array(F.transform("_grams", lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
     # Each step is a column of its own, so that it is computed once however often it is used.
-    out = docs.withColumn("_words", F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")).withColumn(
+    out = docs.join(common_words(docs), F.col("lang") == F.col("_lang"), "left").withColumn(
+        "_words", F.array_remove(F.split(text, SPACES), "")).withColumn(
         "_grams", F.when(count >= 4, gram)).withColumn(
         "_ordered", F.when(F.size(F.array_distinct("_grams")) < F.size("_grams"), ordered)).withColumn(
         "_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))).withColumn("_left0", text)
@@ -59,7 +70,8 @@ def measure(docs: DataFrame) -> DataFrame:
         out = out.withColumn(f"_left{i + 1}", F.regexp_replace(f"_left{i}", f"[{members}]+", ""))
         sizes.append(F.length(f"_left{i}") - F.length(f"_left{i + 1}"))
     sizes.append(F.length(f"_left{len(sizes)}"))
-    common = [count - F.size(F.array_remove("_words", _common_word(i))) for i in range(max(map(len, COMMON_WORDS.values())))]
+    # No word is empty, so that a missing common word is found nowhere.
+    common = [count - F.size(F.array_remove("_words", F.coalesce(F.get("_common_words", F.lit(i)), F.lit("")))) for i in range(N_COMMON)]
     shares = lambda parts, whole: F.when(whole > 0, F.array(*[p / whole for p in parts]))
     out = out.withColumns({
         "n_words": count.cast("long"),
@@ -70,12 +82,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "_classes": shares(sizes, F.length(text)),
         "_common": shares(common, count),
     })
-    return out.drop("_words", "_grams", "_ordered", "_lines", *[f"_left{i}" for i in range(len(sizes))])
-
-
-def _common_word(place: int) -> Column:
-    """The common word at ``place`` in the list of the row's language; empty for other languages."""
-    return F.coalesce(*[F.when(F.col("lang") == lang, F.lit(words[place])) for lang, words in COMMON_WORDS.items()], F.lit(""))
+    return out.drop("_lang", "_common_words", "_words", "_grams", "_ordered", "_lines", *[f"_left{i}" for i in range(len(sizes))])
 
 
 def language_references(measured: DataFrame) -> DataFrame:
@@ -84,7 +91,7 @@ def language_references(measured: DataFrame) -> DataFrame:
     The means are summed in each task before the shuffle. The result has a row per language
     and comes back as local data, whose size the planner knows when it joins.
     """
-    bins = {"_classes": len(CHARACTER_CLASSES) + 1, "_common": max(map(len, COMMON_WORDS.values()))}
+    bins = {"_classes": len(CHARACTER_CLASSES) + 1, "_common": N_COMMON}
     means = [F.avg(F.col(name)[i]).alias(f"{name}{i}") for name, n in bins.items() for i in range(n)]
     rows = [(r["lang"], *[[float(r[f"{name}{i}"] or 0) for i in range(n)] for name, n in bins.items()])
             for r in measured.groupBy("lang").agg(*means).collect() if r["lang"] is not None]

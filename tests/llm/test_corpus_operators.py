@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
 import tempfile
@@ -413,6 +414,36 @@ def test_quality_counts_match_brute_force(docs, rows):
         assert r.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def _divergence(p, q):
+    p, q = [*p, max(0.0, 1 - sum(p))], [*q, max(0.0, 1 - sum(q))]
+    part = lambda a, b: a * math.log2(2 * a / (a + b)) if a > 0 else 0.0
+    return sum(part(a, b) + part(b, a) for a, b in zip(p, q)) / 2
+
+
+def test_divergences_match_brute_force(docs, rows):
+    found = {r.doc_id: r for r in quality.judge(quality.measure(docs.select("doc_id", "text", "lang"))).collect()}
+    kinds = [str.islower, lambda c: c in " \t\n\r\f\v", str.isupper, lambda c: c in ".,;:'\"?!()-", str.isdecimal]
+    texts = {(doc_id, lang): text for doc_id, text, lang, *_ in rows if text and lang}
+    for language in {lang for _, lang in texts}:
+        own = {doc_id: text for (doc_id, lang), text in texts.items() if lang == language}
+        held = Counter(word for text in own.values() for word in set(WORD.findall(text)))
+        common = sorted(held, key=lambda w: (-held[w], w.encode()))[:10]
+        classes, shares = {}, {}
+        for doc_id, text in own.items():
+            counts = Counter(next((i for i, kind in enumerate(kinds) if kind(c)), 5) for c in text)
+            classes[doc_id] = [counts[i] / len(text) for i in range(6)]
+            if words := Counter(WORD.findall(text)):
+                shares[doc_id] = [words[w] / words.total() for w in common]
+        for doc_id, text in own.items():
+            r, n = found[doc_id], len(WORD.findall(text))
+            expected = []
+            for least, bins in ((50, classes), (100, shares)):
+                mean = [sum(column) / len(bins) for column in zip(*bins.values())]
+                expected.append(_divergence(bins[doc_id], mean) if n >= least else None)
+            assert [r.class_divergence, r.common_divergence] == [e if e is None else pytest.approx(e, abs=1e-9) for e in expected]
+            assert r.kept == (not r.base_failed and all(e is None or e <= 0.06 for e in expected))
+
+
 def test_operators_accept_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for stage in STAGES:
