@@ -60,7 +60,8 @@ def measure(docs: DataFrame) -> DataFrame:
         F.element_at("_words", i), F.element_at("_words", i + 1), F.element_at("_words", i + 2)))
     ordered = F.sort_array(F.transform("_grams", lambda g, i: F.struct(g.alias("g"), i.alias("i"))))
     # Each step is a column of its own, so that it is computed once however often it is used.
-    out = docs.join(common_words(docs), F.col("lang") == F.col("_lang"), "left").withColumn(
+    # The driver has just held this table, a row per language, so it also fits into each task.
+    out = docs.join(F.broadcast(common_words(docs)), F.col("lang") == F.col("_lang"), "left").withColumn(
         "_words", F.array_remove(F.split(text, SPACES), "")).withColumn(
         "_grams", F.when(count >= 4, gram)).withColumn(
         "_ordered", F.when(F.size(F.array_distinct("_grams")) < F.size("_grams"), ordered)).withColumn(
