@@ -68,8 +68,9 @@ def stream_distinct_rows(raw: DataFrame) -> DataFrame:
     copies reaches the state store once per partition rather than once per copy.
     The state holds fingerprints only, a few dozen bytes per distinct row however wide rows are.
     """
-    rows = drop_repeats_within_partitions(nan_to_null(raw))
-    return rows.withColumns(row_fingerprint(rows)).dropDuplicates([*FINGERPRINT]).drop(*FINGERPRINT)
+    rows = nan_to_null(raw)
+    marked = rows.withColumns(row_fingerprint(rows))
+    return drop_repeats_within_partitions(marked, FINGERPRINT).dropDuplicates([*FINGERPRINT]).drop(*FINGERPRINT)
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:

@@ -103,6 +103,25 @@ def test_partition_pre_dedupe_keeps_every_distinct_row(spark, data_dir):
     assert _rows(pre.dropDuplicates()) == _rows(source.dropDuplicates())
 
 
+def test_pre_dedupe_holds_as_many_rows_however_wide(spark):
+    from gridlake.operators.dedupe import drop_repeats_within_partitions
+
+    # 180 MB of distinct rows in one partition; every hundredth row is the same one.
+    rows = spark.range(0, 30_000, 1, 1).select(
+        F.when(F.col("id") % 100 == 0, 0).otherwise(F.col("id")).alias("n")).withColumn("text", F.repeat(F.lpad("n", 6, "0"), 1000))
+    kept = drop_repeats_within_partitions(rows).groupBy("n").count()
+    assert kept.agg(F.count("*"), F.max("count")).first() == (29_701, 1)
+
+
+def test_pre_dedupe_keeps_distinct_rows_when_it_holds_few(spark, monkeypatch):
+    from gridlake.operators import dedupe
+
+    monkeypatch.setattr(dedupe, "PRE_COLLAPSE_ROWS", 3)
+    rows = spark.range(0, 50_000, 1, 2).select((F.col("id") % 17_000).alias("n"), F.when(F.col("id") % 2 == 0, "even").alias("kind"))
+    kept = dedupe.drop_repeats_within_partitions(rows)
+    assert _rows(kept.distinct()) == _rows(rows.distinct())
+
+
 def test_hot_copies_in_a_stream(spark, lots):
     raw, first, second, third = lots
     folder = tempfile.mkdtemp(prefix="gridlake-stream-hot-")
